@@ -349,3 +349,137 @@ def dashboard_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard export as a lazy DataFrame (see :mod:`armscope.plans.tables` to store it)."""
     a = _analysis(spark, folder)
     return identity.dashboard_export(a.entities, a.properties)
+
+
+# --- stored tables and streams ------------------------------------------------------
+#
+# These jobs write. Each run stores its tables in a new folder below the session's
+# checkpoint directory and returns the stored result read back.
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    import uuid
+
+    from armscope.plans.storage import work_root
+
+    return f"{work_root(spark)}/armscope/{job}/{uuid.uuid4().hex}"
+
+
+def _table(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def load_exposures(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.plans import tables
+
+    return tables.load_exposures(spark, _table(folder, "exposures"), f"{_run_folder(spark, 'load_exposures')}/exposures")
+
+
+def load_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.plans import tables
+
+    return tables.load_milestones(spark, _table(folder, "milestones"), f"{_run_folder(spark, 'load_milestones')}/milestones")
+
+
+def load_user_properties(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.plans import tables
+
+    return tables.load_user_properties(spark, _table(folder, "user_properties"), _run_folder(spark, "load_user_properties"))
+
+
+def build_analysis_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.plans import tables
+
+    a = _analysis(spark, folder)
+    return tables.build_analysis_tables(a.inputs, _run_folder(spark, "build_analysis_tables"), a.experiment)
+
+
+def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.plans import tables
+
+    a = _analysis(spark, folder)
+    return tables.dashboard_export(a.entities, a.properties, _run_folder(spark, "dashboard_export"))
+
+
+def experiment_report(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.plans import tables
+
+    a = _analysis(spark, folder)
+    run = _run_folder(spark, "experiment_report")
+    entities = tables.build_analysis_tables(a.inputs, f"{run}/tables", a.experiment)
+    users = spark.read.parquet(f"{run}/tables/users")
+    return tables.experiment_report(entities, users, a.properties, a.specs, f"{run}/report", a.experiment)
+
+
+def upsert_user_properties(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.plans.upsert import current_user_properties
+    from armscope.streaming import jobs as streams
+    from armscope.streaming.sources import user_property_stream
+
+    run = _run_folder(spark, "upsert_user_properties")
+    source = user_property_stream(spark, folder, "user_properties.parquet")
+    streams.upsert_user_properties_stream(source, f"{run}/table", f"{run}/checkpoint")
+    return current_user_properties(spark, f"{run}/table")
+
+
+def stream_ingest_exposures(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.streaming import jobs as streams
+    from armscope.streaming.sources import exposure_stream
+
+    run = _run_folder(spark, "stream_ingest_exposures")
+    streams.ingest_exposures(exposure_stream(spark, folder, "exposures.parquet"), f"{run}/exposures", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/exposures")
+
+
+def exposure_window_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.plans.storage import VersionedTable
+    from armscope.streaming import jobs as streams
+    from armscope.streaming.sources import exposure_stream
+
+    run = _run_folder(spark, "exposure_window_stream")
+    streams.exposure_window_stream(exposure_stream(spark, folder, "exposures.parquet"), f"{run}/result", f"{run}/checkpoint")
+    return VersionedTable(spark, f"{run}/result").read()
+
+
+def utm_reach_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.plans.storage import VersionedTable
+    from armscope.streaming import jobs as streams
+    from armscope.streaming.sources import exposure_stream
+
+    run = _run_folder(spark, "utm_reach_stream")
+    streams.utm_reach_stream(exposure_stream(spark, folder, "exposures.parquet"), f"{run}/result", f"{run}/checkpoint")
+    return VersionedTable(spark, f"{run}/result").read()
+
+
+def entity_table_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.plans.storage import VersionedTable
+    from armscope.streaming import jobs as streams
+    from armscope.streaming.sources import exposure_stream, milestone_stream
+
+    run = _run_folder(spark, "entity_table_incremental")
+    streams.entity_table_incremental(
+        exposure_stream(spark, folder, "exposures.parquet"),
+        milestone_stream(spark, folder, "milestones.parquet"),
+        f"{run}/state",
+        f"{run}/checkpoint",
+    )
+    return VersionedTable(spark, f"{run}/state/entities").read()
+
+
+def scorecard_overall_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from armscope.plans.storage import VersionedTable
+    from armscope.streaming import jobs as streams
+    from armscope.streaming.sources import exposure_stream, milestone_stream, user_property_stream
+
+    a = _analysis(spark, folder)
+    run = _run_folder(spark, "scorecard_overall_stream")
+    streams.scorecard_overall_stream(
+        exposure_stream(spark, folder, "exposures.parquet"),
+        milestone_stream(spark, folder, "milestones.parquet"),
+        user_property_stream(spark, folder, "user_properties.parquet"),
+        a.specs,
+        f"{run}/state",
+        f"{run}/checkpoint",
+        a.experiment,
+    )
+    return VersionedTable(spark, f"{run}/state/scorecard").read()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armscope.operators.identity import user_links
+from armscope.operators.identity import ANALYSIS_TABLES_SQL, user_links
 
 
 def exposure_window(exposures: DataFrame, by: tuple[str, ...] = ("treatment", "client_platform")) -> DataFrame:
@@ -144,3 +144,48 @@ def utm_reach_approx(exposures: DataFrame, rsd: float = 0.01) -> DataFrame:
     return exposures.groupBy("utm_source").agg(
         F.approx_count_distinct("anonymous_id", rsd).cast("double").alias("anon_ct")
     )
+
+
+# --- Reference SQL (DuckDB dialect) over the raw tables, written row by row -------------
+EXPOSURE_WINDOW_SQL = """
+SELECT treatment, client_platform, MIN(exposed_at) AS first_exposure, MAX(exposed_at) AS last_exposure
+FROM exposures GROUP BY treatment, client_platform
+"""
+
+ID_VOLUME_SQL = """
+SELECT e.treatment, COUNT(DISTINCT e.anonymous_id) AS anon_ct, COUNT(DISTINCT m.user_id) AS user_ct
+FROM exposures e LEFT JOIN milestones m ON e.anonymous_id = m.anonymous_id
+GROUP BY e.treatment
+"""
+
+JOIN_FANOUT_SQL = """
+SELECT e.treatment, COUNT(DISTINCT e.anonymous_id) AS anon_ct, COUNT(m.user_id) AS user_rows
+FROM exposures e LEFT JOIN milestones m ON e.anonymous_id = m.anonymous_id
+GROUP BY e.treatment
+"""
+
+MULTI_ID_USERS_SQL = """
+SELECT COUNT(*) AS multi_id_user_ct FROM (
+  SELECT m.user_id FROM exposures e JOIN milestones m ON e.anonymous_id = m.anonymous_id
+  WHERE m.user_id IS NOT NULL
+  GROUP BY m.user_id HAVING COUNT(DISTINCT e.anonymous_id) >= 2
+)
+"""
+
+CONTAMINATION_SQL = """
+SELECT variant_jump, COUNT(*) AS user_ct FROM (
+  SELECT m.user_id,
+         CASE WHEN COUNT(DISTINCT e.treatment) > 1 THEN 'cross_contam' ELSE 'clean' END AS variant_jump
+  FROM exposures e JOIN milestones m ON e.anonymous_id = m.anonymous_id
+  WHERE m.user_id IS NOT NULL
+  GROUP BY m.user_id
+) GROUP BY variant_jump
+"""
+
+KEY_MULTIPLICITY_SQL = ANALYSIS_TABLES_SQL + """
+SELECT user_id, COUNT(*) AS n_rows FROM entities GROUP BY user_id ORDER BY n_rows DESC
+"""
+
+UTM_REACH_SQL = """
+SELECT utm_source, COUNT(DISTINCT anonymous_id) AS anon_ct FROM exposures GROUP BY utm_source
+"""

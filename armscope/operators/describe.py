@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armscope.functions.columns import reached
+from armscope.operators.identity import ANALYSIS_TABLES_SQL
 
 QUANTILES = (0.5, 0.95)
 
@@ -280,3 +281,119 @@ def engagement_curve(outcomes: DataFrame) -> DataFrame:
         F.avg(F.col("sub_converted").cast("double")).alias("sub_rate"),
         F.avg("ltv").alias("avg_ltv"),
     )
+
+
+# --- Reference SQL (DuckDB dialect) over the raw tables, written row by row -------------
+
+
+def _summary_sql(source: str, by: str, where: str) -> str:
+    return ANALYSIS_TABLES_SQL + (
+        f"SELECT {by}, AVG(ltv) AS mean_ltv, quantile_cont(ltv, 0.5) AS median_ltv, "
+        f"quantile_cont(ltv, 0.95) AS p95_ltv, COUNT(ltv) AS n FROM {source} WHERE {where} GROUP BY {by}"
+    )
+
+
+LTV_SUMMARY_BY_ARM_SQL = _summary_sql("users", "treatment", "ltv IS NOT NULL AND treatment IS NOT NULL")
+LTV_SUMMARY_BY_ARM_PLATFORM_SQL = _summary_sql(
+    "users", "treatment, client_platform",
+    "ltv IS NOT NULL AND treatment IS NOT NULL AND client_platform IS NOT NULL")
+LTV_SUMMARY_BY_PLATFORM_SQL = _summary_sql("users", "client_platform", "ltv IS NOT NULL AND client_platform IS NOT NULL")
+LTV_SUMMARY_BY_BILLING_SQL = _summary_sql("props", "initial_billing_period", "initial_billing_period IS NOT NULL")
+LTV_SUMMARY_BY_PLATFORM_BILLING_SQL = ANALYSIS_TABLES_SQL + """
+SELECT client_platform, initial_billing_period, AVG(ltv) AS mean_ltv, COUNT(*) AS n
+FROM users
+WHERE ltv IS NOT NULL AND client_platform IS NOT NULL AND initial_billing_period IS NOT NULL
+GROUP BY client_platform, initial_billing_period
+"""
+
+ENGAGEMENT_SUMMARY_SQL = ANALYSIS_TABLES_SQL + """
+SELECT treatment, client_platform,
+  quantile_cont(count_days_active_in_first_7_days_of_trial, 0.5) AS median_days,
+  AVG(count_days_active_in_first_7_days_of_trial) AS mean_days,
+  quantile_cont(count_events_in_first_1_day_of_trial, 0.5) AS median_1day_events,
+  AVG(count_events_in_first_1_day_of_trial) AS mean_1day_events,
+  quantile_cont(count_events_in_first_7_days_of_trial, 0.5) AS median_7day_events,
+  AVG(count_events_in_first_7_days_of_trial) AS mean_7day_events
+FROM users WHERE treatment IS NOT NULL AND client_platform IS NOT NULL
+GROUP BY treatment, client_platform
+"""
+
+
+def _correlation_sql(variables: dict[str, str]) -> str:
+    parts = []
+    for x, ex in variables.items():
+        for y, ey in variables.items():
+            sxx = f"regr_sxx(({ey})::DOUBLE, ({ex})::DOUBLE)"
+            syy = f"regr_syy(({ey})::DOUBLE, ({ex})::DOUBLE)"
+            sxy = f"regr_sxy(({ey})::DOUBLE, ({ex})::DOUBLE)"
+            r = f"CASE WHEN {sxx} > 0 AND {syy} > 0 THEN {sxy} / sqrt({sxx} * {syy}) END"
+            if x == y:
+                r = f"CASE WHEN {sxx} > 0 THEN 1.0 END"
+            parts.append(f"SELECT '{x}' AS x, '{y}' AS y, {r} AS r FROM users")
+    return ANALYSIS_TABLES_SQL + " UNION ALL ".join(parts)
+
+
+_ENGAGEMENT_VARIABLES_SQL = {
+    "days": "count_days_active_in_first_7_days_of_trial",
+    "events_1day": "count_events_in_first_1_day_of_trial",
+    "events_7day": "count_events_in_first_7_days_of_trial",
+}
+CORR_ENGAGEMENT_SUBSCRIPTION_SQL = _correlation_sql({**_ENGAGEMENT_VARIABLES_SQL, "sub_converted": "sub_converted"})
+CORR_ENGAGEMENT_LTV_SQL = _correlation_sql({**_ENGAGEMENT_VARIABLES_SQL, "ltv": "COALESCE(ltv, 0)"})
+
+LTV_HISTOGRAM_SQL = ANALYSIS_TABLES_SQL + """
+, v AS (SELECT client_platform, treatment, ltv FROM users
+        WHERE ltv IS NOT NULL AND treatment IS NOT NULL AND client_platform IS NOT NULL),
+s AS (SELECT client_platform, treatment, COUNT(*) AS group_n, MIN(ltv) AS lo, MAX(ltv) AS hi,
+             (MAX(ltv) - MIN(ltv)) / 30 AS w FROM v GROUP BY client_platform, treatment),
+grid AS (SELECT s.*, UNNEST(generate_series(1, CASE WHEN hi > lo THEN 30 ELSE 1 END)) AS bin FROM s),
+placed AS (SELECT v.client_platform, v.treatment,
+                  CASE WHEN s.hi > s.lo THEN LEAST(30, CAST(FLOOR((v.ltv - s.lo) / s.w) AS INTEGER) + 1) ELSE 1 END AS bin
+           FROM v JOIN s ON v.client_platform = s.client_platform AND v.treatment = s.treatment),
+counts AS (SELECT client_platform, treatment, bin, COUNT(*) AS n FROM placed GROUP BY ALL)
+SELECT g.client_platform, g.treatment, CAST(g.bin AS INTEGER) AS bin,
+       CASE WHEN g.hi > g.lo THEN g.lo + (g.bin - 1) * g.w ELSE g.lo END AS bin_lower,
+       CASE WHEN g.hi > g.lo THEN g.lo + g.bin * g.w ELSE g.lo END AS bin_upper,
+       COALESCE(c.n, 0) AS n,
+       CASE WHEN g.hi > g.lo THEN COALESCE(c.n, 0) / (g.group_n * g.w) END AS density
+FROM grid g LEFT JOIN counts c
+  ON g.client_platform = c.client_platform AND g.treatment = c.treatment AND g.bin = c.bin
+"""
+
+LTV_DENSITY_SQL = ANALYSIS_TABLES_SQL + """
+, v AS (SELECT client_platform, treatment, ltv FROM users
+        WHERE ltv IS NOT NULL AND treatment IS NOT NULL AND client_platform IS NOT NULL),
+s AS (SELECT client_platform, treatment, COUNT(*) AS group_n, MIN(ltv) AS lo, MAX(ltv) AS hi,
+             stddev_samp(ltv) AS sd FROM v GROUP BY client_platform, treatment),
+u AS (SELECT *, sd * pow(group_n, -0.2) AS h FROM s WHERE group_n >= 2 AND sd > 0),
+grid AS (SELECT u.*, UNNEST(generate_series(0, 199)) AS point FROM u)
+SELECT g.client_platform, g.treatment, CAST(g.point AS INTEGER) AS point,
+       g.lo + g.point * (g.hi - g.lo) / 199 AS x,
+       SUM(exp(-0.5 * pow((g.lo + g.point * (g.hi - g.lo) / 199 - v.ltv) / g.h, 2)) / sqrt(2 * pi()))
+         / (g.group_n * g.h) AS density
+FROM grid g JOIN v ON g.client_platform = v.client_platform AND g.treatment = v.treatment
+GROUP BY g.client_platform, g.treatment, g.point, g.lo, g.hi, g.group_n, g.h
+"""
+
+_OUTCOMES_CTE = """,
+outcomes AS (
+  SELECT s.*, COALESCE(p.ltv, 0) AS ltv,
+         CASE WHEN s.free_trial_started_at IS NOT NULL THEN 1 ELSE 0 END AS ft_converted,
+         CASE WHEN s.subscription_started_at IS NOT NULL THEN 1 ELSE 0 END AS sub_converted,
+         p.count_days_active_in_first_7_days_of_trial, p.count_events_in_first_7_days_of_trial,
+         p.count_events_in_first_1_day_of_trial
+  FROM stitched s LEFT JOIN props p ON s.user_id = p.user_id
+)
+"""
+
+EXPOSURE_OUTCOMES_SQL = ANALYSIS_TABLES_SQL.rstrip() + _OUTCOMES_CTE + "SELECT * FROM outcomes"
+
+ENGAGEMENT_CURVE_SQL = ANALYSIS_TABLES_SQL.rstrip() + _OUTCOMES_CTE + """
+SELECT treatment, client_platform, count_days_active_in_first_7_days_of_trial AS days_active,
+       COUNT(DISTINCT user_id) AS users_ct, AVG(ft_converted) AS free_trial_rate,
+       AVG(sub_converted) AS sub_rate, AVG(ltv) AS avg_ltv
+FROM outcomes
+WHERE treatment IS NOT NULL AND client_platform IS NOT NULL
+  AND count_days_active_in_first_7_days_of_trial IS NOT NULL
+GROUP BY treatment, client_platform, count_days_active_in_first_7_days_of_trial
+"""

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armscope.functions.columns import any_flag, rate
-from armscope.operators.identity import with_properties
+from armscope.operators.identity import ANALYSIS_TABLES_SQL, with_properties
 
 
 def funnel(
@@ -189,3 +189,77 @@ def engagement_means(users: DataFrame) -> DataFrame:
             "mean_7day_events": "count_events_in_first_7_days_of_trial",
         },
     )
+
+
+# --- Reference SQL (DuckDB dialect) over the raw tables, written row by row -------------
+
+
+def _funnel_sql(source: str, by: Sequence[str], unit: str, steps: dict[str, str], unit_count: str,
+                users: bool = False, order: str = "") -> str:
+    keys = ", ".join(by)
+    cols = [f"COUNT(DISTINCT {unit}) AS {unit_count}"]
+    if users:
+        cols.append("COUNT(DISTINCT user_id) AS user_ct")
+    for step, flag in steps.items():
+        conv = f"COUNT(DISTINCT CASE WHEN {flag} = 1 THEN {unit} END)"
+        cols.append(f"{conv} AS {step}_conversion")
+        cols.append(f"ROUND({conv}::DOUBLE / NULLIF(COUNT(DISTINCT {unit}), 0), 4) AS {step}_rate")
+    sql = f"SELECT {keys}, {', '.join(cols)} FROM {source} GROUP BY {keys}"
+    return ANALYSIS_TABLES_SQL + sql + (f" ORDER BY {order}" if order else "")
+
+
+FUNNEL_BY_ARM_SQL = _funnel_sql("entities", ["treatment"], "entity_id", ENTITY_STEPS, "anonymous_ct",
+                                order="treatment DESC")
+FUNNEL_BY_PLATFORM_SQL = _funnel_sql("entities", ["client_platform", "treatment"], "entity_id", ENTITY_STEPS,
+                                     "anonymous_ct", order="client_platform NULLS FIRST, treatment DESC")
+FUNNEL_BY_AUTH_PROVIDER_SQL = _funnel_sql(
+    "(SELECT e.*, p.external_auth_provider FROM entities e LEFT JOIN props p ON e.user_id = p.user_id)",
+    ["external_auth_provider", "treatment"], "entity_id",
+    {"ft": "ft_converted", "ver": "ver_converted", "sub": "sub_converted"}, "anonymous_ct", users=True)
+REFUND_RATE_SQL = _funnel_sql("entities", ["treatment"], "entity_id", {"ref": "ref_converted"}, "anonymous_ct",
+                              users=True)
+CONVERSION_BY_ATTRIBUTION_SQL = _funnel_sql("users", ["attribution_source", "treatment", "client_platform"],
+                                            "user_id", USER_STEPS, "user_ct", order="ft_rate DESC")
+CONVERSION_BY_REPORTED_ATTRIBUTION_SQL = _funnel_sql(
+    "users", ["user_reported_attribution", "treatment", "client_platform"], "user_id", USER_STEPS, "user_ct")
+CONVERSION_BY_CANCELLATION_SQL = _funnel_sql(
+    "users", ["canceled_during_trial", "treatment", "client_platform"], "user_id", USER_STEPS, "user_ct")
+CONVERSION_BY_SUPPORT_TICKET_SQL = _funnel_sql(
+    "users", ["had_cs_ticket_during_trial", "treatment"], "user_id", USER_STEPS, "user_ct")
+
+TRIAL_TOTALS_SQL = ANALYSIS_TABLES_SQL + """
+SELECT treatment, client_platform, SUM(ft_converted)::BIGINT AS ft_users, SUM(sub_converted)::BIGINT AS sub_users
+FROM users GROUP BY treatment, client_platform
+"""
+TRIAL_TOTALS_BY_PROMO_SQL = ANALYSIS_TABLES_SQL + """
+SELECT treatment, has_promo_code, client_platform,
+       SUM(ft_converted)::BIGINT AS ft_users, SUM(sub_converted)::BIGINT AS sub_users
+FROM users GROUP BY treatment, has_promo_code, client_platform
+"""
+
+
+def _ltv_profile_sql(by: str) -> str:
+    return ANALYSIS_TABLES_SQL + (
+        f"SELECT {by}, COUNT(DISTINCT user_id) AS user_ct, AVG(ltv) AS mean_ltv "
+        f"FROM users WHERE ltv IS NOT NULL GROUP BY {by}"
+    )
+
+
+LTV_BY_ARM_SQL = _ltv_profile_sql("treatment")
+LTV_BY_PLATFORM_ARM_SQL = _ltv_profile_sql("client_platform, treatment")
+LTV_BY_PLATFORM_BILLING_SQL = _ltv_profile_sql("client_platform, initial_billing_period")
+
+ATTRIBUTION_CROSSTAB_SQL = ANALYSIS_TABLES_SQL + """
+SELECT user_reported_attribution, attribution_source, treatment, COUNT(DISTINCT user_id) AS user_ct
+FROM users GROUP BY user_reported_attribution, attribution_source, treatment
+"""
+PLATFORM_SPLIT_SQL = ANALYSIS_TABLES_SQL + """
+SELECT client_platform, COUNT(user_id) AS user_rows FROM users GROUP BY client_platform
+"""
+ENGAGEMENT_MEANS_SQL = ANALYSIS_TABLES_SQL + """
+SELECT treatment, client_platform, COUNT(DISTINCT user_id) AS user_ct, AVG(ltv) AS mean_ltv,
+       AVG(count_days_active_in_first_7_days_of_trial) AS mean_days,
+       AVG(count_events_in_first_1_day_of_trial) AS mean_1day_events,
+       AVG(count_events_in_first_7_days_of_trial) AS mean_7day_events
+FROM users GROUP BY treatment, client_platform
+"""

@@ -90,23 +90,24 @@ def scorecard(
 # --- The experiment's metrics -------------------------------------------------------
 
 CONVERSION_METRICS = (
-    Metric("ver_conversion", BOOLEAN, F.col("ver_converted"), "entity_id"),
-    Metric("ft_conversion", BOOLEAN, F.col("ft_converted"), "entity_id"),
-    Metric("sub_conversion", BOOLEAN, F.col("sub_converted"), "entity_id"),
+    Metric("ver_conversion", BOOLEAN, "ver_converted", "entity_id"),
+    Metric("ft_conversion", BOOLEAN, "ft_converted", "entity_id"),
+    Metric("sub_conversion", BOOLEAN, "sub_converted", "entity_id"),
 )
 
 # Exposure-level value: mean and SD over all entity rows with missing value as 0,
 # but the size counts identified users only (as the original analysis does).
-EXPOSED_LTV = Metric("ltv", CONTINUOUS, F.coalesce(F.col("ltv"), F.lit(0.0)), "user_id")
+EXPOSED_LTV = Metric("ltv", CONTINUOUS, "coalesce(ltv, 0D)", "user_id")
 
 OVERALL_METRICS = (*CONVERSION_METRICS, EXPOSED_LTV)
-VERIFIED_TO_TRIAL = (Metric("ver_ft_conversion", BOOLEAN, F.col("ft_converted"), "user_id"),)
-TRIAL_TO_SUBSCRIPTION = (Metric("ft_sub_conversion", BOOLEAN, F.col("sub_converted"), "user_id"),)
-VALUED_LTV = (Metric("ltv", CONTINUOUS, F.col("ltv"), "user_id"),)
+VERIFIED_TO_TRIAL = (Metric("ver_ft_conversion", BOOLEAN, "ft_converted", "user_id"),)
+TRIAL_TO_SUBSCRIPTION = (Metric("ft_sub_conversion", BOOLEAN, "sub_converted", "user_id"),)
+VALUED_LTV = (Metric("ltv", CONTINUOUS, "ltv", "user_id"),)
+# Share of first-week trial events that fall on the first day.
 FIRST_DAY_EVENT_SHARE = Metric(
     "first_day_event_share",
     RATIO,
-    F.col("count_events_in_first_1_day_of_trial") / F.col("count_events_in_first_7_days_of_trial"),
+    "try_divide(count_events_in_first_1_day_of_trial, count_events_in_first_7_days_of_trial)",
     "user_id",
 )
 
