@@ -49,7 +49,10 @@ def comparison(
     """Comparison rows (with ``good_direction`` when ``specs`` is given); NULL segments dropped."""
     if by:
         units = units.dropna(subset=list(by))
-    cmp = compare_arms(arm_moments(units, metrics, by), metrics, by, experiment)
+    # The comparison has one row per segment and metric whatever the data volume, so it
+    # is gathered into one partition: the family windows and the catalogue lookup that
+    # follow then need no further exchange.
+    cmp = compare_arms(arm_moments(units, metrics, by), metrics, by, experiment).coalesce(1)
     return attach_metric_specs(cmp, specs) if specs is not None else cmp
 
 

@@ -74,17 +74,30 @@ def require_filled(df: DataFrame, column: str, table: str) -> DataFrame:
     return df.withColumn(column, F.coalesce(F.col(column), F.raise_error(message)))
 
 
-def read_exposures(spark: SparkSession, path: str) -> DataFrame:
-    return conform(spark.read.parquet(path), schemas.EXPOSURES, "exposures")
+def read_table(spark: SparkSession, path: str, schema: StructType, table: str, validate: bool = True) -> DataFrame:
+    """Read a Parquet table bound to ``schema``.
+
+    With ``validate`` the file schema is inferred (one small footer-reading job)
+    and checked by :func:`conform`. Without it the fixed schema is handed to the
+    reader, which resolves names without regard to case and plans no job at all;
+    analysis code reads inputs that a loader has already validated this way.
+    """
+    if validate:
+        return conform(spark.read.parquet(path), schema, table)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_exposures(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
+    return read_table(spark, path, schemas.EXPOSURES, "exposures", validate)
 
 
-def read_milestones(spark: SparkSession, path: str) -> DataFrame:
-    return conform(spark.read.parquet(path), schemas.MILESTONES, "milestones")
+def read_milestones(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
+    return read_table(spark, path, schemas.MILESTONES, "milestones", validate)
 
 
-def read_user_properties_raw(spark: SparkSession, path: str) -> DataFrame:
+def read_user_properties_raw(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
     """User properties with ``ltv`` still as exported text."""
-    return conform(spark.read.parquet(path), schemas.USER_PROPERTIES_RAW, "user_properties")
+    return read_table(spark, path, schemas.USER_PROPERTIES_RAW, "user_properties", validate)
 
 
 def parse_user_properties(raw: DataFrame) -> DataFrame:
@@ -92,13 +105,13 @@ def parse_user_properties(raw: DataFrame) -> DataFrame:
     return raw.withColumn("ltv", parse_decimal_text("ltv"))
 
 
-def read_user_properties(spark: SparkSession, path: str) -> DataFrame:
+def read_user_properties(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
     """User properties with ``ltv`` parsed to a double."""
-    return parse_user_properties(read_user_properties_raw(spark, path))
+    return parse_user_properties(read_user_properties_raw(spark, path, validate))
 
 
-def read_metric_specs(spark: SparkSession, path: str) -> DataFrame:
-    return conform(spark.read.parquet(path), schemas.METRIC_SPECS, "metric_specs")
+def read_metric_specs(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
+    return read_table(spark, path, schemas.METRIC_SPECS, "metric_specs", validate)
 
 
 @dataclass(frozen=True)
@@ -111,13 +124,14 @@ class ExperimentInputs:
     metric_specs: DataFrame | None = None
 
 
-def read_inputs(spark: SparkSession, folder: str, with_specs: bool = True) -> ExperimentInputs:
+def read_inputs(spark: SparkSession, folder: str, with_specs: bool = True, validate: bool = False) -> ExperimentInputs:
     """Read ``exposures``, ``milestones``, ``user_properties`` (and ``metric_specs``)
-    stored as ``<name>.parquet`` under ``folder``. ``ltv`` is parsed here, once."""
+    stored as ``<name>.parquet`` under ``folder``. ``ltv`` is parsed here, once.
+    ``validate`` checks each file schema first (see :func:`read_table`)."""
     folder = folder.rstrip("/")
     return ExperimentInputs(
-        exposures=read_exposures(spark, f"{folder}/exposures.parquet"),
-        milestones=read_milestones(spark, f"{folder}/milestones.parquet"),
-        user_properties=read_user_properties(spark, f"{folder}/user_properties.parquet"),
-        metric_specs=read_metric_specs(spark, f"{folder}/metric_specs.parquet") if with_specs else None,
+        exposures=read_exposures(spark, f"{folder}/exposures.parquet", validate),
+        milestones=read_milestones(spark, f"{folder}/milestones.parquet", validate),
+        user_properties=read_user_properties(spark, f"{folder}/user_properties.parquet", validate),
+        metric_specs=read_metric_specs(spark, f"{folder}/metric_specs.parquet", validate) if with_specs else None,
     )
