@@ -93,14 +93,14 @@ def join_fanout(exposures: DataFrame, milestones: DataFrame) -> DataFrame:
 
 
 def _exposed_users(exposures: DataFrame, milestones: DataFrame) -> DataFrame:
-    # Distinct (treatment, browser, user) of exposures joined to signed-in milestone rows.
+    # (treatment, browser, user) of exposures joined to signed-in milestone rows.
     return _exposed_pairs(exposures).join(user_links(milestones), "anonymous_id")
 
 
 def multi_id_users(exposures: DataFrame, milestones: DataFrame) -> DataFrame:
     """One row: users exposed under two or more distinct browser ids (any arm)."""
     browsers = exposures.select("anonymous_id").distinct().join(user_links(milestones), "anonymous_id")
-    per_user = browsers.groupBy("user_id").agg(F.count("*").alias("n_ids"))
+    per_user = browsers.groupBy("user_id").agg(F.count_distinct("anonymous_id").alias("n_ids"))
     return per_user.agg(F.count(F.when(F.col("n_ids") >= 2, 1)).alias("multi_id_user_ct"))
 
 

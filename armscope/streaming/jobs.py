@@ -138,7 +138,7 @@ class EntityState:
     def merge(self, exposures: DataFrame, milestones: DataFrame, epoch: int) -> DataFrame:
         """Merge one batch of raw rows and store state and entity table as version ``epoch``."""
         summary = identity.exposure_summary(exposures, self.experiment.clean_arms)
-        links = identity.user_links(milestones)
+        links = identity.user_links(milestones, distinct=True)
         flags = identity.entity_flags(milestones)
         prev = self._previous(self.summary, epoch)
         if prev is not None:
