@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _ERF = "org.apache.commons.math3.special.Erf"
 _BETA = "org.apache.commons.math3.special.Beta"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 _BISECTION_STEPS = 60
 _T_UPPER_BOUND = 1000.0
 
@@ -43,6 +44,16 @@ def student_t_two_sided_p(t: Column, nu: Column) -> Column:
     ).cast("double")
 
 
+def chi_square_upper_p(x: Column, dof: Column) -> Column:
+    """Upper tail ``P(X > x)`` of the chi-square distribution with ``dof`` degrees of freedom.
+
+    Equal to the regularized upper incomplete gamma ``Q(dof / 2, x / 2)``.
+    """
+    return F.try_reflect(
+        F.lit(_GAMMA), F.lit("regularizedGammaQ"), (dof / 2).cast("double"), (x / 2).cast("double")
+    ).cast("double")
+
+
 def student_t_quantile(p: float, nu: Column) -> Column:
     """Upper quantile ``t`` with ``P(T <= t) = p`` (``0.5 < p < 1``) of Student t with ``nu`` d.f.
 

@@ -84,6 +84,15 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
     return audit.contamination(a.exposures, a.milestones)
 
 
+def exposure_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.exposure_daily(_analysis(spark, folder).exposures)
+
+
+def sample_ratio_check(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return audit.sample_ratio_check(a.entities, a.experiment.arms)
+
+
 def key_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
     return audit.key_multiplicity(_analysis(spark, folder).entities)
 

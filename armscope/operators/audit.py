@@ -7,9 +7,10 @@ browser id are collapsed before they are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from armscope.functions.distributions import chi_square_upper_p
 from armscope.operators.identity import ANALYSIS_TABLES_SQL, user_links
 
 
@@ -146,6 +147,101 @@ def utm_reach_approx(exposures: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def exposure_daily(exposures: DataFrame) -> DataFrame:
+    """Exposure volume per arm and calendar day, to see that assignment stayed balanced over the run.
+
+    Returns ``treatment, exposure_day, exposure_rows, anon_ct`` (distinct browsers
+    exposed that day), ``new_anon_ct`` (browsers whose first exposure in the arm
+    fell on that day) and ``cumulative_anon_ct`` (distinct browsers of the arm up
+    to and including the day). Rows without an exposure time are left out; a
+    NULL arm is a group of its own. Browser-days are collapsed map-side before
+    any shuffle, so a browser id holding many exposures costs one row per day.
+    """
+    timed = exposures.where(F.col("exposed_at").isNotNull())
+    browser_days = timed.groupBy(
+        "treatment", "anonymous_id", F.to_date("exposed_at").alias("exposure_day")
+    ).agg(F.count("*").alias("n"))
+    daily = browser_days.groupBy("treatment", "exposure_day").agg(
+        F.sum("n").alias("exposure_rows"), F.count("*").alias("anon_ct")
+    )
+    first_days = (
+        browser_days.groupBy("treatment", "anonymous_id")
+        .agg(F.min("exposure_day").alias("exposure_day"))
+        .groupBy("treatment", "exposure_day")
+        .agg(F.count("*").alias("new_anon_ct"))
+    )
+    d = daily.alias("d")
+    f = first_days.alias("f")
+    joined = d.join(
+        f,
+        F.col("d.treatment").eqNullSafe(F.col("f.treatment")) & (F.col("d.exposure_day") == F.col("f.exposure_day")),
+        "left",
+    ).select(
+        F.col("d.treatment").alias("treatment"),
+        F.col("d.exposure_day").alias("exposure_day"),
+        F.col("d.exposure_rows").cast("bigint").alias("exposure_rows"),
+        F.col("d.anon_ct").cast("bigint").alias("anon_ct"),
+        F.coalesce(F.col("f.new_anon_ct"), F.lit(0)).cast("bigint").alias("new_anon_ct"),
+    )
+    # One row per arm and day: the running total runs over a few hundred rows per arm.
+    running = Window.partitionBy("treatment").orderBy("exposure_day").rowsBetween(Window.unboundedPreceding, 0)
+    return joined.withColumn("cumulative_anon_ct", F.sum("new_anon_ct").over(running).cast("bigint"))
+
+
+def sample_ratio_check(
+    entities: DataFrame,
+    arms: tuple[str, str] = ("ca", "va"),
+    planned_test_share: float = 0.5,
+    by: str = "client_platform",
+    alpha: float = 0.001,
+) -> DataFrame:
+    """Chi-square test of entities per arm against the planned split, overall and per segment.
+
+    A sample-ratio mismatch means assignment or logging is broken, so every
+    scorecard on the same entities is suspect. Entities of the two compared arms
+    are counted once per segment with a map-side partial aggregate (a handful
+    of rows leave each task); the overall row is the sum of the segment rows,
+    so the entity table is scanned once. Returns ``segment`` (NULL for the
+    overall row, ``'(null)'`` for entities without a segment value), ``n_control``,
+    ``n_test``, ``test_share``, ``expected_test_share``, ``chi_square``,
+    ``p_value`` and ``mismatch`` (``p_value < alpha``).
+    """
+    if not 0.0 < planned_test_share < 1.0:
+        raise ValueError("planned share of the test arm must lie strictly between 0 and 1")
+    control, test = arms
+    per_segment = (
+        entities.where(F.col("treatment").isin(control, test))
+        .groupBy(F.coalesce(F.col(by).cast("string"), F.lit("(null)")).alias("segment"))
+        .agg(
+            F.count_if(F.col("treatment") == control).alias("n_control"),
+            F.count_if(F.col("treatment") == test).alias("n_test"),
+        )
+    )
+    overall = per_segment.groupBy().agg(
+        F.sum("n_control").alias("n_control"), F.sum("n_test").alias("n_test")
+    ).where(F.col("n_control").isNotNull())
+    counts = per_segment.unionByName(overall.select(F.lit(None).cast("string").alias("segment"), "n_control", "n_test"))
+    n = (F.col("n_control") + F.col("n_test")).cast("double")
+    expected_test = n * planned_test_share
+    expected_control = n * (1.0 - planned_test_share)
+    chi = (F.col("n_test") - expected_test) ** 2 / expected_test + (
+        F.col("n_control") - expected_control
+    ) ** 2 / expected_control
+    return (
+        counts.withColumn("chi_square", F.when(n > 0, chi))
+        .select(
+            "segment",
+            F.col("n_control").cast("bigint").alias("n_control"),
+            F.col("n_test").cast("bigint").alias("n_test"),
+            (F.col("n_test") / n).alias("test_share"),
+            F.lit(planned_test_share).alias("expected_test_share"),
+            "chi_square",
+            chi_square_upper_p(F.col("chi_square"), F.lit(1.0)).alias("p_value"),
+        )
+        .withColumn("mismatch", F.col("p_value") < alpha)
+    )
+
+
 # --- Reference SQL (DuckDB dialect) over the raw tables, written row by row -------------
 EXPOSURE_WINDOW_SQL = """
 SELECT treatment, client_platform, MIN(exposed_at) AS first_exposure, MAX(exposed_at) AS last_exposure
@@ -189,3 +285,32 @@ SELECT user_id, COUNT(*) AS n_rows FROM entities GROUP BY user_id ORDER BY n_row
 UTM_REACH_SQL = """
 SELECT utm_source, COUNT(DISTINCT anonymous_id) AS anon_ct FROM exposures GROUP BY utm_source
 """
+
+EXPOSURE_DAILY_SQL = """
+WITH daily AS (
+  SELECT treatment, CAST(exposed_at AS DATE) AS exposure_day, COUNT(*) AS exposure_rows,
+         COUNT(DISTINCT anonymous_id) AS anon_ct
+  FROM exposures WHERE exposed_at IS NOT NULL GROUP BY 1, 2
+), firsts AS (
+  SELECT treatment, exposure_day, COUNT(*) AS new_anon_ct FROM (
+    SELECT treatment, anonymous_id, MIN(CAST(exposed_at AS DATE)) AS exposure_day
+    FROM exposures WHERE exposed_at IS NOT NULL GROUP BY 1, 2
+  ) GROUP BY 1, 2
+)
+SELECT d.treatment, d.exposure_day, d.exposure_rows, d.anon_ct, COALESCE(f.new_anon_ct, 0) AS new_anon_ct,
+       SUM(COALESCE(f.new_anon_ct, 0)) OVER (PARTITION BY d.treatment ORDER BY d.exposure_day
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_anon_ct
+FROM daily d LEFT JOIN firsts f ON d.treatment IS NOT DISTINCT FROM f.treatment AND d.exposure_day = f.exposure_day
+"""
+
+SAMPLE_RATIO_COUNTS_SQL = ANALYSIS_TABLES_SQL + """
+, seg AS (
+  SELECT COALESCE(CAST(client_platform AS VARCHAR), '(null)') AS segment,
+         COUNT(*) FILTER (WHERE treatment = 'ca') AS n_control,
+         COUNT(*) FILTER (WHERE treatment = 'va') AS n_test
+  FROM entities WHERE treatment IN ('ca', 'va') GROUP BY 1
+)
+SELECT segment, n_control, n_test FROM seg
+UNION ALL
+SELECT NULL, SUM(n_control), SUM(n_test) FROM seg HAVING COUNT(*) > 0
+"""

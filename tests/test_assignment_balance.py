@@ -1,0 +1,87 @@
+"""Sample-ratio test and daily exposure volume: counts against SQL, statistics against closed forms."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import functions as F
+
+from armscope import jobs
+from armscope.functions.distributions import chi_square_upper_p
+from armscope.operators import audit
+
+from .compare import assert_same_rows, duckdb_rows
+
+
+def test_chi_square_tail_matches_closed_form(spark):
+    xs = [0.0, 0.5, 3.841458820694124, 10.0, 40.0]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r[0] for r in df.select(chi_square_upper_p(F.col("x"), F.lit(1.0))).collect()]
+    for x, p in zip(xs, got):
+        # With one degree of freedom the tail is erfc(sqrt(x / 2)).
+        assert math.isclose(p, math.erfc(math.sqrt(x / 2)), rel_tol=1e-9, abs_tol=1e-300)
+    three = df.select(chi_square_upper_p(F.col("x"), F.lit(2.0))).collect()
+    for x, (p,) in zip(xs, three):
+        assert math.isclose(p, math.exp(-x / 2), rel_tol=1e-9)
+
+
+def test_sample_ratio_counts_match_sql(spark, data_root):
+    for sample in ("sf0.01", "odd"):
+        folder = f"{data_root}/{sample}"
+        result = jobs.sample_ratio_check(spark, folder).select("segment", "n_control", "n_test")
+        assert_same_rows(result, folder, audit.SAMPLE_RATIO_COUNTS_SQL)
+
+
+def test_sample_ratio_statistics(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    _, rows = duckdb_rows(folder, audit.SAMPLE_RATIO_COUNTS_SQL)
+    expected = {}
+    for segment, n_c, n_t in rows:
+        n = n_c + n_t
+        chi = (n_t - n / 2) ** 2 / (n / 2) + (n_c - n / 2) ** 2 / (n / 2)
+        expected[segment] = (chi, math.erfc(math.sqrt(chi / 2)))
+    got = {r["segment"]: r for r in jobs.sample_ratio_check(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for segment, (chi, p) in expected.items():
+        assert math.isclose(got[segment]["chi_square"], chi, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(got[segment]["p_value"], p, rel_tol=1e-9, abs_tol=1e-12)
+        assert got[segment]["mismatch"] == (p < 0.001)
+
+
+def test_sample_ratio_hand_built(spark):
+    rows = [("ca", "ios")] * 30 + [("va", "ios")] * 70 + [("ca", None)] * 5 + [("va", None)] * 5
+    rows += [("other", "ios")] * 50 + [(None, "web")] * 7  # other and missing arms are not counted
+    entities = spark.createDataFrame(rows, "treatment string, client_platform string")
+    got = {r["segment"]: r for r in audit.sample_ratio_check(entities).collect()}
+    assert set(got) == {None, "ios", "(null)"}
+    assert (got["ios"]["n_control"], got["ios"]["n_test"]) == (30, 70)
+    assert math.isclose(got["ios"]["chi_square"], 16.0)
+    assert got["ios"]["mismatch"] is True
+    assert (got["(null)"]["n_control"], got["(null)"]["n_test"]) == (5, 5)
+    assert got["(null)"]["chi_square"] == 0.0 and got["(null)"]["p_value"] == 1.0
+    assert (got[None]["n_control"], got[None]["n_test"]) == (35, 75)
+    assert math.isclose(got[None]["test_share"], 75 / 110)
+
+
+def test_sample_ratio_uneven_plan(spark):
+    entities = spark.createDataFrame([("ca", "ios")] * 10 + [("va", "ios")] * 90, "treatment string, client_platform string")
+    got = {r["segment"]: r for r in audit.sample_ratio_check(entities, planned_test_share=0.9).collect()}
+    assert math.isclose(got[None]["chi_square"], 0.0, abs_tol=1e-12)
+
+
+def test_exposure_daily_hand_built(spark):
+    import datetime as dt
+
+    day = dt.datetime(2024, 1, 1, 10)
+    later = dt.datetime(2024, 1, 2, 9)
+    rows = [
+        ("ca", "b1", day), ("ca", "b1", day), ("ca", "b1", later),
+        ("ca", "b2", later), ("va", "b1", later), (None, "b3", day), ("ca", "b4", None),
+    ]
+    exposures = spark.createDataFrame(rows, "treatment string, anonymous_id string, exposed_at timestamp")
+    got = {(r["treatment"], str(r["exposure_day"])): r for r in audit.exposure_daily(exposures).collect()}
+    assert set(got) == {("ca", "2024-01-01"), ("ca", "2024-01-02"), ("va", "2024-01-02"), (None, "2024-01-01")}
+    first, second = got[("ca", "2024-01-01")], got[("ca", "2024-01-02")]
+    assert (first["exposure_rows"], first["anon_ct"], first["new_anon_ct"], first["cumulative_anon_ct"]) == (2, 1, 1, 1)
+    assert (second["exposure_rows"], second["anon_ct"], second["new_anon_ct"], second["cumulative_anon_ct"]) == (2, 2, 1, 2)
+    assert got[("va", "2024-01-02")]["new_anon_ct"] == 1
