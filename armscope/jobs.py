@@ -15,6 +15,7 @@ from armscope.analysis import Analysis
 from armscope.operators import audit, describe, funnel, identity, inference, scorecard
 from armscope.operators.metrics import BOOLEAN, CONTINUOUS
 from armscope.operators.scorecard import FIRST_DAY_EVENT_SHARE, OVERALL_METRICS
+from armscope.sources.readers import read_user_properties_raw
 
 
 def _analysis(spark: SparkSession, folder: str) -> Analysis:
@@ -93,6 +94,12 @@ def sample_ratio_check(spark: SparkSession, folder: str) -> DataFrame:
     return audit.sample_ratio_check(a.entities, a.experiment.arms)
 
 
+def ltv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    raw = read_user_properties_raw(spark, _table(folder, "user_properties"))
+    return audit.ltv_quarantine(raw, a.first)
+
+
 def key_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
     return audit.key_multiplicity(_analysis(spark, folder).entities)
 

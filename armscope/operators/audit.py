@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armscope.functions.distributions import chi_square_upper_p
-from armscope.operators.identity import ANALYSIS_TABLES_SQL, user_links
+from armscope.functions.parsing import is_unparseable
+from armscope.operators.identity import ANALYSIS_TABLES_SQL, PARSED_LTV_SQL, user_links
 
 
 def exposure_window(exposures: DataFrame, by: tuple[str, ...] = ("treatment", "client_platform")) -> DataFrame:
@@ -188,6 +189,28 @@ def exposure_daily(exposures: DataFrame) -> DataFrame:
     return joined.withColumn("cumulative_anon_ct", F.sum("new_anon_ct").over(running).cast("bigint"))
 
 
+def ltv_quarantine(raw_properties: DataFrame, first: DataFrame) -> DataFrame:
+    """Lifetime-value texts that do not parse as a number, per first arm of their user.
+
+    ``raw_properties`` holds ``ltv`` as exported text and ``first`` one row per
+    identity (``id, first_treatment``). Returns ``treatment`` (NULL for users
+    never exposed, or rows without a user id), ``ltv_text``, ``n_rows`` and
+    ``n_users``. Rows without a user id skip the join, so they never pile up in
+    the single partition of the NULL join key.
+    """
+    bad = raw_properties.where(is_unparseable("ltv")).select("user_id", F.col("ltv").alias("ltv_text"))
+    keyed = bad.where(F.col("user_id").isNotNull())
+    arms = keyed.join(
+        first.select(F.col("id").alias("user_id"), F.col("first_treatment").alias("treatment")), "user_id", "left"
+    )
+    unkeyed = bad.where(F.col("user_id").isNull()).select("user_id", F.lit(None).cast("string").alias("treatment"), "ltv_text")
+    rows = arms.select("user_id", "treatment", "ltv_text").unionByName(unkeyed)
+    per_user = rows.groupBy("treatment", "ltv_text", "user_id").agg(F.count("*").alias("n"))
+    return per_user.groupBy("treatment", "ltv_text").agg(
+        F.sum("n").cast("bigint").alias("n_rows"), F.count("user_id").alias("n_users")
+    )
+
+
 def sample_ratio_check(
     entities: DataFrame,
     arms: tuple[str, str] = ("ca", "va"),
@@ -314,3 +337,12 @@ SELECT segment, n_control, n_test FROM seg
 UNION ALL
 SELECT NULL, SUM(n_control), SUM(n_test) FROM seg HAVING COUNT(*) > 0
 """
+
+LTV_QUARANTINE_SQL = ANALYSIS_TABLES_SQL + f"""
+, bad AS (
+  SELECT user_id, ltv AS ltv_text FROM user_properties WHERE ltv IS NOT NULL AND ({PARSED_LTV_SQL}) IS NULL
+)
+SELECT fe.first_treatment AS treatment, b.ltv_text, COUNT(*) AS n_rows, COUNT(DISTINCT b.user_id) AS n_users
+FROM bad b LEFT JOIN first_exp fe ON b.user_id = fe.id
+GROUP BY 1, 2
+"""

@@ -1,4 +1,4 @@
-"""Sample-ratio test and daily exposure volume: counts against SQL, statistics against closed forms."""
+"""Data-quality checks: sample ratio, daily exposure volume and unparseable lifetime values."""
 
 from __future__ import annotations
 
@@ -85,3 +85,22 @@ def test_exposure_daily_hand_built(spark):
     assert (first["exposure_rows"], first["anon_ct"], first["new_anon_ct"], first["cumulative_anon_ct"]) == (2, 1, 1, 1)
     assert (second["exposure_rows"], second["anon_ct"], second["new_anon_ct"], second["cumulative_anon_ct"]) == (2, 2, 1, 2)
     assert got[("va", "2024-01-02")]["new_anon_ct"] == 1
+
+
+def test_ltv_quarantine_hand_built(spark):
+    raw = spark.createDataFrame(
+        [
+            ("u1", "N/A"), ("u1", "N/A"), ("u1", "12.5"), ("u2", "N/A"), ("u3", " $9 "),
+            (None, "N/A"), (None, "N/A"), ("u4", None), ("u5", ""),
+        ],
+        "user_id string, ltv string",
+    )
+    first = spark.createDataFrame([("u1", "ca"), ("u2", "va"), ("u3", "ca")], "id string, first_treatment string")
+    got = {(r["treatment"], r["ltv_text"]): (r["n_rows"], r["n_users"]) for r in audit.ltv_quarantine(raw, first).collect()}
+    assert got == {
+        ("ca", "N/A"): (2, 1),
+        ("va", "N/A"): (1, 1),
+        ("ca", " $9 "): (1, 1),
+        (None, "N/A"): (2, 0),
+        (None, ""): (1, 1),
+    }
