@@ -78,6 +78,12 @@ class Analysis:
     def entities(self) -> DataFrame:
         return identity.entity_table_from(self.resolved, self.flags)
 
+    @cached_property
+    def sourced_entities(self) -> DataFrame:
+        """``entities`` plus the campaign source (``utm_source``) of each entity's earliest exposure."""
+        resolved = identity.resolve_from(self.summary, self.links, self.clean, carried=("utm_source",))
+        return identity.entity_table_from(resolved, self.flags)
+
     @cached_property
     def users(self) -> DataFrame:
         return identity.user_table_from(self.properties, self.first, self.flags)

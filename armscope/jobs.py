@@ -331,6 +331,11 @@ def scorecard_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard.scorecard_overall(a.entities, a.properties, a.specs, a.experiment, segmented=True)
 
 
+def scorecard_by_utm_source(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return scorecard.scorecard_by_source(a.sourced_entities, a.properties, a.specs, a.experiment)
+
+
 def verified_to_trial(spark: SparkSession, folder: str) -> DataFrame:
     a = _analysis(spark, folder)
     return scorecard.verified_to_trial(a.entities, a.specs, a.experiment)

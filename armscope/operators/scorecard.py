@@ -166,6 +166,22 @@ def ltv_per_valued_user(users, specs, experiment=DEFAULT, segmented=False) -> Da
     return scorecard(valued_units(users), VALUED_LTV, specs, _segments(segmented), experiment)
 
 
+SOURCE = "utm_source"
+NO_SOURCE = "(none)"
+
+
+def scorecard_by_source(sourced_entities, properties, specs, experiment=DEFAULT) -> DataFrame:
+    """The overall scorecard per campaign source of each entity's earliest exposure.
+
+    Sources are kept exactly as logged (``Google`` and ``google`` are separate
+    campaigns); entities without a source form the ``(none)`` segment, so direct
+    traffic stays in the report. Each source is its own false-discovery family
+    and sources whose arms are smaller than ``experiment.min_cohort`` are gated.
+    """
+    labelled = sourced_entities.withColumn(SOURCE, F.coalesce(F.col(SOURCE), F.lit(NO_SOURCE)))
+    return scorecard(overall_units(labelled, properties), OVERALL_METRICS, specs, (SOURCE,), experiment)
+
+
 REPORT_SCORECARDS = (
     "scorecard_overall",
     "scorecard_by_platform",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from armscope import jobs
 from armscope.analysis import Analysis
 from armscope.operators import inference
-from armscope.operators.scorecard import OVERALL_METRICS, comparison, overall_units, scorecard
+from armscope.operators.scorecard import OVERALL_METRICS, comparison, overall_units, scorecard, scorecard_by_source
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +95,35 @@ def test_comparison_missing_arm_gives_nulls(spark, analysis):
     assert all(r.avg_metric_value_test is None and r.raw_delta is None for r in rows)
     tested = inference.with_tests(comparison(units, OVERALL_METRICS)).collect()
     assert all(r.p_value is None for r in tested)
+
+
+def test_source_scorecard_matches_one_scorecard_per_source(spark, analysis):
+    card = scorecard_by_source(analysis.sourced_entities, analysis.properties, analysis.specs)
+    rows = card.collect()
+    by_source = {}
+    for r in rows:
+        by_source.setdefault(r.utm_source, {})[r.metric_name] = r
+    assert "(none)" in by_source and "google" in by_source and "Google" in by_source
+    assert all(len(m) == 4 for m in by_source.values())
+    sourced = analysis.sourced_entities
+    # Each source is its own family: a scorecard on that source's entities alone agrees.
+    for source in ("(none)", "google"):
+        only = sourced.where(F.coalesce("utm_source", F.lit("(none)")) == source).drop("utm_source")
+        alone = {
+            r.metric_name: r
+            for r in scorecard(overall_units(only, analysis.properties), OVERALL_METRICS, analysis.specs).collect()
+        }
+        for name, r in alone.items():
+            got = by_source[source][name]
+            assert got.testable
+            assert (got.num_customers_ctrl, got.num_customers_test) == (r.num_customers_ctrl, r.num_customers_test)
+            assert got.p_value == r.p_value and got.rejected == r.rejected and got.verdict == r.verdict
+    small = [m for m in by_source.values() if not next(iter(m.values())).testable]
+    assert small and all(r.p_value is None and not r.rejected for m in small for r in m.values())
+
+
+def test_sourced_entities_keep_entity_rows(analysis):
+    plain = analysis.entities
+    sourced = analysis.sourced_entities.drop("utm_source")
+    assert plain.count() == sourced.count()
+    assert plain.exceptAll(sourced).count() == 0
