@@ -223,8 +223,8 @@ def sample_ratio_check(
     A sample-ratio mismatch means assignment or logging is broken, so every
     scorecard on the same entities is suspect. Entities of the two compared arms
     are counted once per segment with a map-side partial aggregate (a handful
-    of rows leave each task); the overall row is the sum of the segment rows,
-    so the entity table is scanned once. Returns ``segment`` (NULL for the
+    of rows leave each task), and the overall row comes from the same
+    aggregation, so the entity table is built once. Returns ``segment`` (NULL for the
     overall row, ``'(null)'`` for entities without a segment value), ``n_control``,
     ``n_test``, ``test_share``, ``expected_test_share``, ``chi_square``,
     ``p_value`` and ``mismatch`` (``p_value < alpha``).
@@ -232,18 +232,18 @@ def sample_ratio_check(
     if not 0.0 < planned_test_share < 1.0:
         raise ValueError("planned share of the test arm must lie strictly between 0 and 1")
     control, test = arms
-    per_segment = (
+    # rollup adds the overall row (segment NULL) in the same aggregation; entities
+    # without a segment value are labelled first, so the two NULLs never meet.
+    counts = (
         entities.where(F.col("treatment").isin(control, test))
-        .groupBy(F.coalesce(F.col(by).cast("string"), F.lit("(null)")).alias("segment"))
+        .withColumn("segment", F.coalesce(F.col(by).cast("string"), F.lit("(null)")))
+        .rollup("segment")
         .agg(
             F.count_if(F.col("treatment") == control).alias("n_control"),
             F.count_if(F.col("treatment") == test).alias("n_test"),
         )
+        .where((F.col("n_control") + F.col("n_test")) > 0)
     )
-    overall = per_segment.groupBy().agg(
-        F.sum("n_control").alias("n_control"), F.sum("n_test").alias("n_test")
-    ).where(F.col("n_control").isNotNull())
-    counts = per_segment.unionByName(overall.select(F.lit(None).cast("string").alias("segment"), "n_control", "n_test"))
     n = (F.col("n_control") + F.col("n_test")).cast("double")
     expected_test = n * planned_test_share
     expected_control = n * (1.0 - planned_test_share)
