@@ -81,7 +81,9 @@ class Analysis:
     @cached_property
     def sourced_entities(self) -> DataFrame:
         """``entities`` plus the campaign source (``utm_source``) of each entity's earliest exposure."""
-        resolved = identity.resolve_from(self.summary, self.links, self.clean, carried=("utm_source",))
+        carried = ("utm_source",)
+        summary = identity.exposure_summary(self.exposures, self.experiment.clean_arms, carried)
+        resolved = identity.resolve_from(summary, self.links, self.clean, carried)
         return identity.entity_table_from(resolved, self.flags)
 
     @cached_property
