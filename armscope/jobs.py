@@ -128,6 +128,11 @@ def funnel_by_auth_provider(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.funnel_by_auth_provider(a.entities, a.properties)
 
 
+def time_to_convert(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return funnel.time_to_convert(a.entities, a.milestones)
+
+
 def refund_rate(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.refund_rate(_analysis(spark, folder).entities)
 
