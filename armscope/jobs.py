@@ -123,6 +123,10 @@ def funnel_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.funnel_by_platform(_analysis(spark, folder).entities)
 
 
+def funnel_by_exposure_day(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel.funnel_by_exposure_day(_analysis(spark, folder).entities)
+
+
 def funnel_by_auth_provider(spark: SparkSession, folder: str) -> DataFrame:
     a = _analysis(spark, folder)
     return funnel.funnel_by_auth_provider(a.entities, a.properties)

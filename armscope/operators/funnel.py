@@ -87,6 +87,17 @@ def funnel_by_platform(entities: DataFrame) -> DataFrame:
     return result.orderBy(F.asc("client_platform"), F.desc("treatment"))
 
 
+def funnel_by_exposure_day(entities: DataFrame) -> DataFrame:
+    """All four steps per calendar day of the earliest exposure and arm, day and arm ascending.
+
+    Cohorts by exposure day show novelty effects and days when one arm was
+    served differently; entities with an unknown exposure time form the NULL day.
+    """
+    dated = entities.withColumn("exposure_day", F.to_date("first_exposed_at"))
+    result = funnel(dated, ["exposure_day", "treatment"], "entity_id", list(ENTITY_STEPS), "anonymous_ct", ENTITY_STEPS)
+    return result.orderBy(F.asc("exposure_day"), F.asc("treatment"))
+
+
 def funnel_by_auth_provider(entities: DataFrame, properties: DataFrame) -> DataFrame:
     """Steps ``ft, ver, sub`` per sign-in provider and arm; anonymous entities have a NULL provider."""
     joined = with_properties(entities, properties.select("user_id", "external_auth_provider"))
@@ -260,6 +271,10 @@ FUNNEL_BY_ARM_SQL = _funnel_sql("entities", ["treatment"], "entity_id", ENTITY_S
                                 order="treatment DESC")
 FUNNEL_BY_PLATFORM_SQL = _funnel_sql("entities", ["client_platform", "treatment"], "entity_id", ENTITY_STEPS,
                                      "anonymous_ct", order="client_platform NULLS FIRST, treatment DESC")
+FUNNEL_BY_EXPOSURE_DAY_SQL = _funnel_sql(
+    "(SELECT *, CAST(first_exposed_at AS DATE) AS exposure_day FROM entities)", ["exposure_day", "treatment"],
+    "entity_id", ENTITY_STEPS, "anonymous_ct", order="exposure_day NULLS FIRST, treatment NULLS FIRST",
+)
 FUNNEL_BY_AUTH_PROVIDER_SQL = _funnel_sql(
     "(SELECT e.*, p.external_auth_provider FROM entities e LEFT JOIN props p ON e.user_id = p.user_id)",
     ["external_auth_provider", "treatment"], "entity_id",
