@@ -340,6 +340,11 @@ def scorecard_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard.scorecard_overall(a.entities, a.properties, a.specs, a.experiment, segmented=True)
 
 
+def scorecard_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return scorecard.scorecard_over_time(a.entities, a.properties, a.experiment)
+
+
 def scorecard_by_utm_source(spark: SparkSession, folder: str) -> DataFrame:
     a = _analysis(spark, folder)
     return scorecard.scorecard_by_source(a.sourced_entities, a.properties, a.specs, a.experiment)

@@ -182,6 +182,88 @@ def scorecard_by_source(sourced_entities, properties, specs, experiment=DEFAULT)
     return scorecard(overall_units(labelled, properties), OVERALL_METRICS, specs, (SOURCE,), experiment)
 
 
+def cumulative_moments(
+    units: DataFrame, metrics: Sequence[Metric], day: str = "exposure_day"
+) -> DataFrame:
+    """Per-arm moments of every metric over all units with ``day`` up to each day.
+
+    Returns the :func:`arm_moments` columns with ``day`` as the segment. Each day
+    contributes additive partial sums (rows, sum, sum of squares, distinct
+    units), which a running window adds up, so units are aggregated once rather
+    than once per day. Sizes add up only when every unit belongs to one day, as
+    entity-level units do (an entity has one earliest exposure).
+    """
+    entries = [
+        F.struct(
+            F.lit(m.name).alias("metric_name"),
+            m.value_column().cast("double").alias("value"),
+            F.col(m.count_by).cast("string").alias("unit"),
+            m.where_column().alias("keep"),
+        )
+        for m in metrics
+    ]
+    stacked = units.select(day, "treatment", F.inline(F.array(*entries))).where(F.col("keep"))
+    daily = stacked.groupBy(day, "metric_name", "treatment").agg(
+        F.count("value").alias("n_values"),
+        F.sum("value").alias("sum_value"),
+        F.sum(F.col("value") * F.col("value")).alias("sum_square"),
+        F.count_distinct("unit").alias("n_units"),
+    )
+    upto = (
+        Window.partitionBy("metric_name", "treatment")
+        .orderBy(day)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = daily.select(
+        day,
+        "metric_name",
+        "treatment",
+        *[F.sum(c).over(upto).alias(c) for c in ("n_values", "sum_value", "sum_square", "n_units")],
+    )
+    mean = F.col("sum_value") / F.col("n_values")
+    variance = F.greatest(F.col("sum_square") / F.col("n_values") - mean * mean, F.lit(0.0))
+    return running.select(
+        day,
+        "metric_name",
+        "treatment",
+        F.when(F.col("n_values") > 0, mean).alias("avg_metric_value"),
+        F.when(F.col("n_values") > 0, F.sqrt(variance)).alias("stddev_metric_value"),
+        F.col("n_units").cast("bigint").alias("num_customers"),
+    )
+
+
+def scorecard_over_time(entities, properties, experiment=DEFAULT) -> DataFrame:
+    """The flagship comparison as it stood at the end of each day of exposure.
+
+    For each calendar day of earliest exposure, arms are compared over every
+    entity exposed up to that day: ``exposure_day, metric_name, metric_type``,
+    both arms' means and sizes, ``raw_delta``, the unadjusted ``p_value`` and the
+    interval. Reading p-values day by day is peeking: the curve shows how the
+    evidence built up, and the decision stays with the full scorecard.
+    Entities with an unknown exposure time are left out.
+    """
+    dated = entities.withColumn("exposure_day", F.to_date("first_exposed_at")).where(
+        F.col("exposure_day").isNotNull()
+    )
+    moments = cumulative_moments(overall_units(dated, properties), OVERALL_METRICS)
+    # Days x metrics x arms rows: small whatever the data volume.
+    cmp = compare_arms(moments, OVERALL_METRICS, ("exposure_day",), experiment).coalesce(1)
+    tested = with_tests(cmp, experiment)
+    return tested.select(
+        "exposure_day",
+        "metric_name",
+        "metric_type",
+        "avg_metric_value_ctrl",
+        "avg_metric_value_test",
+        "num_customers_ctrl",
+        "num_customers_test",
+        "raw_delta",
+        "p_value",
+        "ci_lower",
+        "ci_upper",
+    )
+
+
 REPORT_SCORECARDS = (
     "scorecard_overall",
     "scorecard_by_platform",

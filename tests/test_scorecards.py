@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from armscope import jobs
 from armscope.analysis import Analysis
 from armscope.operators import inference
-from armscope.operators.scorecard import OVERALL_METRICS, comparison, overall_units, scorecard, scorecard_by_source
+from armscope.operators.scorecard import (
+    OVERALL_METRICS,
+    comparison,
+    overall_units,
+    scorecard,
+    scorecard_by_source,
+    scorecard_over_time,
+)
 
 
 @pytest.fixture(scope="module")
@@ -127,3 +134,20 @@ def test_sourced_entities_keep_entity_rows(analysis):
     sourced = analysis.sourced_entities.drop("utm_source")
     assert plain.count() == sourced.count()
     assert plain.exceptAll(sourced).count() == 0
+
+
+def test_scorecard_over_time_matches_comparison_up_to_each_day(spark, analysis):
+    over_time = {(r.exposure_day, r.metric_name): r for r in scorecard_over_time(analysis.entities, analysis.properties).collect()}
+    days = sorted({d for d, _ in over_time})
+    assert len(days) > 2
+    dated = analysis.entities.withColumn("exposure_day", F.to_date("first_exposed_at"))
+    # Brute force: the plain comparison over the entities exposed up to the day.
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        upto = dated.where(F.col("exposure_day") <= F.lit(day)).drop("exposure_day")
+        plain = comparison(overall_units(upto, analysis.properties), OVERALL_METRICS)
+        for r in inference.with_tests(plain).collect():
+            got = over_time[(day, r.metric_name)]
+            assert (got.num_customers_ctrl, got.num_customers_test) == (r.num_customers_ctrl, r.num_customers_test)
+            for c in ("avg_metric_value_ctrl", "avg_metric_value_test", "raw_delta", "p_value", "ci_lower"):
+                a, b = getattr(got, c), getattr(r, c)
+                assert (a is None and b is None) or abs(a - b) <= 1e-6 * max(1.0, abs(b)), (day, r.metric_name, c)
