@@ -82,8 +82,11 @@ def build_analysis_tables(inputs: ExperimentInputs, target: str, experiment: Exp
     """Store every analysis table under ``target`` and return the stored entity table.
 
     Writes :data:`TABLES`, each as ``<target>/<name>``, checking one entity row
-    per user. The browser summary is computed once and reused by the clean-user
-    and resolution steps; a rerun replaces all tables.
+    per user. Each stored table is read back by the steps after it (clean users
+    by stitching and resolution, flags and entities by the user table), so no
+    step recomputes an earlier one; the clean-user and resolution steps each
+    aggregate only the browser-summary columns they use. A rerun replaces all
+    tables.
     """
     base = target.rstrip("/")
     summary = identity.exposure_summary(inputs.exposures, experiment.clean_arms)
