@@ -94,6 +94,11 @@ def sample_ratio_check(spark: SparkSession, folder: str) -> DataFrame:
     return audit.sample_ratio_check(a.entities, a.experiment.arms)
 
 
+def covariate_balance(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return audit.covariate_balance(a.sourced_entities, arms=a.experiment.arms)
+
+
 def ltv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     a = _analysis(spark, folder)
     raw = read_user_properties_raw(spark, _table(folder, "user_properties"))

@@ -265,6 +265,78 @@ def sample_ratio_check(
     )
 
 
+def covariate_balance(
+    entities: DataFrame,
+    attributes: tuple[str, ...] = ("client_platform", "utm_source"),
+    arms: tuple[str, str] = ("ca", "va"),
+    alpha: float = 0.001,
+) -> DataFrame:
+    """Chi-square test of independence between arm and each pre-exposure attribute.
+
+    Assignment should not depend on platform or campaign: the attribute's value
+    counts per arm form a ``values x 2`` table whose Pearson statistic has
+    ``values - 1`` degrees of freedom. Missing values form a ``'(null)'`` value.
+    Returns ``attribute, n_values, n_control, n_test, chi_square, dof, p_value``
+    and ``imbalanced`` (``p_value < alpha``). Cells are never merged, so rare
+    values with small expected counts make the approximation rough for that
+    attribute; read them together with the per-value counts.
+
+    The attributes are unpivoted with ``inline`` and counted in one aggregation
+    with map-side partial counts; everything after works on one row per value.
+    """
+    control, test = arms
+    stacked = entities.where(F.col("treatment").isin(control, test)).select(
+        "treatment",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(a).alias("attribute"),
+                        F.coalesce(F.col(a).cast("string"), F.lit("(null)")).alias("value"),
+                    )
+                    for a in attributes
+                ]
+            )
+        ),
+    )
+    cells = stacked.groupBy("attribute", "value").agg(
+        F.count_if(F.col("treatment") == control).alias("c"),
+        F.count_if(F.col("treatment") == test).alias("t"),
+    )
+    whole = Window.partitionBy("attribute")
+    margins = cells.select(
+        "attribute",
+        "c",
+        "t",
+        F.sum("c").over(whole).alias("n_c"),
+        F.sum("t").over(whole).alias("n_t"),
+    )
+    n = F.col("n_c") + F.col("n_t")
+    row = F.col("c") + F.col("t")
+    # An arm absent from the attribute leaves expected counts of 0: the statistic is then undefined.
+    exp_c = F.try_divide((row * F.col("n_c")).cast("double"), n.cast("double"))
+    exp_t = F.try_divide((row * F.col("n_t")).cast("double"), n.cast("double"))
+    contribution = F.try_divide((F.col("c") - exp_c) ** 2, exp_c) + F.try_divide((F.col("t") - exp_t) ** 2, exp_t)
+    summed = margins.groupBy("attribute").agg(
+        F.count("*").alias("n_values"),
+        F.first("n_c").cast("bigint").alias("n_control"),
+        F.first("n_t").cast("bigint").alias("n_test"),
+        F.sum(contribution).alias("_chi"),
+    )
+    both_arms = (F.col("n_control") > 0) & (F.col("n_test") > 0) & (F.col("n_values") > 1)
+    dof = (F.col("n_values") - 1).cast("double")
+    return summed.select(
+        "attribute",
+        "n_values",
+        "n_control",
+        "n_test",
+        F.when(both_arms, F.col("_chi")).alias("chi_square"),
+        dof.alias("dof"),
+    ).withColumn("p_value", chi_square_upper_p(F.col("chi_square"), F.col("dof"))).withColumn(
+        "imbalanced", F.col("p_value") < alpha
+    )
+
+
 # --- Reference SQL (DuckDB dialect) over the raw tables, written row by row -------------
 EXPOSURE_WINDOW_SQL = """
 SELECT treatment, client_platform, MIN(exposed_at) AS first_exposure, MAX(exposed_at) AS last_exposure
@@ -346,3 +418,30 @@ SELECT fe.first_treatment AS treatment, b.ltv_text, COUNT(*) AS n_rows, COUNT(DI
 FROM bad b LEFT JOIN first_exp fe ON b.user_id = fe.id
 GROUP BY 1, 2
 """
+
+# Pearson statistic of each attribute's value-by-arm table over sourced entities.
+COVARIATE_BALANCE_COUNTS_SQL = ANALYSIS_TABLES_SQL + """
+, sourced AS (
+  SELECT treatment, client_platform, utm_source FROM (
+    SELECT treatment, client_platform, utm_source,
+           ROW_NUMBER() OVER (PARTITION BY COALESCE(user_id, anonymous_id)
+                              ORDER BY exposed_at NULLS FIRST, anonymous_id NULLS FIRST, treatment NULLS FIRST,
+                                       client_platform NULLS FIRST, utm_source NULLS FIRST) AS rn
+    FROM stitched
+  ) WHERE rn = 1
+), cells AS (
+  SELECT attribute, value, COUNT(*) FILTER (WHERE treatment = 'ca') AS c, COUNT(*) FILTER (WHERE treatment = 'va') AS t
+  FROM (
+    SELECT treatment, 'client_platform' AS attribute, COALESCE(client_platform, '(null)') AS value FROM sourced
+    UNION ALL
+    SELECT treatment, 'utm_source', COALESCE(utm_source, '(null)') FROM sourced
+  ) WHERE treatment IN ('ca', 'va') GROUP BY 1, 2
+), margins AS (
+  SELECT *, SUM(c) OVER (PARTITION BY attribute) AS n_c, SUM(t) OVER (PARTITION BY attribute) AS n_t FROM cells
+)
+SELECT attribute, COUNT(*) AS n_values, MIN(n_c) AS n_control, MIN(n_t) AS n_test,
+       SUM(power(c - (c + t) * n_c / (n_c + n_t), 2) / ((c + t) * n_c / (n_c + n_t))
+         + power(t - (c + t) * n_t / (n_c + n_t), 2) / ((c + t) * n_t / (n_c + n_t))) AS chi_square,
+       COUNT(*) - 1 AS dof
+FROM margins GROUP BY 1
+"""

@@ -104,3 +104,46 @@ def test_ltv_quarantine_hand_built(spark):
         (None, "N/A"): (2, 0),
         (None, ""): (1, 1),
     }
+
+
+def test_covariate_balance_matches_sql(spark, data_root):
+    for sample in ("sf0.01", "odd"):
+        folder = f"{data_root}/{sample}"
+        _, rows = duckdb_rows(folder, audit.COVARIATE_BALANCE_COUNTS_SQL)
+        expected = {r[0]: r for r in rows}
+        got = {r.attribute: r for r in jobs.covariate_balance(spark, folder).collect()}
+        assert set(got) == set(expected) == {"client_platform", "utm_source"}
+        for name, (_, n_values, n_c, n_t, chi, dof) in expected.items():
+            r = got[name]
+            assert (r.n_values, r.n_control, r.n_test, r.dof) == (n_values, n_c, n_t, dof)
+            assert math.isclose(r.chi_square, chi, rel_tol=1e-9, abs_tol=1e-9)
+            assert 0.0 <= r.p_value <= 1.0
+
+
+def test_covariate_balance_hand_built(spark):
+    rows = [("ca", "ios")] * 40 + [("va", "ios")] * 10 + [("ca", "web")] * 10 + [("va", "web")] * 40
+    rows += [("va", None)] * 5 + [("vb", "ios")] * 100  # a third arm is not compared
+    entities = spark.createDataFrame(rows, "treatment string, client_platform string")
+    (r,) = audit.covariate_balance(entities, attributes=("client_platform",)).collect()
+    assert (r.n_values, r.n_control, r.n_test, r.dof) == (3, 50, 55, 2.0)
+    # Brute force over the 3 x 2 table.
+    table = {"ios": (40, 10), "web": (10, 40), "(null)": (0, 5)}
+    n_c, n_t = 50, 55
+    chi = 0.0
+    for c, t in table.values():
+        row = c + t
+        ec, et = row * n_c / (n_c + n_t), row * n_t / (n_c + n_t)
+        chi += (c - ec) ** 2 / ec + (t - et) ** 2 / et
+    assert math.isclose(r.chi_square, chi, rel_tol=1e-12)
+    # Two degrees of freedom: the tail is exp(-x / 2).
+    assert math.isclose(r.p_value, math.exp(-chi / 2), rel_tol=1e-9)
+    assert r.imbalanced is True
+
+
+def test_covariate_balance_one_arm_or_value(spark):
+    only_control = spark.createDataFrame([("ca", "ios"), ("ca", "web")], "treatment string, client_platform string")
+    (r,) = audit.covariate_balance(only_control, attributes=("client_platform",)).collect()
+    assert r.chi_square is None and r.p_value is None
+    one_value = spark.createDataFrame([("ca", "ios"), ("va", "ios")], "treatment string, client_platform string")
+    (r,) = audit.covariate_balance(one_value, attributes=("client_platform",)).collect()
+    assert r.n_values == 1 and r.chi_square is None
