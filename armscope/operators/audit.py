@@ -156,37 +156,26 @@ def exposure_daily(exposures: DataFrame) -> DataFrame:
     fell on that day) and ``cumulative_anon_ct`` (distinct browsers of the arm up
     to and including the day). Rows without an exposure time are left out; a
     NULL arm is a group of its own. Browser-days are collapsed map-side before
-    any shuffle, so a browser id holding many exposures costs one row per day.
+    any shuffle, so a browser id holding many exposures costs one row per day,
+    and the first-day window then sees at most one row per day for any browser.
     """
     timed = exposures.where(F.col("exposed_at").isNotNull())
     browser_days = timed.groupBy(
         "treatment", "anonymous_id", F.to_date("exposed_at").alias("exposure_day")
     ).agg(F.count("*").alias("n"))
-    daily = browser_days.groupBy("treatment", "exposure_day").agg(
-        F.sum("n").alias("exposure_rows"), F.count("*").alias("anon_ct")
+    # A browser's first day in its arm, found on its few browser-day rows: one scan, no join.
+    browser = Window.partitionBy("treatment", "anonymous_id")
+    marked = browser_days.withColumn(
+        "is_new", (F.col("exposure_day") == F.min("exposure_day").over(browser)).cast("int")
     )
-    first_days = (
-        browser_days.groupBy("treatment", "anonymous_id")
-        .agg(F.min("exposure_day").alias("exposure_day"))
-        .groupBy("treatment", "exposure_day")
-        .agg(F.count("*").alias("new_anon_ct"))
-    )
-    d = daily.alias("d")
-    f = first_days.alias("f")
-    joined = d.join(
-        f,
-        F.col("d.treatment").eqNullSafe(F.col("f.treatment")) & (F.col("d.exposure_day") == F.col("f.exposure_day")),
-        "left",
-    ).select(
-        F.col("d.treatment").alias("treatment"),
-        F.col("d.exposure_day").alias("exposure_day"),
-        F.col("d.exposure_rows").cast("bigint").alias("exposure_rows"),
-        F.col("d.anon_ct").cast("bigint").alias("anon_ct"),
-        F.coalesce(F.col("f.new_anon_ct"), F.lit(0)).cast("bigint").alias("new_anon_ct"),
+    daily = marked.groupBy("treatment", "exposure_day").agg(
+        F.sum("n").cast("bigint").alias("exposure_rows"),
+        F.count("*").alias("anon_ct"),
+        F.sum("is_new").cast("bigint").alias("new_anon_ct"),
     )
     # One row per arm and day: the running total runs over a few hundred rows per arm.
     running = Window.partitionBy("treatment").orderBy("exposure_day").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.withColumn("cumulative_anon_ct", F.sum("new_anon_ct").over(running).cast("bigint"))
+    return daily.withColumn("cumulative_anon_ct", F.sum("new_anon_ct").over(running).cast("bigint"))
 
 
 def ltv_quarantine(raw_properties: DataFrame, first: DataFrame) -> DataFrame:
