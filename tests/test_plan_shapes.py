@@ -9,6 +9,8 @@ from armscope import jobs
 QUERIES = [
     "scorecard_overall", "scorecard_by_platform", "funnel_by_arm", "ltv_histogram", "ltv_density",
     "corr_engagement_ltv", "id_volume", "join_fanout", "exposure_outcomes", "engagement_curve",
+    "exposure_daily", "sample_ratio_check", "covariate_balance", "ltv_quarantine", "time_to_convert",
+    "funnel_by_exposure_day", "scorecard_by_utm_source", "scorecard_over_time",
 ]
 
 
@@ -30,3 +32,10 @@ def test_building_a_scorecard_runs_no_job(spark, data_root):
 def test_scans_read_only_needed_columns(spark, data_root):
     plan = jobs.utm_reach(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<anonymous_id:string,utm_source:string>" in plan
+
+
+def test_daily_exposures_scan_once_and_combine_before_shuffle(spark, data_root):
+    plan = jobs.exposure_daily(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan
+    assert "partial_count" in plan
