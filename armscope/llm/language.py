@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 
@@ -15,8 +14,16 @@ from armscope.llm.tables import sampled
 
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
+_SPLIT = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 #: Words whose scores a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Texts whose new words are scored together.
+TOGETHER = 500
+
+
+def _chunks(text: str | None) -> list[bytes]:
+    """The text in lower case, split at all ASCII characters that aren't letters."""
+    return (text or "").lower().encode().translate(_SPLIT).split()
 
 
 def vocabulary(path: str) -> list[str]:
@@ -37,102 +44,133 @@ class PieceModel:
     """
 
     unknown = 1e-7
+    #: Letters of a word that are segmented together; longer words are scored in parts.
+    part = 40
 
     def __init__(self, pieces: list[str], languages: list[str]) -> None:
         self.languages = languages
-        self.number = {p: k for k, p in enumerate(pieces)}
-        self.longest = max(map(len, pieces), default=1)
+        # Every beginning of a piece is known too, with number -1, so that a search can stop early.
+        self.number = {p[:k]: -1 for p in pieces for k in range(1, len(p))} | {p: k for k, p in enumerate(pieces)}
         self.chance = np.full((len(pieces) + 1, len(languages)), 1.0 / max(len(pieces), 1))
         self.chance[-1] = self.unknown
 
-    def lattice(self, word: str) -> list[tuple[int, int, int]]:
-        """Edges (from, to, piece) over ``▁word``, ordered by where they end."""
-        marked, edges = f"▁{word}", []
-        for stop in range(1, len(marked) + 1):
-            for start in range(max(0, stop - self.longest), stop):
-                piece = self.number.get(marked[start:stop])
-                if piece is not None:
-                    edges.append((start, stop, piece))
-                elif stop - start == 1:
-                    edges.append((start, stop, -1))
+    def lattice(self, part: str) -> list[int]:
+        """Edges over ``▁part``, ordered by where they begin.
+
+        An edge is one number: its piece (0 for an unknown character, else the piece's place
+        plus 1) times 4096, where it begins times 64, and where it ends.
+        """
+        marked, edges, number = f"▁{part}", [], self.number.get
+        size = len(marked)
+        for start in range(size):
+            edges.append((number(marked[start], -1) + 1) << 12 | start << 6 | (start + 1))
+            for stop in range(start + 2, size + 1):
+                piece = number(marked[start:stop])
+                if piece is None:
+                    break
+                if piece >= 0:
+                    edges.append((piece + 1) << 12 | start << 6 | stop)
         return edges
 
-    def word_score(self, word: str) -> np.ndarray:
-        """Log-probability of a word in each language. Long words are scored in parts of 40 letters."""
-        total = np.zeros(len(self.languages))
-        for k in range(0, len(word), 40):
-            part = word[k : k + 40]
-            reach = [[1.0] * len(self.languages)] + [[0.0] * len(self.languages) for _ in range(len(part) + 1)]
-            chance = self.rows
-            for start, stop, piece in self.lattice(part):
-                reach[stop] = [t + f * p for t, f, p in zip(reach[stop], reach[start], chance[piece])]
-            total += np.log(np.maximum(reach[-1], 1e-300))
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Log-probability of each word in each language; one forward pass over all their lattices."""
+        parts = [(k, word[i : i + self.part]) for k, word in enumerate(words) for i in range(0, len(word), self.part)]
+        total = np.zeros((len(words), len(self.languages)))
+        if not parts:
+            return total
+        edges, sizes = [], []
+        for _, part in parts:
+            lattice = self.lattice(part)
+            edges += lattice
+            sizes.append(len(lattice))
+        code = np.array(edges, np.int64)
+        owner = np.repeat(np.arange(len(parts)), sizes)
+        stops = (code & 63).astype(np.uint8)
+        order = np.argsort(stops, kind="stable")  # within a stop, owners stay in order
+        code, owner = code[order], owner[order]
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(stops, minlength=self.part + 3))))
+        reach = np.zeros((self.part + 2, len(parts), len(self.languages)))
+        reach[0] = 1
+        for stop in range(1, self.part + 2):
+            low, high = bounds[stop], bounds[stop + 1]
+            if low == high:
+                break
+            who = owner[low:high]
+            begins = np.flatnonzero(np.diff(who, prepend=-1))
+            reach[stop, who[begins]] = np.add.reduceat(reach[(code[low:high] >> 6) & 63, who] * self.chance[(code[low:high] >> 12) - 1], begins)
+        final = reach[[len(part) + 1 for _, part in parts], np.arange(len(parts))]
+        np.add.at(total, [k for k, _ in parts], np.log(np.maximum(final, 1e-300)))
         return total
 
     def learn(self, counts: list[dict[str, int]], passes: int = 3, smoothing: float = 0.1) -> PieceModel:
         """Estimate piece probabilities from word counts per language by expectation-maximisation."""
-        lattices: dict[str, list[tuple[int, int, int]]] = {}
         for k, words in enumerate(counts):
+            known = [(n, min(len(word), self.part) + 2, [(e >> 6 & 63, e & 63, (e >> 12) - 1) for e in self.lattice(word[: self.part])]) for word, n in words.items()]
             chance = self.chance[:, k].copy()
             for _ in range(passes):
-                seen, price = np.full(len(chance), smoothing), chance.tolist()
-                for word, n in words.items():
-                    edges = lattices.get(word) or lattices.setdefault(word, self.lattice(word[:40]))
-                    size = min(len(word), 40) + 2
+                seen, price = np.full(len(chance), smoothing).tolist(), chance.tolist()
+                for n, size, edges in known:
                     ahead, behind = [1.0] + [0.0] * (size - 1), [0.0] * (size - 1) + [1.0]
                     for a, b, p in edges:
                         ahead[b] += ahead[a] * price[p]
-                    if ahead[-1] <= 0:
-                        continue
                     for a, b, p in reversed(edges):
                         behind[a] += behind[b] * price[p]
-                    weight = n / ahead[-1]
+                    weight = n / max(ahead[-1], 1e-300)
                     for a, b, p in edges:
                         seen[p] += weight * ahead[a] * price[p] * behind[b]
                 seen[-1] = 0
-                chance = seen / seen.sum()
+                chance = np.array(seen) / sum(seen)
                 chance[-1] = self.unknown
             self.chance[:, k] = chance
         return self
 
-    @property
-    def rows(self) -> list[list[float]]:
-        if not hasattr(self, "_rows"):
-            self._rows = self.chance.tolist()
-        return self._rows
-
 
 class Scorer:
     """Scores texts with a :class:`PieceModel`, remembering the words it has seen."""
 
     def __init__(self, model: PieceModel) -> None:
-        self.model, self.place = model, {}
-        self.scores = np.zeros((1 << 12, len(model.languages)))
-
-    def _learn(self, chunks: set[str]) -> None:
-        if len(self.place) + len(chunks) > REMEMBERED:
-            self.place = {}
-        need = len(self.place) + len(chunks)
-        if need > len(self.scores):
-            self.scores = np.concatenate((self.scores, np.zeros((max(need, len(self.scores)), self.scores.shape[1]))))
-        for chunk in chunks:
-            total = sum((self.model.word_score(w) for w in _LETTERS.findall(chunk.lower())), np.zeros(self.scores.shape[1]))
-            self.scores[len(self.place)] = total
-            self.place[chunk] = len(self.place)
-
-    def text(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability; ``und`` and 0 without letters."""
-        if not text or not self.model.languages or not _LETTERS.search(text):
-            return UNDETERMINED, 0.0
-        chunks = text.split()
-        try:
-            places = np.fromiter(map(self.place.__getitem__, chunks), np.int64, len(chunks))
-        except KeyError:
-            self._learn(set(chunks) if len(self.place) + len(set(chunks)) > REMEMBERED else {c for c in set(chunks) if c not in self.place})
-            places = np.fromiter(map(self.place.__getitem__, chunks), np.int64, len(chunks))
-        total = self.scores[places].sum(axis=0)
-        best = int(total.argmax())
-        return self.model.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())
+        self.model = model
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[bytes, int] = {}
+        self.scores = np.zeros((1 << 12, len(self.model.languages)))
+
+    def _learn(self, chunks: list[bytes]) -> None:
+        """Score chunks of text: the sum of the words of letters in each."""
+        found = [_LETTERS.findall(chunk.decode()) for chunk in chunks]
+        number: dict[str, int] = {}
+        words = [(k, number.setdefault(word, len(number))) for k, chunk in enumerate(found) for word in chunk]
+        scores = np.zeros((len(chunks), self.scores.shape[1]))
+        if words:
+            who, which = np.array(words).T
+            np.add.at(scores, who, self.model.word_scores(list(number))[which])
+        low, high = len(self.place), len(self.place) + len(chunks)
+        if high > len(self.scores):
+            self.scores = np.concatenate((self.scores, np.zeros((high, self.scores.shape[1]))))
+        self.scores[low:high] = scores
+        self.place.update(zip(chunks, range(low, high)))
+
+    def texts(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """For each text the likeliest language and its posterior probability; ``und`` and 0 without letters."""
+        if len(self.place) > REMEMBERED:
+            self._forget()
+        new: set[bytes] = set()
+        for text in texts:
+            new.update(set(_chunks(text)).difference(self.place))
+        chunks = sorted(new)
+        for k in range(0, len(chunks), 20_000):
+            self._learn(chunks[k : k + 20_000])
+        out = []
+        for text in texts:
+            if not text or not self.model.languages or not _LETTERS.search(text):
+                out.append((UNDETERMINED, 0.0))
+                continue
+            words = _chunks(text)
+            total = self.scores[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].sum(axis=0)
+            best = int(total.argmax())
+            out.append((self.model.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))
+        return out
 
 
 _scorers: dict[str, Scorer] = {}
@@ -173,6 +211,7 @@ def identify(docs: DataFrame, model: PieceModel, column: str, text: str = "text"
             _scorers.clear()
             _scorers[name] = Scorer(shared.value)
         for texts in batches:
-            yield pd.DataFrame([_scorers[name].text(t) for t in texts], columns=["lang", "score"])
+            some = range(0, len(texts), TOGETHER)
+            yield pd.DataFrame([row for k in some for row in _scorers[name].texts(texts.iloc[k : k + TOGETHER].tolist())], columns=["lang", "score"])
 
     return docs.withColumn(column, best(F.col(text)))

@@ -27,8 +27,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _SIGN = re.compile(r"[0-9@]|[(\[{] ?at ?[)\]}]| dot ", re.IGNORECASE)
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\S\n]+|.", re.DOTALL)
-_AT = re.compile(r"@|[(\[{] ?at ?[)\]}]| at ", re.IGNORECASE)
-_DOT = re.compile(r" ?\. ?| dot |[(\[{] ?dot ?[)\]}]", re.IGNORECASE)
+_AT = re.compile(r" ?@ ?| ?[(\[{] ?at ?[)\]}] ?| at (?=\S+ dot )", re.IGNORECASE)
+_DOT = re.compile(r"\.| dot | ?[(\[{] ?dot ?[)\]}] ?", re.IGNORECASE)
 
 Span = tuple[int, int, int]
 
@@ -69,13 +69,13 @@ def span_features(text: str, start: int, end: int) -> list[float]:
     bare = not any(map(str.isalpha, span))
     sides = _AT.split(span)
     named = len(sides) == 2 and len(_DOT.split(sides[1])) > 1
-    local = named and not re.search(r"\s", sides[0].strip())
-    domain = named and all(re.fullmatch(r"[A-Za-z0-9-]+", part) for part in _DOT.split(sides[1].strip()))
+    local = named and re.fullmatch(r"[\w.%+-]+", sides[0]) is not None
+    domain = named and all(re.fullmatch(r"[A-Za-z0-9-]+", part) for part in _DOT.split(sides[1]))
     cut = (start > 0 and text[start - 1].isalnum() and span[0].isalnum()) or (end < len(text) and text[end].isalnum() and span[-1].isalnum())
     return [
         1.0,
         float(local and domain),
-        float(named),
+        float(named and not (local and domain)),
         float(bare and len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in groups) and len(_DOT.findall(span)) == 3),
         float(bare and 16 <= len(digits) <= 19 and passes_luhn(digits)),
         float(bare and 16 <= len(digits) <= 19),
@@ -154,7 +154,7 @@ def _respelled(kind: int, span: str) -> list[str]:
     if kind == 0:
         return [span.replace("@", " (at) ").replace(".", " dot "), span.replace("@", " [at] "), span.replace("@", " at ").replace(".", " dot ")]
     if kind == 1:
-        return [span.replace(".", " . "), span.replace(".", " dot ")]
+        return [span.replace(".", " dot "), span.replace(".", "(dot)")]
     if kind == 2:
         digits = re.sub("[^0-9]", "", span)
         return [sep.join(digits[k : k + 4] for k in range(0, len(digits), 4)) for sep in (".", "  ", "/")]
@@ -171,6 +171,7 @@ def examples(texts: list[str]) -> list[tuple[str, Span | None]]:
                 continue
             for spelling in (span, *_respelled(kind, span)):
                 out.append((before + spelling + after, (kind, len(before), len(before) + len(spelling))))
+            out.append((f"{before} at {after}", None))
             if kind in (1, 2):
                 wrong = span[:-1] + str((int(span[-1]) + 1) % 10) if kind == 2 else f"{span}9999"
                 out.append((before + wrong + after, None))
