@@ -10,13 +10,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from armscope.llm.tables import sampled
+from armscope.llm.tables import held, sampled
 
 UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SPLIT = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 #: Words whose scores a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Texts whose new words are scored together.
 TOGETHER = 500
 
@@ -159,8 +159,8 @@ class Scorer:
         for text in texts:
             new.update(set(_chunks(text)).difference(self.place))
         chunks = sorted(new)
-        for k in range(0, len(chunks), 20_000):
-            self._learn(chunks[k : k + 20_000])
+        for k in range(0, len(chunks), 5_000):
+            self._learn(chunks[k : k + 5_000])
         out = []
         for text in texts:
             if not text or not self.model.languages or not _LETTERS.search(text):
@@ -173,9 +173,6 @@ class Scorer:
         return out
 
 
-_scorers: dict[str, Scorer] = {}
-
-
 def fit(docs: DataFrame, pieces: str, usable: Column | None = None, text: str = "text", lang: str = "lang", id_col: str = "doc_id", per_language: int = 400, words: int = 8000) -> PieceModel:
     """Learn piece probabilities from documents of known language.
 
@@ -207,11 +204,9 @@ def identify(docs: DataFrame, model: PieceModel, column: str, text: str = "text"
 
     @F.pandas_udf("lang string, score double")
     def best(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        if name not in _scorers:
-            _scorers.clear()
-            _scorers[name] = Scorer(shared.value)
+        scorer = held(name, lambda: Scorer(shared.value))
         for texts in batches:
             some = range(0, len(texts), TOGETHER)
-            yield pd.DataFrame([row for k in some for row in _scorers[name].texts(texts.iloc[k : k + TOGETHER].tolist())], columns=["lang", "score"])
+            yield pd.DataFrame([row for k in some for row in scorer.texts(texts.iloc[k : k + TOGETHER].tolist())], columns=["lang", "score"])
 
     return docs.withColumn(column, best(F.col(text)))

@@ -12,10 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from armscope.llm.tables import stored
+from armscope.llm.tables import held, stored
 
 #: Chunks of text whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+#: Documents whose pieces leave a worker together.
+TOGETHER = 500
 #: Partial fillings that one search may visit before it settles for the best one found.
 VISITS = 20_000
 #: Pieces of one length that are numbered in one task.
@@ -58,9 +60,6 @@ class TokenCounter:
         return self.encode([first])[0] + body
 
 
-_counters: dict[str, TokenCounter] = {}
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text: str = "text", with_ids: bool = True) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``capacity``.
 
@@ -75,10 +74,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = _counters.setdefault(tokenizer, None) or TokenCounter(tokenizer)
-        _counters[tokenizer] = counter
+        counter = held(f"tokens {tokenizer}", lambda: TokenCounter(tokenizer))
         end = np.array([end_id], "<u4").tobytes()
-        for frame in frames:
+        for frame in (whole.iloc[k : k + TOGETHER] for whole in frames for k in range(0, len(whole), TOGETHER)):
             rows = []
             for doc_id, body in zip(frame["doc_id"], frame["text"]):
                 data = (counter.ids(body) if body else b"") + end

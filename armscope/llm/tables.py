@@ -52,3 +52,18 @@ def sampled(df: DataFrame, key: Column, groups: Column | None, limit: int) -> Da
     shares = grouped.groupBy(name).agg((F.lit(float(limit)) / F.count("*")).alias(share)).withColumnRenamed(name, f"{name}_of")
     point = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return grouped.join(shares, grouped[name].eqNullSafe(shares[f"{name}_of"])).where(point < F.col(share)).select(df.columns)
+
+
+_held: dict[str, object] = {}
+
+
+def held(name: str, make):
+    """What ``make()`` gives, kept in this Python worker until another name is asked for.
+
+    Workers outlive tasks, so what one task has learned of frequent words helps the next;
+    with one place for all operators, memory doesn't add up over the stages of a job.
+    """
+    if name not in _held:
+        _held.clear()
+        _held[name] = make()
+    return _held[name]

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from armscope.llm.quality import calibrate
 from armscope.llm.statistics import labelled_texts
+from armscope.llm.tables import held
 
 #: Letters that a sign may stand for in disguised spelling.
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 #: Chunks whose weight a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 _EDGES = "\"'`.,;:!?#*$%&|<>()[]{}-_~+=/\\"
 _SPACED = re.compile(r"(?<!\S)[^\W_](?:[ ][^\W_]){2,}(?!\S)")
 _RUN = re.compile(r"(.)\1*", re.DOTALL)
@@ -207,9 +208,6 @@ class Reader:
         return self.model.features(np.array(list(heavy.values())), len(chunks))
 
 
-_readers: dict[str, Reader] = {}
-
-
 def score_toxicity(docs: DataFrame, model: ToxicWords, column: str, text: str = "text") -> DataFrame:
     """Add ``column``, the probability that a text is toxic.
 
@@ -219,11 +217,9 @@ def score_toxicity(docs: DataFrame, model: ToxicWords, column: str, text: str =
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if name not in _readers:
-            _readers.clear()
-            _readers[name] = Reader(shared.value)
+        reader = held(name, lambda: Reader(shared.value))
         for texts in batches:
-            rows = np.array([_readers[name].features(t) for t in texts]).reshape(-1, 4)
+            rows = np.array([reader.features(t) for t in texts]).reshape(-1, 4)
             yield pd.Series(shared.value.score(rows))
 
     return docs.withColumn(column, score(F.col(text)))
