@@ -18,7 +18,7 @@ _SPLIT = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 #: Words whose scores a worker remembers before it starts afresh.
 REMEMBERED = 250_000
 #: Texts whose new words are scored together.
-TOGETHER = 500
+TOGETHER = 250
 
 
 def _chunks(text: str | None) -> list[bytes]:
@@ -155,18 +155,17 @@ class Scorer:
         """For each text the likeliest language and its posterior probability; ``und`` and 0 without letters."""
         if len(self.place) > REMEMBERED:
             self._forget()
-        new: set[bytes] = set()
-        for text in texts:
-            new.update(set(_chunks(text)).difference(self.place))
-        chunks = sorted(new)
-        for k in range(0, len(chunks), 5_000):
-            self._learn(chunks[k : k + 5_000])
+        split, new = [_chunks(text) for text in texts], set()
+        for chunks in split:
+            new.update(set(chunks).difference(self.place))
+        missing = sorted(new)
+        for k in range(0, len(missing), 5_000):
+            self._learn(missing[k : k + 5_000])
         out = []
-        for text in texts:
+        for text, words in zip(texts, split):
             if not text or not self.model.languages or not _LETTERS.search(text):
                 out.append((UNDETERMINED, 0.0))
                 continue
-            words = _chunks(text)
             total = self.scores[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].sum(axis=0)
             best = int(total.argmax())
             out.append((self.model.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))

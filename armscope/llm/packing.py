@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -15,22 +17,28 @@ from pyspark.sql import functions as F
 from armscope.llm.tables import held, stored
 
 #: Chunks of text whose ids a worker remembers before it starts afresh.
-REMEMBERED = 250_000
-#: Documents whose pieces leave a worker together.
-TOGETHER = 500
+REMEMBERED = 500_000
+#: Documents that are encoded together.
+TOGETHER = 250
 #: Partial fillings that one search may visit before it settles for the best one found.
 VISITS = 20_000
 #: Pieces of one length that are numbered in one task.
 NUMBERED = 200_000
-_DOUBLE_SPACE = re.compile(r"\s\s")
+
+
+#: A word, and ASCII punctuation behind it other than apostrophes, which may belong to the next token.
+_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+#: Byte-level vocabularies write bytes that can't be seen as characters from 256 on.
+_SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_VISIBLE = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _SEEN)}
 
 
 class TokenCounter:
-    """Token ids of texts as little-endian 32-bit numbers, remembering those of words seen before.
+    """Token ids of texts as little-endian 32-bit numbers, remembering those of chunks seen before.
 
-    The vocabulary's own splitter never lets a token cross from a word into the single space
-    after it, so a text without neighbouring white space is the sum of its space-led chunks.
-    Other texts are encoded whole.
+    The vocabulary's own splitter starts a new token at a single space between words, so the
+    ids of a text are those of its space-led chunks, one after the other. Where white space
+    comes before a space this doesn't hold; such texts are encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -39,25 +47,58 @@ class TokenCounter:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids(self, text: str) -> bytes:
-        if _DOUBLE_SPACE.search(text):
-            return self.encode([text])[0]
-        first, *chunks = text.split(" ")
-        known = self.known
-        try:
-            body = b"".join(map(known.__getitem__, chunks))
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            missing = [c for c in set(chunks) if c not in known]
-            known.update(zip(missing, self.encode([f" {c}" for c in missing])))
-            body = b"".join(map(known.__getitem__, chunks))
-        return self.encode([first])[0] + body
+    def merge(self, piece: str) -> bytes:
+        """Ids of a piece that the vocabulary's splitter would leave whole."""
+        found = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(_VISIBLE))]
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def learn(self, chunks: list[str]) -> None:
+        """Remember the ids of chunks, each as it stands behind a space.
+
+        Splitting costs more than merging, so words, with or without punctuation and line
+        feeds between them, are split here; all else is left to the tokenizer.
+        """
+        known, others = self.known, []
+        for chunk in chunks:
+            if not chunk or chunk[-1].isspace():
+                known[chunk] = None
+                continue
+            lines = [_WORD.fullmatch(line) for line in chunk.split("\n")]
+            if not all(lines):
+                others.append(chunk)
+                continue
+            word, marks = lines[0].groups()
+            first = known.get(word) or known.setdefault(word, self.merge(f" {word}"))
+            ids = [first, self.merge(marks)] if marks else [first]
+            for line in lines[1:]:
+                ids += [self.merge("\n"), self.merge(line[1]), self.merge(line[2])]
+            known[chunk] = b"".join(ids)
+        known.update(zip(others, self.encode([f" {c}" for c in others])))
+
+    def texts(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        split = [text.split(" ") for text in texts]
+        new: set[str] = set()
+        for chunks in split:
+            new.update(set(chunks).difference(self.known))
+        missing = sorted(new)
+        for k in range(0, len(missing), 5000):
+            self.learn(missing[k : k + 5000])
+        heads = self.encode([chunks[0] for chunks in split])
+        out = []
+        for text, head, chunks in zip(texts, heads, split):
+            parts = list(map(self.known.__getitem__, islice(chunks, 1, None)))
+            whole = None in parts or chunks[0][-1:].isspace()
+            out.append(self.encode([text])[0] if whole else head + b"".join(parts))
+        return out
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text: str = "text", with_ids: bool = True) -> DataFrame:
@@ -78,8 +119,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
         end = np.array([end_id], "<u4").tobytes()
         for frame in (whole.iloc[k : k + TOGETHER] for whole in frames for k in range(0, len(whole), TOGETHER)):
             rows = []
-            for doc_id, body in zip(frame["doc_id"], frame["text"]):
-                data = (counter.ids(body) if body else b"") + end
+            for doc_id, ids in zip(frame["doc_id"], counter.texts([t or "" for t in frame["text"]])):
+                data = ids + end
                 n = len(data) // 4
                 bounds = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
