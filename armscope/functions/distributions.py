@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 _ERF = "org.apache.commons.math3.special.Erf"
 _BETA = "org.apache.commons.math3.special.Beta"
 _GAMMA = "org.apache.commons.math3.special.Gamma"
-_BISECTION_STEPS = 60
-_T_UPPER_BOUND = 1000.0
+# With few degrees of freedom the far quantiles are huge; the steps halve this range to double precision.
+_BISECTION_STEPS = 110
+_T_UPPER_BOUND = 1e15
 
 
 def normal_quantile(p: float) -> float:
@@ -57,8 +58,7 @@ def chi_square_upper_p(x: Column, dof: Column) -> Column:
 def student_t_quantile(p: float, nu: Column) -> Column:
     """Upper quantile ``t`` with ``P(T <= t) = p`` (``0.5 < p < 1``) of Student t with ``nu`` d.f.
 
-    Bisection on ``[0, 1000]`` against the two-sided tail ``2 (1 - p)``; 60
-    halvings reach double precision. NULL ``nu`` gives NULL.
+    Bisection against the two-sided tail ``2 (1 - p)``. NULL ``nu`` gives NULL.
     """
     if not 0.5 < p < 1.0:
         raise ValueError("quantile level must lie strictly between 0.5 and 1")

@@ -133,7 +133,8 @@ def key_multiplicity(entities: DataFrame, key: str = "user_id", on_duplicate: st
         duplicated = F.col(key).isNotNull() & (F.col("n_rows") > 1)
         message = F.concat(F.lit(f"{key} "), F.col(key), F.lit(" has more than one entity row"))
         counts = counts.withColumn("n_rows", F.when(duplicated, F.raise_error(message)).otherwise(F.col("n_rows")))
-    return counts.orderBy(F.desc("n_rows"))
+    # Most keys have one row; sorting by the key too spreads them over the partitions.
+    return counts.orderBy(F.desc("n_rows"), key)
 
 
 def utm_reach(exposures: DataFrame) -> DataFrame:
@@ -154,19 +155,19 @@ def exposure_daily(exposures: DataFrame) -> DataFrame:
     Returns ``treatment, exposure_day, exposure_rows, anon_ct`` (distinct browsers
     exposed that day), ``new_anon_ct`` (browsers whose first exposure in the arm
     fell on that day) and ``cumulative_anon_ct`` (distinct browsers of the arm up
-    to and including the day). Rows without an exposure time are left out; a
-    NULL arm is a group of its own. Browser-days are collapsed map-side before
+    to and including the day). Rows without an exposure time have a NULL day,
+    which comes last in the running total; browsers never seen with a time are new there.
+    A NULL arm is a group of its own. Browser-days are collapsed map-side before
     any shuffle, so a browser id holding many exposures costs one row per day,
     and the first-day window then sees at most one row per day for any browser.
     """
-    timed = exposures.where(F.col("exposed_at").isNotNull())
-    browser_days = timed.groupBy(
+    browser_days = exposures.groupBy(
         "treatment", "anonymous_id", F.to_date("exposed_at").alias("exposure_day")
     ).agg(F.count("*").alias("n"))
     # A browser's first day in its arm, found on its few browser-day rows: one scan, no join.
     browser = Window.partitionBy("treatment", "anonymous_id")
     marked = browser_days.withColumn(
-        "is_new", (F.col("exposure_day") == F.min("exposure_day").over(browser)).cast("int")
+        "is_new", F.col("exposure_day").eqNullSafe(F.min("exposure_day").over(browser)).cast("int")
     )
     daily = marked.groupBy("treatment", "exposure_day").agg(
         F.sum("n").cast("bigint").alias("exposure_rows"),
@@ -174,7 +175,9 @@ def exposure_daily(exposures: DataFrame) -> DataFrame:
         F.sum("is_new").cast("bigint").alias("new_anon_ct"),
     )
     # One row per arm and day: the running total runs over a few hundred rows per arm.
-    running = Window.partitionBy("treatment").orderBy("exposure_day").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("treatment").orderBy(F.asc_nulls_last("exposure_day")).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     return daily.withColumn("cumulative_anon_ct", F.sum("new_anon_ct").over(running).cast("bigint"))
 
 
@@ -374,17 +377,17 @@ EXPOSURE_DAILY_SQL = """
 WITH daily AS (
   SELECT treatment, CAST(exposed_at AS DATE) AS exposure_day, COUNT(*) AS exposure_rows,
          COUNT(DISTINCT anonymous_id) AS anon_ct
-  FROM exposures WHERE exposed_at IS NOT NULL GROUP BY 1, 2
+  FROM exposures GROUP BY 1, 2
 ), firsts AS (
   SELECT treatment, exposure_day, COUNT(*) AS new_anon_ct FROM (
     SELECT treatment, anonymous_id, MIN(CAST(exposed_at AS DATE)) AS exposure_day
-    FROM exposures WHERE exposed_at IS NOT NULL GROUP BY 1, 2
+    FROM exposures GROUP BY 1, 2
   ) GROUP BY 1, 2
 )
 SELECT d.treatment, d.exposure_day, d.exposure_rows, d.anon_ct, COALESCE(f.new_anon_ct, 0) AS new_anon_ct,
-       SUM(COALESCE(f.new_anon_ct, 0)) OVER (PARTITION BY d.treatment ORDER BY d.exposure_day
+       SUM(COALESCE(f.new_anon_ct, 0)) OVER (PARTITION BY d.treatment ORDER BY d.exposure_day NULLS LAST
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_anon_ct
-FROM daily d LEFT JOIN firsts f ON d.treatment IS NOT DISTINCT FROM f.treatment AND d.exposure_day = f.exposure_day
+FROM daily d LEFT JOIN firsts f ON d.treatment IS NOT DISTINCT FROM f.treatment AND d.exposure_day IS NOT DISTINCT FROM f.exposure_day
 """
 
 SAMPLE_RATIO_COUNTS_SQL = ANALYSIS_TABLES_SQL + """

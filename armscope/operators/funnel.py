@@ -203,26 +203,34 @@ def engagement_means(users: DataFrame) -> DataFrame:
     )
 
 
-def time_to_convert(entities: DataFrame, milestones: DataFrame, accuracy: int = 10000) -> DataFrame:
+def time_to_convert(
+    entities: DataFrame, milestones: DataFrame, accuracy: int = 10000, clocks_from: str = "2000-01-01"
+) -> DataFrame:
     """Hours from an entity's earliest exposure to each funnel step, per arm.
 
     Milestone rows are keyed to entities as the funnel flags are (the user, else
     the browser) and each step takes its earliest time. Returns ``treatment,
-    step, n_reached`` (entities with a time for the step), ``n_before_exposure``
+    step, clock_ok, n_reached`` (entities with a time for the step), ``n_before_exposure``
     (reached before the earliest exposure, e.g. users verified earlier),
     ``n_timed`` (reached at or after it) and ``mean_hours``, ``median_hours``,
     ``p90_hours`` over those. Durations are continuous, so a group may hold as many
     distinct values as entities: the quantiles are ``percentile_approx``
     sketches (rank error ``1/accuracy``), which combine map-side and keep memory
     per group bounded however many entities share an arm.
+
+    Exposures dated before ``clocks_from`` come from devices whose clock had been reset.
+    Their durations of decades would rule the means, so they are reported in rows of their
+    own, with ``clock_ok`` false; entities without an exposure time count as true.
     """
     steps = list(FUNNEL_STEPS.items())
     times = milestones.groupBy(entity_key().alias("entity_id")).agg(
         *[F.min(column).alias(name) for name, column in steps]
     )
     joined = entities.select("entity_id", "treatment", "first_exposed_at").join(times, "entity_id")
+    clock_ok = F.coalesce(F.col("first_exposed_at") >= F.lit(clocks_from).cast("timestamp_ntz"), F.lit(True))
     long = joined.select(
         "treatment",
+        clock_ok.alias("clock_ok"),
         F.inline(
             F.array(
                 *[
@@ -238,14 +246,14 @@ def time_to_convert(entities: DataFrame, milestones: DataFrame, accuracy: int =
     ).where(F.col("reached"))
     hours = F.col("hours")
     timed = F.when(hours >= 0, hours)
-    return long.groupBy("treatment", "step").agg(
+    return long.groupBy("treatment", "step", "clock_ok").agg(
         F.count("*").alias("n_reached"),
         F.count_if(hours < 0).alias("n_before_exposure"),
         F.count(timed).alias("n_timed"),
         F.avg(timed).alias("mean_hours"),
         F.percentile_approx(timed, [0.5, 0.9], accuracy).alias("_q"),
     ).select(
-        "treatment", "step", "n_reached", "n_before_exposure", "n_timed", "mean_hours",
+        "treatment", "step", "clock_ok", "n_reached", "n_before_exposure", "n_timed", "mean_hours",
         F.col("_q")[0].alias("median_hours"), F.col("_q")[1].alias("p90_hours"),
     )
 
@@ -334,13 +342,13 @@ TIME_TO_CONVERT_SQL = ANALYSIS_TABLES_SQL + """
          MIN(free_trial_started_at) AS ft, MIN(subscription_started_at) AS sub, MIN(subscription_refunded_at) AS ref
   FROM milestones GROUP BY 1
 ), long AS (
-  SELECT e.treatment, s.step, (epoch_us(s.reached_at) - epoch_us(e.first_exposed_at)) / 3.6e9 AS hours
+  SELECT e.treatment, s.step, COALESCE(e.first_exposed_at >= TIMESTAMP '2000-01-01', TRUE) AS clock_ok, (epoch_us(s.reached_at) - epoch_us(e.first_exposed_at)) / 3.6e9 AS hours
   FROM entities e JOIN times t ON e.entity_id = t.entity_id,
   LATERAL (VALUES ('ver', t.ver), ('ft', t.ft), ('sub', t.sub), ('ref', t.ref)) AS s(step, reached_at)
   WHERE s.reached_at IS NOT NULL
 )
-SELECT treatment, step, COUNT(*) AS n_reached, COUNT(*) FILTER (WHERE hours < 0) AS n_before_exposure,
+SELECT treatment, step, clock_ok, COUNT(*) AS n_reached, COUNT(*) FILTER (WHERE hours < 0) AS n_before_exposure,
        COUNT(*) FILTER (WHERE hours >= 0) AS n_timed, AVG(hours) FILTER (WHERE hours >= 0) AS mean_hours,
        LIST(hours ORDER BY hours) FILTER (WHERE hours >= 0) AS sorted_hours
-FROM long GROUP BY 1, 2
+FROM long GROUP BY 1, 2, 3
 """

@@ -99,7 +99,7 @@ CONVERSION_METRICS = (
 )
 
 # Exposure-level value: mean and SD over all entity rows with missing value as 0,
-# but the size counts identified users only (as the original analysis does).
+# but the size counts identified users only.
 EXPOSED_LTV = Metric("ltv", CONTINUOUS, "coalesce(ltv, 0D)", "user_id")
 
 OVERALL_METRICS = (*CONVERSION_METRICS, EXPOSED_LTV)
@@ -183,11 +183,13 @@ def scorecard_by_source(sourced_entities, properties, specs, experiment=DEFAULT)
 
 
 def cumulative_moments(
-    units: DataFrame, metrics: Sequence[Metric], day: str = "exposure_day"
+    units: DataFrame, metrics: Sequence[Metric], day: str = "exposure_day", arms: Sequence[str] = DEFAULT.arms
 ) -> DataFrame:
-    """Per-arm moments of every metric over all units with ``day`` up to each day.
+    """Moments of every metric in both arms over all units with ``day`` up to each day.
 
-    Returns the :func:`arm_moments` columns with ``day`` as the segment. Each day
+    Returns the :func:`arm_moments` columns with ``day`` as the segment, a row for either
+    arm on every day, also when only the other arm gained units. Units with a NULL day
+    count from the start and have a row of their own. Each day
     contributes additive partial sums (rows, sum, sum of squares, distinct
     units), which a running window adds up, so units are aggregated once rather
     than once per day. Sizes add up only when every unit belongs to one day, as
@@ -202,24 +204,22 @@ def cumulative_moments(
         )
         for m in metrics
     ]
-    stacked = units.select(day, "treatment", F.inline(F.array(*entries))).where(F.col("keep"))
+    stacked = units.select(day, "treatment", F.inline(F.array(*entries))).where(F.col("keep") & F.col("treatment").isin(*arms))
     daily = stacked.groupBy(day, "metric_name", "treatment").agg(
         F.count("value").alias("n_values"),
         F.sum("value").alias("sum_value"),
         F.sum(F.col("value") * F.col("value")).alias("sum_square"),
         F.count_distinct("unit").alias("n_units"),
     )
-    upto = (
-        Window.partitionBy("metric_name", "treatment")
-        .orderBy(day)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = daily.select(
-        day,
-        "metric_name",
-        "treatment",
-        *[F.sum(c).over(upto).alias(c) for c in ("n_values", "sum_value", "sum_square", "n_units")],
+    # One row per day and metric with the sums of both arms, so that neither lacks a day.
+    sums = ("n_values", "sum_value", "sum_square", "n_units")
+    sides = daily.groupBy(day, "metric_name").agg(
+        *[F.coalesce(F.sum(F.when(F.col("treatment") == arm, F.col(c))), F.lit(0)).alias(f"{c}_{i}") for i, arm in enumerate(arms) for c in sums]
     )
+    upto = Window.partitionBy("metric_name").orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = sides.select(day, "metric_name", *[F.sum(c).over(upto).alias(c) for c in sides.columns[2:]])
+    arm_rows = [F.struct(F.lit(arm).alias("treatment"), *[F.col(f"{c}_{i}").alias(c) for c in sums]) for i, arm in enumerate(arms)]
+    running = totals.select(day, "metric_name", F.inline(F.array(*arm_rows)))
     mean = F.col("sum_value") / F.col("n_values")
     variance = F.greatest(F.col("sum_square") / F.col("n_values") - mean * mean, F.lit(0.0))
     return running.select(
@@ -240,12 +240,11 @@ def scorecard_over_time(entities, properties, experiment=DEFAULT) -> DataFrame:
     both arms' means and sizes, ``raw_delta``, the unadjusted ``p_value`` and the
     interval. Reading p-values day by day is peeking: the curve shows how the
     evidence built up, and the decision stays with the full scorecard.
-    Entities with an unknown exposure time are left out.
+    Entities with an unknown exposure time count from the start, and a row with a NULL day
+    compares them alone; so the last day equals the full scorecard.
     """
-    dated = entities.withColumn("exposure_day", F.to_date("first_exposed_at")).where(
-        F.col("exposure_day").isNotNull()
-    )
-    moments = cumulative_moments(overall_units(dated, properties), OVERALL_METRICS)
+    dated = entities.withColumn("exposure_day", F.to_date("first_exposed_at"))
+    moments = cumulative_moments(overall_units(dated, properties), OVERALL_METRICS, arms=experiment.arms)
     # Days x metrics x arms rows: small whatever the data volume.
     cmp = compare_arms(moments, OVERALL_METRICS, ("exposure_day",), experiment).coalesce(1)
     tested = with_tests(cmp, experiment)

@@ -80,7 +80,8 @@ def test_exposure_daily_hand_built(spark):
     ]
     exposures = spark.createDataFrame(rows, "treatment string, anonymous_id string, exposed_at timestamp")
     got = {(r["treatment"], str(r["exposure_day"])): r for r in audit.exposure_daily(exposures).collect()}
-    assert set(got) == {("ca", "2024-01-01"), ("ca", "2024-01-02"), ("va", "2024-01-02"), (None, "2024-01-01")}
+    assert set(got) == {("ca", "2024-01-01"), ("ca", "2024-01-02"), ("va", "2024-01-02"), (None, "2024-01-01"), ("ca", "None")}
+    assert (got[("ca", "None")]["new_anon_ct"], got[("ca", "None")]["cumulative_anon_ct"]) == (1, 3)
     first, second = got[("ca", "2024-01-01")], got[("ca", "2024-01-02")]
     assert (first["exposure_rows"], first["anon_ct"], first["new_anon_ct"], first["cumulative_anon_ct"]) == (2, 1, 1, 1)
     assert (second["exposure_rows"], second["anon_ct"], second["new_anon_ct"], second["cumulative_anon_ct"]) == (2, 2, 1, 2)

@@ -138,12 +138,14 @@ def test_sourced_entities_keep_entity_rows(analysis):
 
 def test_scorecard_over_time_matches_comparison_up_to_each_day(spark, analysis):
     over_time = {(r.exposure_day, r.metric_name): r for r in scorecard_over_time(analysis.entities, analysis.properties).collect()}
-    days = sorted({d for d, _ in over_time})
+    days = sorted({d for d, _ in over_time if d})
     assert len(days) > 2
     dated = analysis.entities.withColumn("exposure_day", F.to_date("first_exposed_at"))
     # Brute force: the plain comparison over the entities exposed up to the day.
-    for day in (days[0], days[len(days) // 2], days[-1]):
-        upto = dated.where(F.col("exposure_day") <= F.lit(day)).drop("exposure_day")
+    growth = {(r.exposure_day, r.treatment) for r in dated.select("exposure_day", "treatment").distinct().collect()}
+    one_armed = [d for d in days if ((d, "ca") in growth) != ((d, "va") in growth)]
+    for day in {days[0], *one_armed[-2:], days[len(days) // 2], days[-1]}:
+        upto = dated.where(F.coalesce(F.col("exposure_day") <= F.lit(day), F.lit(True))).drop("exposure_day")
         plain = comparison(overall_units(upto, analysis.properties), OVERALL_METRICS)
         for r in inference.with_tests(plain).collect():
             got = over_time[(day, r.metric_name)]
