@@ -393,130 +393,131 @@ def dashboard_export_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- stored tables and streams ------------------------------------------------------
 #
-# These jobs write. Each run stores its tables in a new folder below the session's
-# checkpoint directory and returns the stored result read back.
+# These jobs write. Each stores its tables, and a stream its progress, in a folder of its
+# own for every input folder, below the session's checkpoint directory unless ``output``
+# names another place. So a rerun replaces the tables, and a stream goes on where it ended.
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    import uuid
+def _job_folder(spark: SparkSession, job: str, folder: str, output: str | None) -> str:
+    import hashlib
 
     from armscope.plans.storage import work_root
 
-    return f"{work_root(spark)}/armscope/{job}/{uuid.uuid4().hex}"
+    return output or f"{work_root(spark)}/armscope/{job}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _table(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load_exposures(spark: SparkSession, folder: str) -> DataFrame:
+def load_exposures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans import tables
 
-    return tables.load_exposures(spark, _table(folder, "exposures"), f"{_run_folder(spark, 'load_exposures')}/exposures")
+    return tables.load_exposures(spark, _table(folder, "exposures"), f"{_job_folder(spark, 'load_exposures', folder, output)}/exposures")
 
 
-def load_milestones(spark: SparkSession, folder: str) -> DataFrame:
+def load_milestones(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans import tables
 
-    return tables.load_milestones(spark, _table(folder, "milestones"), f"{_run_folder(spark, 'load_milestones')}/milestones")
+    return tables.load_milestones(spark, _table(folder, "milestones"), f"{_job_folder(spark, 'load_milestones', folder, output)}/milestones")
 
 
-def load_user_properties(spark: SparkSession, folder: str) -> DataFrame:
+def load_user_properties(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans import tables
 
-    return tables.load_user_properties(spark, _table(folder, "user_properties"), _run_folder(spark, "load_user_properties"))
+    return tables.load_user_properties(spark, _table(folder, "user_properties"), _job_folder(spark, "load_user_properties", folder, output))
 
 
-def build_analysis_tables(spark: SparkSession, folder: str) -> DataFrame:
+def build_analysis_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans import tables
 
     a = _analysis(spark, folder)
-    return tables.build_analysis_tables(a.inputs, _run_folder(spark, "build_analysis_tables"), a.experiment)
+    return tables.build_analysis_tables(a.inputs, _job_folder(spark, "build_analysis_tables", folder, output), a.experiment)
 
 
-def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans import tables
 
     a = _analysis(spark, folder)
-    return tables.dashboard_export(a.entities, a.properties, _run_folder(spark, "dashboard_export"))
+    return tables.dashboard_export(a.entities, a.properties, _job_folder(spark, "dashboard_export", folder, output))
 
 
-def experiment_report(spark: SparkSession, folder: str) -> DataFrame:
+def experiment_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans import tables
 
     a = _analysis(spark, folder)
-    run = _run_folder(spark, "experiment_report")
-    entities = tables.build_analysis_tables(a.inputs, f"{run}/tables", a.experiment)
+    run = _job_folder(spark, "experiment_report", folder, output)
+    entities = tables.build_analysis_tables(a.inputs, f"{run}/tables", a.experiment, stitched=False)
     users = spark.read.parquet(f"{run}/tables/users")
     return tables.experiment_report(entities, users, a.properties, a.specs, f"{run}/report", a.experiment)
 
 
-def upsert_user_properties(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_user_properties(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans.upsert import current_user_properties
     from armscope.streaming import jobs as streams
-    from armscope.streaming.sources import user_property_stream
+    from armscope.streaming.sources import user_property_stream, table_path
 
-    run = _run_folder(spark, "upsert_user_properties")
-    source = user_property_stream(spark, folder, "user_properties.parquet")
+    run = _job_folder(spark, "upsert_user_properties", folder, output)
+    source = user_property_stream(spark, table_path(folder, "user_properties"))
     streams.upsert_user_properties_stream(source, f"{run}/table", f"{run}/checkpoint")
     return current_user_properties(spark, f"{run}/table")
 
 
-def stream_ingest_exposures(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_exposures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.streaming import jobs as streams
-    from armscope.streaming.sources import exposure_stream
+    from armscope.streaming.sources import exposure_stream, table_path
 
-    run = _run_folder(spark, "stream_ingest_exposures")
-    streams.ingest_exposures(exposure_stream(spark, folder, "exposures.parquet"), f"{run}/exposures", f"{run}/checkpoint")
+    run = _job_folder(spark, "stream_ingest_exposures", folder, output)
+    streams.ingest_exposures(exposure_stream(spark, table_path(folder, "exposures")), f"{run}/exposures", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/exposures")
 
 
-def exposure_window_stream(spark: SparkSession, folder: str) -> DataFrame:
+def exposure_window_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans.storage import VersionedTable
     from armscope.streaming import jobs as streams
-    from armscope.streaming.sources import exposure_stream
+    from armscope.streaming.sources import exposure_stream, table_path
 
-    run = _run_folder(spark, "exposure_window_stream")
-    streams.exposure_window_stream(exposure_stream(spark, folder, "exposures.parquet"), f"{run}/result", f"{run}/checkpoint")
+    run = _job_folder(spark, "exposure_window_stream", folder, output)
+    streams.exposure_window_stream(exposure_stream(spark, table_path(folder, "exposures")), f"{run}/result", f"{run}/checkpoint")
     return VersionedTable(spark, f"{run}/result").read()
 
 
-def utm_reach_stream(spark: SparkSession, folder: str) -> DataFrame:
+def utm_reach_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans.storage import VersionedTable
     from armscope.streaming import jobs as streams
-    from armscope.streaming.sources import exposure_stream
+    from armscope.streaming.sources import exposure_stream, table_path
 
-    run = _run_folder(spark, "utm_reach_stream")
-    streams.utm_reach_stream(exposure_stream(spark, folder, "exposures.parquet"), f"{run}/result", f"{run}/checkpoint")
+    run = _job_folder(spark, "utm_reach_stream", folder, output)
+    streams.utm_reach_stream(exposure_stream(spark, table_path(folder, "exposures")), f"{run}/result", f"{run}/checkpoint")
     return VersionedTable(spark, f"{run}/result").read()
 
 
-def entity_table_incremental(spark: SparkSession, folder: str) -> DataFrame:
+def entity_table_incremental(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans.storage import VersionedTable
     from armscope.streaming import jobs as streams
-    from armscope.streaming.sources import exposure_stream, milestone_stream
+    from armscope.streaming.sources import exposure_stream, milestone_stream, table_path
 
-    run = _run_folder(spark, "entity_table_incremental")
+    run = _job_folder(spark, "entity_table_incremental", folder, output)
     streams.entity_table_incremental(
-        exposure_stream(spark, folder, "exposures.parquet"),
-        milestone_stream(spark, folder, "milestones.parquet"),
+        exposure_stream(spark, table_path(folder, "exposures")),
+        milestone_stream(spark, table_path(folder, "milestones")),
         f"{run}/state",
         f"{run}/checkpoint",
     )
     return VersionedTable(spark, f"{run}/state/entities").read()
 
 
-def scorecard_overall_stream(spark: SparkSession, folder: str) -> DataFrame:
+def scorecard_overall_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans.storage import VersionedTable
     from armscope.streaming import jobs as streams
-    from armscope.streaming.sources import exposure_stream, milestone_stream, user_property_stream
+    from armscope.streaming.sources import exposure_stream, milestone_stream, user_property_stream, table_path
 
     a = _analysis(spark, folder)
-    run = _run_folder(spark, "scorecard_overall_stream")
+    run = _job_folder(spark, "scorecard_overall_stream", folder, output)
     streams.scorecard_overall_stream(
-        exposure_stream(spark, folder, "exposures.parquet"),
-        milestone_stream(spark, folder, "milestones.parquet"),
-        user_property_stream(spark, folder, "user_properties.parquet"),
+        exposure_stream(spark, table_path(folder, "exposures")),
+        milestone_stream(spark, table_path(folder, "milestones")),
+        user_property_stream(spark, table_path(folder, "user_properties")),
         a.specs,
         f"{run}/state",
         f"{run}/checkpoint",

@@ -10,6 +10,8 @@ of the path, so the same code works on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -26,16 +28,34 @@ def work_root(spark: SparkSession) -> str:
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to ``path``, replacing an earlier run's table, and return the stored table.
 
+    The new table is complete before it takes the place of the old one, so a failed job
+    leaves the old one as it was. The old one moves to ``_replaced`` beside it, where
+    running readers still find its files; clear that folder when none is left.
     Reading the stored copy back cuts the lineage: later steps restart from the
     files, not from the inputs, if an executor is lost.
     """
-    writer = df.write.mode("overwrite")
+    path = path.rstrip("/")
+    parent, name = path.rsplit("/", 1)
+    run = uuid.uuid4().hex
+    fresh = f"{parent}/_fresh/{name}-{run}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(fresh)
+    fs, target, jvm = _fs(df.sparkSession, path)
+    if fs.exists(target):
+        old = jvm.org.apache.hadoop.fs.Path(f"{parent}/_replaced/{name}-{run}")
+        fs.mkdirs(old.getParent())
+        _move(fs, target, old)
+    _move(fs, jvm.org.apache.hadoop.fs.Path(fresh), target)
     return df.sparkSession.read.parquet(path)
 
 
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -82,4 +102,6 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Store ``df`` as ``version`` (replacing an uncommitted or replayed attempt)."""
-        return replace_table(df, f"{self.path}/v={version}")
+        path = f"{self.path}/v={version}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)

@@ -16,8 +16,10 @@ from armscope.operators import identity
 from armscope.operators.audit import DuplicateEntityRows
 from armscope.operators.scorecard import experiment_report as report_rows
 from armscope.plans.storage import replace_table
+from armscope.sources import schemas
 from armscope.sources.readers import (
     ExperimentInputs,
+    check_parts,
     parse_user_properties,
     read_exposures,
     read_milestones,
@@ -32,12 +34,14 @@ def load_exposures(spark: SparkSession, source: str, target: str) -> DataFrame:
     Fails on a missing or mistyped column, or (while writing) on a NULL
     ``anonymous_id``. Repeats are kept.
     """
+    check_parts(spark, source, schemas.EXPOSURES, "exposures")
     rows = require_filled(read_exposures(spark, source), "anonymous_id", "exposures")
     return replace_table(rows, target)
 
 
 def load_milestones(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Validate raw milestones against the fixed schema and store them unchanged."""
+    check_parts(spark, source, schemas.MILESTONES, "milestones")
     rows = require_filled(read_milestones(spark, source), "anonymous_id", "milestones")
     return replace_table(rows, target)
 
@@ -51,6 +55,7 @@ def load_user_properties(spark: SparkSession, source: str, target: str) -> DataF
     ``<target>/duplicate_users`` (``user_id, n_rows`` of users with several rows).
     Returns the typed table.
     """
+    check_parts(spark, source, schemas.USER_PROPERTIES_RAW, "user_properties")
     raw = require_filled(read_user_properties_raw(spark, source), "user_id", "user_properties")
     base = target.rstrip("/")
     typed = replace_table(parse_user_properties(raw), f"{base}/user_properties")
@@ -61,42 +66,47 @@ def load_user_properties(spark: SparkSession, source: str, target: str) -> DataF
     return typed
 
 
-def check_one_entity_per_user(entities: DataFrame) -> None:
-    """Raise :class:`DuplicateEntityRows` if a non-NULL ``user_id`` owns several entity rows."""
+def check_one_entity_per_user(entities: DataFrame, report: str) -> None:
+    """Raise :class:`DuplicateEntityRows` if a non-NULL ``user_id`` owns several entity rows.
+
+    All such users are stored at ``report`` with their number of rows.
+    """
     duplicated = (
         entities.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
-        .limit(5)
-        .collect()
     )
-    if duplicated:
-        raise DuplicateEntityRows(f"users with several entity rows: {[r.user_id for r in duplicated]}")
+    found = replace_table(duplicated, report).count()
+    if found:
+        raise DuplicateEntityRows(f"{found} users have several entity rows; they are listed in {report}")
 
 
 TABLES = ("clean_assignments", "stitched_exposures", "first_exposures", "users", "entity_flags", "entities")
 
 
-def build_analysis_tables(inputs: ExperimentInputs, target: str, experiment: Experiment = DEFAULT) -> DataFrame:
+def build_analysis_tables(
+    inputs: ExperimentInputs, target: str, experiment: Experiment = DEFAULT, stitched: bool = True
+) -> DataFrame:
     """Store every analysis table under ``target`` and return the stored entity table.
 
     Writes :data:`TABLES`, each as ``<target>/<name>``, checking one entity row
     per user. Each stored table is read back by the steps after it (clean users
     by stitching and resolution, flags and entities by the user table), so no
-    step recomputes an earlier one; the clean-user and resolution steps each
-    aggregate only the browser-summary columns they use. A rerun replaces all
-    tables.
+    step recomputes an earlier one. The browser summary is stored first, so resolution
+    reads the exposures once. The row-level ``stitched_exposures`` can be left out, as no
+    later table needs them. A rerun replaces all tables.
     """
     base = target.rstrip("/")
-    summary = identity.exposure_summary(inputs.exposures, experiment.clean_arms)
+    summary = replace_table(identity.exposure_summary(inputs.exposures, experiment.clean_arms), f"{base}/browser_summary")
     links = identity.user_links(inputs.milestones)
     clean = replace_table(identity.clean_users_from(summary, links), f"{base}/clean_assignments")
-    replace_table(identity.stitch_exposures(inputs.exposures, inputs.milestones, clean), f"{base}/stitched_exposures")
+    if stitched:
+        replace_table(identity.stitch_exposures(inputs.exposures, inputs.milestones, clean), f"{base}/stitched_exposures")
     flags = replace_table(identity.entity_flags(inputs.milestones), f"{base}/entity_flags")
     resolved = identity.resolve_from(summary, links, clean)
     entities = replace_table(identity.entity_table_from(resolved, flags), f"{base}/entities")
-    check_one_entity_per_user(entities)
+    check_one_entity_per_user(entities, f"{base}/duplicate_entities")
     first = replace_table(identity.first_exposure_of(entities), f"{base}/first_exposures")
     replace_table(identity.user_table_from(inputs.user_properties, first, flags), f"{base}/users")
     return entities

@@ -64,6 +64,29 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
     return df.select(columns)
 
 
+def check_parts(spark: SparkSession, path: str, schema: StructType, table: str) -> None:
+    """Raise :class:`SchemaMismatch` if any part file of ``path`` lacks a column of ``schema``.
+
+    Spark takes the schema from one part and reads a column that another part lacks as NULL.
+    Only file footers are read.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(conf).listFiles(root, True)
+    while files.hasNext():
+        part = files.next().getPath()
+        if part.getName()[0] in "._":
+            continue
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(part, conf)
+        )
+        found = {f.getName().lower() for f in reader.getFooter().getFileMetaData().getSchema().getFields()}
+        reader.close()
+        missing = [f.name for f in schema.fields if f.name.lower() not in found]
+        if missing:
+            raise SchemaMismatch(f"{table}: missing column {', '.join(missing)} in {part}")
+
+
 def require_filled(df: DataFrame, column: str, table: str) -> DataFrame:
     """Fail the job that evaluates ``df`` if ``column`` holds a NULL.
 
@@ -78,9 +101,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType, table: str, v
     """Read a Parquet table bound to ``schema``.
 
     With ``validate`` the file schema is inferred (one small footer-reading job)
-    and checked by :func:`conform`. Without it the fixed schema is handed to the
-    reader, which resolves names without regard to case and plans no job at all;
-    analysis code reads inputs that a loader has already validated this way.
+    and checked by :func:`conform`, so a renamed column is an error. Without it the
+    fixed schema is handed to the reader, which plans no job but reads a missing column
+    as NULL; use it only for tables that a loader has stored.
     """
     if validate:
         return conform(spark.read.parquet(path), schema, table)
@@ -124,7 +147,7 @@ class ExperimentInputs:
     metric_specs: DataFrame | None = None
 
 
-def read_inputs(spark: SparkSession, folder: str, with_specs: bool = True, validate: bool = False) -> ExperimentInputs:
+def read_inputs(spark: SparkSession, folder: str, with_specs: bool = True, validate: bool = True) -> ExperimentInputs:
     """Read ``exposures``, ``milestones``, ``user_properties`` (and ``metric_specs``)
     stored as ``<name>.parquet`` under ``folder``. ``ltv`` is parsed here, once.
     ``validate`` checks each file schema first (see :func:`read_table`)."""

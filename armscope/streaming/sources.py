@@ -24,6 +24,14 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_path(folder: str, table: str) -> str:
+    """A path that streams ``<folder>/<table>.parquet``, be it one file or a folder of part files.
+
+    Written as a pattern, because only patterns may name a single file.
+    """
+    return f"{folder.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
+
+
 def exposure_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **kw) -> DataFrame:
     return file_stream(spark, folder, schemas.EXPOSURES, file_glob, **kw)
 

@@ -81,10 +81,10 @@ def test_build_analysis_tables_is_rerunnable(spark, data_root, scratch):
     assert rows_of(spark.read.parquet(f"{scratch}/users")) == rows_of(a.users)
 
 
-def test_duplicate_entity_rows_are_reported(spark):
+def test_duplicate_entity_rows_are_reported(spark, scratch):
     entities = spark.createDataFrame([("u1", "u1"), ("x", "u1")], "entity_id string, user_id string")
     with pytest.raises(DuplicateEntityRows):
-        tables.check_one_entity_per_user(entities)
+        tables.check_one_entity_per_user(entities, f"{scratch}/duplicates")
 
 
 def test_dashboard_export_has_one_key(spark, data_root, scratch):
