@@ -22,8 +22,8 @@ REMEMBERED = 500_000
 TOGETHER = 250
 #: Partial fillings that one search may visit before it settles for the best one found.
 VISITS = 20_000
-#: Pieces of one length that are numbered in one task.
-NUMBERED = 200_000
+#: Pieces of one length that are numbered together, about.
+NUMBERED = 10_000
 
 
 #: A word, and ASCII punctuation behind it other than apostrophes, which may belong to the next token.
@@ -247,8 +247,10 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         copy, turn = np.divmod(number - row[:, 1], row[:, 3])
         return pd.DataFrame({"sequence_id": row[:, 2] + turn, "offset": row[:, 4] + copy * length})
 
-    parts = max(counts.values(), default=0) // NUMBERED + 1
-    dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
+    # One row per length, so at most ``capacity`` rows.
+    parts = pieces.sparkSession.createDataFrame([(n, c // NUMBERED + 1) for n, c in counts.items()], "shared_length bigint, shares bigint")
+    share = F.pmod(F.xxhash64("doc_id", "piece"), F.col("shares"))
+    dealt = pieces.join(F.broadcast(parts), F.col("length") == F.col("shared_length")).withColumn("share", share).drop("shared_length", "shares")
     sizes = dealt.groupBy("length", "share").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("share")) - F.col("n")
     sizes = sizes.select(F.col("length").alias("of_length"), F.col("share").alias("of_share"), before.alias("before"))
