@@ -29,6 +29,7 @@ TEMPLATES = (
 #: Names of files whose licence holds for their directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([._-].*)?$"
 _TERM = r"[a-z0-9]+"
+_COMMON = frozenset("a an and any are as at be by can for found from have in is it not of on or that the this to use version with without you your".split())
 
 
 def _weights(templates) -> tuple[dict[str, float], float, list[tuple[int, str, dict[str, float]]]]:
@@ -38,7 +39,7 @@ def _weights(templates) -> tuple[dict[str, float], float, list[tuple[int, str, d
     rarity = {t: 1 + math.log((1 + len(terms)) / (1 + n)) for t, n in holders.items()}
     vectors = []
     for k, ((name, _), counts) in enumerate(zip(templates, terms)):
-        vector = {t: n * rarity[t] for t, n in counts.items()}
+        vector = {t: (1 + math.log(n)) * rarity[t] for t, n in counts.items()}
         norm = math.sqrt(sum(w * w for w in vector.values()))
         vectors.append((k, name, {t: w / norm for t, w in vector.items()}))
     return rarity, 1 + math.log(1 + len(terms)), vectors
@@ -47,13 +48,14 @@ def _weights(templates) -> tuple[dict[str, float], float, list[tuple[int, str, d
 def _needed_terms(vectors, threshold: float) -> list[str]:
     """Terms of which a line must hold one to reach ``threshold`` with any template.
 
-    What is left of a unit vector without its heaviest terms is shorter than the threshold,
-    and bounds the cosine of any line that has none of them.
+    What is left of a unit vector without these terms is shorter than the threshold, and
+    bounds the cosine of any line that has none of them. That holds for any choice of terms;
+    common English words come last, as most lines have them.
     """
     needed = set()
     for _, _, vector in vectors:
         left = 1.0
-        for term, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
+        for term, weight in sorted(vector.items(), key=lambda x: (x[0] in _COMMON, -x[1], x[0])):
             if left < threshold**2:
                 break
             needed.add(term)
@@ -64,8 +66,8 @@ def _needed_terms(vectors, threshold: float) -> list[str]:
 def match_notices(files: DataFrame, id_col: str = "path", text: str = "text", threshold: float = 0.7, templates=TEMPLATES) -> DataFrame:
     """The best licence notice of each file that has one: ``path``, ``license`` and ``score``.
 
-    Each line is compared with each template by the cosine of their term frequencies times
-    inverse document frequencies. Ties go to the name that sorts last. Only lines with a term
+    Each line is compared with each template by the cosine of their terms, weighted by the logarithm of
+    their frequency times the inverse document frequency. Ties go to the name that sorts last. Only lines with a term
     that such a match needs are split into terms, which loses no match.
     """
     rarity, unknown, vectors = _weights(templates)
@@ -82,7 +84,7 @@ def match_notices(files: DataFrame, id_col: str = "path", text: str = "text", th
         lines.select("path", "line", F.explode(F.regexp_extract_all(F.lower("body"), F.lit(f"({_TERM})"))).alias("term"))
         .groupBy("path", "line", "term")
         .agg(F.count("*").alias("n"))
-        .withColumn("value", F.col("n") * F.coalesce(rarities[F.col("term")], F.lit(unknown)))
+        .withColumn("value", (1 + F.log("n")) * F.coalesce(rarities[F.col("term")], F.lit(unknown)))
     )
     norms = terms.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
     scores = (
