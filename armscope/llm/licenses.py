@@ -15,7 +15,7 @@ from armscope.llm.tables import stored
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
@@ -49,12 +49,12 @@ def _needed_terms(vectors, threshold: float) -> list[str]:
 
     What is left of a unit vector without these terms is shorter than the threshold, and
     bounds the cosine of any line that has none of them. That holds for any choice of terms;
-    common English words and very short ones come last, as many other lines have them.
+    very short ones and then common English words come last, as many other lines have them.
     """
     needed = set()
     for _, _, vector in vectors:
         left = 1.0
-        for term, weight in sorted(vector.items(), key=lambda x: (x[0] in _COMMON or len(x[0]) < 4, -x[1], x[0])):
+        for term, weight in sorted(vector.items(), key=lambda x: (x[0] in _COMMON, len(x[0]) < 4, -x[1], x[0])):
             if left < threshold**2:
                 break
             needed.add(term)
