@@ -47,10 +47,12 @@ def sampled(df: DataFrame, key: Column, groups: Column | None, limit: int) -> Da
     Groups with fewer rows are returned whole. Only counts per group are gathered, so no
     group is sorted or moved; the choice depends on the rows alone and repeats on a rerun.
     """
+    point = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    if groups is None:
+        return df.where(point < limit / max(df.count(), 1))
     name, share = fresh_name(df, "sample_group"), fresh_name(df, "sample_share")
-    grouped = df.withColumn(name, F.lit(0) if groups is None else groups)
+    grouped = df.withColumn(name, groups)
     shares = grouped.groupBy(name).agg((F.lit(float(limit)) / F.count("*")).alias(share)).withColumnRenamed(name, f"{name}_of")
-    point = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return grouped.join(shares, grouped[name].eqNullSafe(shares[f"{name}_of"])).where(point < F.col(share)).select(df.columns)
 
 
