@@ -8,20 +8,27 @@ Jobs that store tables write below the session's checkpoint directory
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armscope.analysis import Analysis
-from armscope.operators import audit, describe, funnel, identity, inference, scorecard
+from armscope.operators import audit, calibration, clusters, describe, funnel, history, identity, inference, scorecard
 from armscope.operators.metrics import BOOLEAN, CONTINUOUS
 from armscope.operators.scorecard import FIRST_DAY_EVENT_SHARE, OVERALL_METRICS
-from armscope.sources.readers import read_user_properties_raw
+from armscope.sources.readers import read_property_snapshots, read_user_properties_raw
 
 
 def _analysis(spark: SparkSession, folder: str) -> Analysis:
     return Analysis.from_folder(spark, folder)
 
 
+#: End of the default experiment's property snapshots, and the day its trials are scored.
+OBSERVED_UNTIL = dt.datetime(2026, 7, 13)
+SCORING_TIME = dt.datetime(2026, 4, 13)
+
+
 # --- identity resolution ------------------------------------------------------------
 
 
@@ -524,3 +531,46 @@ def scorecard_overall_stream(spark: SparkSession, folder: str, output: str | Non
         a.experiment,
     )
     return VersionedTable(spark, f"{run}/state/scorecard").read()
+
+
+def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return clusters.identity_clusters(a.exposures, a.milestones, a.experiment.clean_arms)
+
+
+def scorecard_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return calibration.scorecard_calibration(a.entities, a.properties, a.experiment)
+
+
+def ltv_at_equal_age(spark: SparkSession, folder: str, observed_until: dt.datetime = OBSERVED_UNTIL) -> DataFrame:
+    a = _analysis(spark, folder)
+    snapshots = read_property_snapshots(spark, _table(folder, "property_snapshots"))
+    known = history.periods(history.settle_snapshots(snapshots))
+    return history.ltv_at_equal_age(a.entities, known, observed_until, experiment=a.experiment)
+
+
+def property_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    from armscope.streaming import jobs as streams
+    from armscope.streaming.sources import property_snapshot_stream, table_path
+
+    run = _job_folder(spark, "property_history", folder, output)
+    source = property_snapshot_stream(spark, table_path(folder, "property_snapshots"))
+    streams.property_history_stream(source, f"{run}/state", f"{run}/checkpoint")
+    return streams.PropertyHistory(spark, f"{run}/state").read_periods()
+
+
+def trial_subscription_scores(
+    spark: SparkSession, folder: str, now: dt.datetime = SCORING_TIME, output: str | None = None
+) -> DataFrame:
+    from armscope.operators import trial_scores
+    from armscope.plans.storage import replace_table
+
+    a = _analysis(spark, folder)
+    run = _job_folder(spark, "trial_subscription_scores", folder, output)
+    users = trial_scores.trial_users(a.milestones, now)
+    model = trial_scores.fit_trial_model(a.properties, users, now)
+    if model is None:
+        raise ValueError(f"no trial in {folder} ended before {now}, so there is nothing to learn from")
+    model.write().overwrite().save(f"{run}/model")
+    return replace_table(trial_scores.score_trials(model, a.properties, users, now), f"{run}/scores")

@@ -11,8 +11,11 @@ of the path, so the same code works on local disk, HDFS or object stores.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -105,3 +108,66 @@ class VersionedTable:
         path = f"{self.path}/v={version}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write an intermediate result below the shared work folder and read it back, which cuts its lineage."""
+    path = f"{work_root(df.sparkSession)}/armscope/_steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class BucketedTable:
+    """A table kept current batch by batch, of which a batch rewrites only the buckets it touches.
+
+    Rows fall into ``buckets`` by the hash of ``key``. Version ``n`` holds, below
+    ``<path>/v=<n>/bucket=<b>``, the full rows of the buckets that batch ``n`` touched; the table is
+    the newest committed copy of every bucket. The number of buckets belongs to the layout: keep it
+    for the life of a table. Superseded copies stay for running readers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 40) -> None:
+        self.spark = spark
+        self.key = key
+        self.buckets = buckets
+        self.versioned = VersionedTable(spark, path)
+
+    def bucket(self) -> Column:
+        # The hash Spark shuffles by, so a task that holds rows grouped by key writes few buckets.
+        return F.pmod(F.hash(self.key), F.lit(self.buckets))
+
+    def _newest(self, before: int | None) -> dict[int, str]:
+        paths: dict[int, str] = {}
+        for version in self.versioned.versions():
+            if before is None or version < before:
+                fs, folder, _ = _fs(self.spark, f"{self.versioned.path}/v={version}")
+                for status in fs.listStatus(folder):
+                    name = status.getPath().getName()
+                    if name.startswith("bucket="):
+                        paths[int(name[7:])] = f"{self.versioned.path}/v={version}/{name}"
+        return paths
+
+    def read(self, schema: StructType, before: int | None = None, only: Collection[int] | None = None) -> DataFrame:
+        """The rows of all buckets (or ``only`` some) as of the newest version (or the last one ``before``)."""
+        paths = [path for bucket, path in self._newest(before).items() if only is None or bucket in only]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def touched(self, batch: DataFrame) -> list[int]:
+        """The buckets that ``batch`` has rows in; at most as many numbers as there are buckets."""
+        return [row[0] for row in batch.select(self.bucket()).distinct().collect()]
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int) -> DataFrame:
+        """Store ``combine(old rows + batch)`` for the touched buckets as ``version`` and return those rows.
+
+        Old rows come from versions below ``version``, so a replayed batch gives the same result.
+        """
+        old = self.read(batch.schema, before=version, only=self.touched(batch))
+        return self.write(combine(old.unionByName(batch)), version)
+
+    def write(self, rows: DataFrame, version: int) -> DataFrame:
+        """Store ``rows``, the full content of their buckets, as ``version`` and return the stored rows."""
+        path = f"{self.versioned.path}/v={version}"
+        rows.withColumn("bucket", self.bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)

@@ -133,6 +133,11 @@ def read_user_properties(spark: SparkSession, path: str, validate: bool = True)
     return parse_user_properties(read_user_properties_raw(spark, path, validate))
 
 
+def read_property_snapshots(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
+    """Dated property snapshots with ``ltv`` parsed to a double."""
+    return parse_user_properties(read_table(spark, path, schemas.PROPERTY_SNAPSHOTS, "property_snapshots", validate))
+
+
 def read_metric_specs(spark: SparkSession, path: str, validate: bool = True) -> DataFrame:
     return read_table(spark, path, schemas.METRIC_SPECS, "metric_specs", validate)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -54,6 +55,22 @@ USER_PROPERTIES_RAW = StructType(
     ]
 )
 
+# Dated snapshots of the same properties, several per user.
+PROPERTY_SNAPSHOTS = StructType(
+    [USER_PROPERTIES_RAW["user_id"], StructField("snapshot_at", TimestampNTZType()), *USER_PROPERTIES_RAW.fields[1:]]
+)
+
+# Periods in which a user's properties stayed the same, with ``ltv`` parsed.
+PERIODS = StructType(
+    [
+        StructField("user_id", StringType()),
+        StructField("valid_from", TimestampNTZType()),
+        StructField("valid_to", TimestampNTZType()),
+        StructField("ltv", DoubleType()),
+        *USER_PROPERTIES_RAW.fields[2:],
+    ]
+)
+
 METRIC_SPECS = StructType(
     [
         StructField("name", StringType(), False),

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from armscope.experiment import DEFAULT, Experiment
-from armscope.operators import audit, identity
+from armscope.operators import audit, history, identity
 from armscope.operators.scorecard import scorecard_overall
-from armscope.plans.storage import VersionedTable
+from armscope.plans.storage import BucketedTable, VersionedTable
 from armscope.sources import schemas
 from armscope.sources.readers import parse_user_properties
+from armscope.sources.schemas import PERIODS
 
 
 def _run(writer, trigger: dict[str, Any] | None, wait: bool) -> StreamingQuery:
@@ -248,3 +249,44 @@ def upsert_user_properties_stream(
 
     writer = properties.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, wait)
+
+
+class PropertyHistory:
+    """Stored snapshots, periods and current rows per user, and a quarantine of snapshots without a time.
+
+    All four are bucketed by user, so a batch reads and rewrites only the buckets of its users.
+    A user has one snapshot per time at most, however often it arrives.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 40) -> None:
+        root = root.rstrip("/")
+        self.snapshots, self.periods, self.current, self.undated = (
+            BucketedTable(spark, f"{root}/{name}", "user_id", buckets) for name in ("snapshots", "periods", "current", "undated")
+        )
+
+    def merge(self, batch: DataFrame, version: int) -> None:
+        """Merge parsed snapshots, in any order and however often, as ``version``."""
+        dated = F.col("snapshot_at").isNotNull()
+        self.undated.merge(batch.where(~dated), DataFrame.distinct, version)
+        settled = self.snapshots.merge(batch.where(dated), history.settle_snapshots, version)
+        found = self.periods.write(history.periods(settled), version)
+        self.current.write(found.where(F.col("valid_to").isNull()), version)
+
+    def read_periods(self) -> DataFrame:
+        """The whole history, one row per user and period."""
+        return self.periods.read(PERIODS)
+
+
+def property_history_stream(
+    snapshots: DataFrame, target: str, checkpoint: str, trigger: dict[str, Any] | None = None, wait: bool = True
+) -> StreamingQuery:
+    """Merge arriving property snapshots into the :class:`PropertyHistory` at ``target``."""
+    state = PropertyHistory(snapshots.sparkSession, target)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        batch = parse_user_properties(batch).persist()
+        state.merge(batch, epoch)
+        batch.unpersist()
+
+    writer = snapshots.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger, wait)

@@ -42,3 +42,7 @@ def milestone_stream(spark: SparkSession, folder: str, file_glob: str | None = N
 
 def user_property_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **kw) -> DataFrame:
     return file_stream(spark, folder, schemas.USER_PROPERTIES_RAW, file_glob, **kw)
+
+
+def property_snapshot_stream(spark: SparkSession, folder: str, file_glob: str | None = None, **kw) -> DataFrame:
+    return file_stream(spark, folder, schemas.PROPERTY_SNAPSHOTS, file_glob, **kw)
