@@ -250,12 +250,12 @@ def ltv_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def exposure_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     a = _analysis(spark, folder)
-    return describe.exposure_outcomes(a.stitched, a.properties)
+    return describe.exposure_outcomes(a.exposures, a.milestones, a.clean, a.properties)
 
 
 def engagement_curve(spark: SparkSession, folder: str) -> DataFrame:
     a = _analysis(spark, folder)
-    return describe.engagement_curve(describe.exposure_outcomes(a.stitched, a.properties))
+    return describe.engagement_curve(a.exposures, a.milestones, a.clean, a.properties)
 
 
 # --- metrics and inference of the flagship scorecard ---------------------------------

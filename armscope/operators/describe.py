@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armscope.functions.columns import reached
-from armscope.operators.identity import ANALYSIS_TABLES_SQL
+from armscope.operators.identity import ANALYSIS_TABLES_SQL, stitch_exposures
+from armscope.sources.schemas import ENGAGEMENT_COLUMNS
 
 QUANTILES = (0.5, 0.95)
 
@@ -234,52 +235,36 @@ def ltv_density(users: DataFrame, points: int = 200) -> DataFrame:
     return density(_valued_groups(users), "ltv", ["client_platform", "treatment"], points)
 
 
-def exposure_outcomes(stitched: DataFrame, properties: DataFrame) -> DataFrame:
-    """Exposure-level rows with engagement, zero-filled value and trial/subscription flags.
-
-    Stitched rows without a user skip the join entirely (their property columns
-    are NULL), so the many anonymous rows are never shuffled to one NULL-key task.
-    """
-    props = properties.select(
-        F.col("user_id").alias("_p_user"),
-        "ltv",
-        "count_days_active_in_first_7_days_of_trial",
-        "count_events_in_first_7_days_of_trial",
-        "count_events_in_first_1_day_of_trial",
-    )
-    with_user = stitched.where(F.col("user_id").isNotNull()).join(
-        props, F.col("user_id") == F.col("_p_user"), "left"
-    ).drop("_p_user")
-    without_user = stitched.where(F.col("user_id").isNull()).select(
-        "*",
-        *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("ltv", "double"),
-            ("count_days_active_in_first_7_days_of_trial", "bigint"),
-            ("count_events_in_first_7_days_of_trial", "bigint"),
-            ("count_events_in_first_1_day_of_trial", "bigint"),
-        )],
-    )
-    rows = with_user.unionByName(without_user)
-    return rows.select(
-        *stitched.columns,
+def exposure_outcomes(exposures: DataFrame, milestones: DataFrame, clean: DataFrame, properties: DataFrame) -> DataFrame:
+    """Exposure-level rows with engagement, zero-filled value and trial/subscription flags."""
+    stitched = stitch_exposures(exposures, milestones, clean, properties.select("user_id", "ltv", *ENGAGEMENT_COLUMNS))
+    return stitched.select(
+        *[c for c in stitched.columns if c not in ("ltv", *ENGAGEMENT_COLUMNS)],
         F.coalesce(F.col("ltv"), F.lit(0.0)).alias("ltv"),
         reached("free_trial_started_at").alias("ft_converted"),
         reached("subscription_started_at").alias("sub_converted"),
-        "count_days_active_in_first_7_days_of_trial",
-        "count_events_in_first_7_days_of_trial",
-        "count_events_in_first_1_day_of_trial",
+        *ENGAGEMENT_COLUMNS,
     )
 
 
-def engagement_curve(outcomes: DataFrame) -> DataFrame:
-    """Per arm, platform and days active: distinct users and row-weighted rates and value."""
+def engagement_curve(exposures: DataFrame, milestones: DataFrame, clean: DataFrame, properties: DataFrame) -> DataFrame:
+    """Per arm, platform and days active: distinct users and rates and value weighted by exposures.
+
+    Exposures are counted per browser, arm and platform before the join, so a browser with many
+    costs one row.
+    """
     days = "count_days_active_in_first_7_days_of_trial"
-    rows = outcomes.dropna(subset=["treatment", "client_platform", days])
+    counted = exposures.groupBy("anonymous_id", "treatment", "client_platform").agg(F.count("*").alias("n_exposures"))
+    rows = exposure_outcomes(counted, milestones, clean, properties).dropna(subset=["treatment", "client_platform", days])
+
+    def weighted(column: str) -> Column:
+        return F.sum(F.col(column).cast("double") * F.col("n_exposures")) / F.sum("n_exposures")
+
     return rows.groupBy("treatment", "client_platform", F.col(days).alias("days_active")).agg(
         F.count_distinct("user_id").alias("users_ct"),
-        F.avg(F.col("ft_converted").cast("double")).alias("free_trial_rate"),
-        F.avg(F.col("sub_converted").cast("double")).alias("sub_rate"),
-        F.avg("ltv").alias("avg_ltv"),
+        weighted("ft_converted").alias("free_trial_rate"),
+        weighted("sub_converted").alias("sub_rate"),
+        weighted("ltv").alias("avg_ltv"),
     )
 
 

@@ -170,4 +170,4 @@ class BucketedTable:
         """Store ``rows``, the full content of their buckets, as ``version`` and return the stored rows."""
         path = f"{self.versioned.path}/v={version}"
         rows.withColumn("bucket", self.bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)

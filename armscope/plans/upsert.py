@@ -11,48 +11,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from armscope.plans.storage import VersionedTable
+from armscope.plans.storage import BucketedTable
+from armscope.sources import schemas
 
 _CURRENT = "current"
 _CONFLICTS = "conflicts"
 
 
-def _pick_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _current_rows(rows: DataFrame) -> DataFrame:
     values = [c for c in rows.columns if c != "user_id"]
-    per_user = rows.groupBy("user_id").agg(
-        F.max(F.struct(*values)).alias("row"), F.count_distinct(F.struct(*values)).alias("n_distinct")
-    )
-    current = per_user.select("user_id", *[F.col(f"row.{c}").alias(c) for c in values])
-    conflicts = per_user.where(F.col("n_distinct") > 1).select("user_id")
-    return current, conflicts
+    return rows.groupBy("user_id").agg(F.max(F.struct(*values)).alias("row")).select("user_id", "row.*")
 
 
-def merge_user_properties(spark: SparkSession, batch: DataFrame, target: str, version: int) -> DataFrame:
+def _tables(spark: SparkSession, target: str) -> tuple[BucketedTable, BucketedTable]:
+    return BucketedTable(spark, f"{target}/{_CURRENT}", "user_id"), BucketedTable(spark, f"{target}/{_CONFLICTS}", "user_id")
+
+
+def merge_user_properties(spark: SparkSession, batch: DataFrame, target: str, version: int) -> None:
     """Merge ``batch`` (parsed properties rows) into the table at ``target`` as ``version``.
 
-    Reads the newest committed version below ``version`` so a replayed batch is
-    merged exactly once. Returns the stored current rows.
+    Only the buckets of the batch's users are read and rewritten. They are read as of the versions
+    below ``version``, so a replayed batch is merged exactly once.
     """
-    current_table = VersionedTable(spark, f"{target}/{_CURRENT}")
-    conflict_table = VersionedTable(spark, f"{target}/{_CONFLICTS}")
-    previous = current_table.latest(before=version)
-    rows = batch
-    if previous is not None:
-        rows = current_table.read(previous).unionByName(batch)
-    current, conflicts = _pick_rows(rows)
-    previous_conflicts = conflict_table.latest(before=version)
-    if previous_conflicts is not None:
-        conflicts = conflict_table.read(previous_conflicts).unionByName(conflicts).distinct()
-    conflict_table.write(conflicts, version)
-    return current_table.write(current, version)
-
-
-def current_user_properties(spark: SparkSession, target: str) -> DataFrame | None:
+    current, conflicts = _tables(spark, target)
+    known = current.read(batch.schema, before=version, only=current.touched(batch))
+    values = F.struct(*[c for c in batch.columns if c != "user_id"])
+    differing = known.unionByName(batch).groupBy("user_id").agg(F.count_distinct(values).alias("n")).where("n > 1")
+    conflicts.merge(differing.select("user_id"), DataFrame.distinct, version)
+    current.merge(batch, _current_rows, version)
+
+
+def current_user_properties(spark: SparkSession, target: str) -> DataFrame:
     """The latest merged table, one row per user."""
-    return VersionedTable(spark, f"{target}/{_CURRENT}").read()
+    return _tables(spark, target)[0].read(schemas.USER_PROPERTIES)
 
 
-def conflicting_users(spark: SparkSession, target: str) -> DataFrame | None:
+def conflicting_users(spark: SparkSession, target: str) -> DataFrame:
     """Users whose snapshots differed in any merged batch."""
-    return VersionedTable(spark, f"{target}/{_CONFLICTS}").read()
+    return _tables(spark, target)[1].read(StructType([schemas.USER_PROPERTIES["user_id"]]))

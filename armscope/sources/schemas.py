@@ -60,14 +60,17 @@ PROPERTY_SNAPSHOTS = StructType(
     [USER_PROPERTIES_RAW["user_id"], StructField("snapshot_at", TimestampNTZType()), *USER_PROPERTIES_RAW.fields[1:]]
 )
 
+USER_PROPERTIES = StructType(
+    [USER_PROPERTIES_RAW["user_id"], StructField("ltv", DoubleType()), *USER_PROPERTIES_RAW.fields[2:]]
+)
+
 # Periods in which a user's properties stayed the same, with ``ltv`` parsed.
 PERIODS = StructType(
     [
-        StructField("user_id", StringType()),
+        USER_PROPERTIES["user_id"],
         StructField("valid_from", TimestampNTZType()),
         StructField("valid_to", TimestampNTZType()),
-        StructField("ltv", DoubleType()),
-        *USER_PROPERTIES_RAW.fields[2:],
+        *USER_PROPERTIES.fields[1:],
     ]
 )
 

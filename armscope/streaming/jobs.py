@@ -14,6 +14,7 @@ stop); pass ``trigger={"processingTime": "1 minute"}`` to run continuously.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,7 +119,7 @@ class EntityState:
     * ``links``: distinct signed-in (browser, user) pairs;
     * ``flags``: funnel flags per milestone entity.
 
-    Each merges by ``min``/``max``/distinct union, so the state after any split
+    A batch rewrites only the buckets it touches. Each merges by ``min``/``max``/distinct union, so the state after any split
     of the inputs into batches equals the state of all rows at once, and the
     entity table is recomputed from state alone, never from raw history.
     """
@@ -127,32 +128,22 @@ class EntityState:
         self.spark = spark
         self.experiment = experiment
         root = root.rstrip("/")
-        self.summary = VersionedTable(spark, f"{root}/summary")
-        self.links = VersionedTable(spark, f"{root}/links")
-        self.flags = VersionedTable(spark, f"{root}/flags")
+        self.summary = BucketedTable(spark, f"{root}/summary", "anonymous_id")
+        self.links = BucketedTable(spark, f"{root}/links", "anonymous_id")
+        self.flags = BucketedTable(spark, f"{root}/flags", "entity_id")
         self.entities = VersionedTable(spark, f"{root}/entities")
 
-    def _previous(self, table: VersionedTable, epoch: int) -> DataFrame | None:
-        version = table.latest(before=epoch)
-        return table.read(version) if version is not None else None
+    @staticmethod
+    def _merged(table: BucketedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], epoch: int) -> DataFrame:
+        table.merge(batch, combine, epoch)
+        return table.read(batch.schema, before=epoch + 1)
 
     def merge(self, exposures: DataFrame, milestones: DataFrame, epoch: int) -> DataFrame:
         """Merge one batch of raw rows and store state and entity table as version ``epoch``."""
         summary = identity.exposure_summary(exposures, self.experiment.clean_arms)
-        links = identity.user_links(milestones, distinct=True)
-        flags = identity.entity_flags(milestones)
-        prev = self._previous(self.summary, epoch)
-        if prev is not None:
-            summary = identity.merge_exposure_summaries(prev.unionByName(summary))
-        prev = self._previous(self.links, epoch)
-        if prev is not None:
-            links = prev.unionByName(links).distinct()
-        prev = self._previous(self.flags, epoch)
-        if prev is not None:
-            flags = identity.merge_entity_flags(prev.unionByName(flags))
-        summary = self.summary.write(summary, epoch)
-        links = self.links.write(links, epoch)
-        flags = self.flags.write(flags, epoch)
+        summary = self._merged(self.summary, summary, identity.merge_exposure_summaries, epoch)
+        links = self._merged(self.links, identity.user_links(milestones), DataFrame.distinct, epoch)
+        flags = self._merged(self.flags, identity.entity_flags(milestones), identity.merge_entity_flags, epoch)
         clean = identity.clean_users_from(summary, links)
         resolved = identity.resolve_from(summary, links, clean)
         return self.entities.write(identity.entity_table_from(resolved, flags), epoch)

@@ -39,3 +39,10 @@ def test_daily_exposures_scan_once_and_combine_before_shuffle(spark, data_root):
     assert plan.count("FileScan parquet") == 1
     assert "Join" not in plan
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("name", ["exposure_outcomes", "engagement_curve"])
+def test_exposures_are_joined_once(spark, data_root, name):
+    plan = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    # One scan finds the clean users, one carries the rows.
+    assert sum("FileScan parquet" in line and "/exposures.parquet" in line for line in plan.splitlines()) == 2
