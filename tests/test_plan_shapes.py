@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from armscope import jobs
+from armscope.analysis import Analysis
+from armscope.operators.scorecard import scorecard_overall
 
 QUERIES = [
     "scorecard_overall", "scorecard_by_platform", "funnel_by_arm", "ltv_histogram", "ltv_density",
@@ -23,9 +25,10 @@ def test_plan_has_no_python_or_cartesian_product(spark, data_root, name):
 
 
 def test_building_a_scorecard_runs_no_job(spark, data_root):
+    a = Analysis.from_folder(spark, f"{data_root}/sf0.001")  # checks the schema of each input, which is a job
     tracker = spark.sparkContext.statusTracker()
     before = len(tracker.getJobIdsForGroup(None))
-    jobs.scorecard_by_platform(spark, f"{data_root}/sf0.001")
+    scorecard_overall(a.entities, a.properties, a.specs, segmented=True)
     assert len(tracker.getJobIdsForGroup(None)) == before
 
 
