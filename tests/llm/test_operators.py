@@ -279,3 +279,25 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
         [("LICENSE", "MIT", "notice"), ("a.py", "MIT", "directory"), ("lib/b.py", "MIT", "directory"), ("lib/b.py", "MIT", "directory"), ("lib/vendor/COPYING.txt", "Apache-2.0", "notice"),
          ("lib/vendor/deep/er/c.py", "Apache-2.0", "directory"), ("lib/vendor/own.py", "GPL-3.0", "notice"), (None, None, None)]
     )
+
+
+def test_wrapped_headers_and_whole_licence_files(spark):
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    apache = """ * Copyright 2020 A. Writer
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at"""
+    texts = dict(licenses.licence_texts())
+    body = texts["GPL-3.0"]
+    files = [
+        ("a/gpl.py", f"import os\n{gpl}\nprint(1)"), ("a/narrow.bat", "\n".join(f"REM {w}" for w in gpl.replace("#", "").split())), ("a/old.py", gpl.replace("version 3", "version 2")),
+        ("a/apache.c", f"/*\n{apache}\n */\nint main;"), ("a/inside.txt", f"{prose(3, 200)} Released under the\nMIT License. {prose(4, 200)}"), ("a/plain.txt", prose(5, 500)),
+        # Without its title and the header it recommends, only the whole text tells the licence.
+        ("b/COPYING", body[body.index("Preamble") : body.index("END OF TERMS")]), ("b/c/x.py", "x"), *((f"{name}/LICENSE", text) for name, text in texts.items()),
+    ]
+    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    expected = {"a/gpl.py": "GPL-3.0", "a/narrow.bat": "GPL-3.0", "a/old.py": "GPL-2.0", "a/apache.c": "Apache-2.0", "a/inside.txt": "MIT", "a/plain.txt": None, "b/COPYING": "GPL-3.0", "b/c/x.py": "GPL-3.0"}
+    assert got == expected | {f"{name}/LICENSE": name for name in texts}
