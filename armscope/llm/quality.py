@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armscope.llm.statistics import COUNTS, as_features, document_counts, labelled_features
+from armscope.llm.statistics import COUNTS, as_features, document_counts, labelled_features, sampling_shift
 
 
 def calibrate(values: np.ndarray, labels: np.ndarray, passes: int = 50) -> np.ndarray:
@@ -69,8 +69,13 @@ class QuadraticDiscriminant:
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label: str = "quality", limit: int = 10_000) -> QuadraticDiscriminant:
-    """Learn from about ``limit`` documents of each class; ``usable`` limits which (on the column ``id``)."""
-    return QuadraticDiscriminant.fit(*labelled_features(docs, labels, label, limit, usable))
+    """Learn from about ``limit`` documents of each class; ``usable`` limits which (on the column ``id``).
+
+    Scores follow the class shares among all usable labels, whatever the limit is.
+    """
+    features, marks = labelled_features(docs, labels, label, limit, usable)
+    model = QuadraticDiscriminant.fit(features, marks)
+    return replace(model, scale=model.scale + [0.0, sampling_shift(labels, marks, label, usable)])
 
 
 def score_quality(docs: DataFrame, model: QuadraticDiscriminant, column: str, text: str = "text") -> DataFrame:

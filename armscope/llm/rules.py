@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armscope.llm.statistics import COUNTS, FEATURES, as_features, document_counts, labelled_features
+from armscope.llm.statistics import COUNTS, FEATURES, as_features, document_counts, labelled_features, sampling_shift
 
 #: Statistics of which more can never make a text better.
 FALLING = ("symbols", "repeated_lines", "repeated_phrases", "exclamations", "stutter")
@@ -88,9 +88,13 @@ def grow(features: np.ndarray, labels: np.ndarray, falling: tuple[int, ...] = ()
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label: str = "quality", limit: int = 10_000) -> BoostedTrees:
-    """Learn from about ``limit`` documents of each class; ``usable`` limits which (on the column ``id``)."""
+    """Learn from about ``limit`` documents of each class; ``usable`` limits which (on the column ``id``).
+
+    Scores follow the class shares among all usable labels, whatever the limit is.
+    """
     features, marks = labelled_features(docs, labels, label, limit, usable)
-    return grow(features, marks, tuple(FEATURES.index(name) for name in FALLING))
+    model = grow(features, marks, tuple(FEATURES.index(name) for name in FALLING))
+    return replace(model, base=model.base + sampling_shift(labels, marks, label, usable))
 
 
 def apply_rules(docs: DataFrame, model: BoostedTrees, column: str, threshold: float = 0.3, least_words: int = 50, most_repeated: int = 50, text: str = "text") -> DataFrame:

@@ -95,6 +95,11 @@ def as_features(counts: np.ndarray) -> np.ndarray:
 FEATURES = ("size", "word_length", "symbols", "repeated_lines", "repeated_phrases", "line_length", "capitals", "digits", "punctuation", "exclamations", "variety", "stutter")
 
 
+def _usable_labels(labels: DataFrame, label: str, usable: Column | None, id_col: str) -> DataFrame:
+    known = labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label")).where("id IS NOT NULL AND label IN (0, 1)")
+    return known if usable is None else known.where(usable)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int, usable: Column | None = None, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``text`` and ``label`` (0 or 1) of about ``limit`` labelled documents of each class.
 
@@ -102,8 +107,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int, u
     choice follows a hash of the id. Labels other than 0 and 1, and rows without an id, are left out. The chosen ids
     number at most a few times ``limit``, so they are sent to where the texts are.
     """
-    known = labels.select(F.col(id_col).alias("id"), F.col(label).cast("int").alias("label")).where("id IS NOT NULL AND label IN (0, 1)")
-    chosen = sampled(known if usable is None else known.where(usable), F.col("id"), F.col("label"), limit)
+    chosen = sampled(_usable_labels(labels, label, usable, id_col), F.col("id"), F.col("label"), limit)
     return docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").select("text", "label")
 
 
@@ -113,3 +117,13 @@ def labelled_features(docs: DataFrame, labels: DataFrame, label: str, limit: int
     table = np.array([tuple(r) for r in rows], np.int64).reshape(-1, len(COUNTS) + 1)
     table = table[np.lexsort(table.T[::-1])]  # the same sums whatever order tasks end in
     return as_features(table[:, :-1]), table[:, -1]
+
+
+def sampling_shift(labels: DataFrame, marks: np.ndarray, label: str, usable: Column | None = None, id_col: str = "doc_id") -> float:
+    """What to add to log-odds learned from the sampled ``marks``, so that they hold for all usable labels.
+
+    Classes are sampled apart, so a common class is rarer in a sample than among all labels.
+    """
+    counts = {r["label"]: r["count"] for r in _usable_labels(labels, label, usable, id_col).groupBy("label").count().collect()}
+    good, bad = int(marks.sum()), int(len(marks) - marks.sum())
+    return float(np.log(counts[1] / counts[0]) - np.log(good / bad)) if good and bad else 0.0

@@ -229,6 +229,17 @@ def test_rules_on_held_out_rows(judged):
     assert got[500].base_failed and not got[501].kept
 
 
+def test_scores_do_not_depend_on_how_many_labels_are_learned_from(spark):
+    docs = table(spark, [(k, prose(k, 60 + k % 50)) for k in range(700)])
+    labels = spark.createDataFrame([(k, int(k % 7 > 0)) for k in range(700)], "doc_id bigint, quality int")
+    for score in (
+        lambda limit: quality.score_quality(docs, quality.fit(docs, labels, limit=limit), "score").agg({"score": "avg"}),
+        lambda limit: rules.apply_rules(docs, rules.fit(docs, labels, limit=limit), "judged").agg({"judged.score": "avg"}),
+    ):
+        few, all_labels = (score(limit).first()[0] for limit in (100, 10_000))
+        assert abs(few - all_labels) < 0.1
+
+
 def test_trees_fall_with_constrained_features():
     pick = np.random.default_rng(1)
     x = pick.normal(size=(2000, 2))
