@@ -199,11 +199,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The documents left when each group of near-duplicates keeps only its smallest id.
+    """One row of each group of near-duplicates: that with the smallest id, if any has one.
 
-    All columns are kept. Rows that repeat the kept id stay; rows without an id go.
+    All columns are kept. Rows are told apart by a stored number, not by their id: of rows
+    that repeat an id one stays at most, and rows without an id are grouped like any other.
     """
-    found = near_duplicates(docs, id_col, text, shingle, distance)
-    key = fresh_name(docs, "kept_id")
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(kept, docs[id_col] == kept[key], "left_semi")
+    key = fresh_name(docs, "row_number")
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(rows, key, text, shingle, distance)
+    ids = rows.select(F.col(key).alias("row"), F.col(id_col).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
+    kept = found.join(ids, found["doc_id"] == ids["row"]).groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias("kept_row"))
+    return rows.join(kept, rows[key] == kept["kept_row"], "left_semi").select(docs.columns)

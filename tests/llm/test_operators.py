@@ -71,7 +71,10 @@ def test_near_duplicates_against_all_pairs(spark, odd_texts):
     assert {p for i, p, _ in rows if i in (1, 2, 3, 4)} == {0}
     assert simhash.near_duplicates(table(spark, [])).count() == 0
     kept = [r.doc_id for r in simhash.keep_one(table(spark, odd_texts)).collect()]
-    assert sorted(set(kept)) == sorted({c for _, _, c in rows})
+    assert sorted(kept) == sorted({c for _, _, c in rows})
+    twice = [(1, prose(1, 50)), (1, prose(1, 50)), (1, prose(2, 50)), (None, prose(3, 50)), (None, prose(3, 50)), (None, prose(4, 50))]
+    kept = simhash.keep_one(table(spark, twice)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted({(str(i), t) for i, t in twice})
 
 
 @pytest.mark.parametrize("thresholds", [(0, 0, 0), (1, 0), (2,)])
