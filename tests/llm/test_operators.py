@@ -151,9 +151,8 @@ def test_packing_is_an_exact_round_trip(spark, odd_texts):
     from tokenizers import Tokenizer
 
     path = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json"
-    texts = [(i, t) for i, t in odd_texts if i not in (None, 9)] + [(100 + k, prose(k, 300 + 37 * k)) for k in range(40)] + [(99, "a  b \n c\t d' it's 12,5 <|endoftext|>\n\n x ")]
+    texts = [(i, t) for i, t in odd_texts if i not in (None, 9)] + [(100 + k, prose(k, 300 + 37 * k)) for k in range(40)] + [(99, "a  b \n c\t d' it's 12,5 <|endoftext|>\n\n x "), (98, "one <|endoftext|> two<|endoftext|>three <|endoftext|>")]
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = packing.pack_documents(table(spark, texts), path, capacity=512).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
