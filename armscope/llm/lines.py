@@ -29,13 +29,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "te
     feeds, and with the new columns ``n_lines`` (before) and ``n_dropped``; existing columns
     of these names are replaced.
 
-    A NULL or empty text is one empty line and comes back empty. Each row counts as a
-    document of its own, so copies of the row with the largest id all keep their lines. Rows
+    A NULL or empty text is one empty line and comes back empty. Rows that share
+    an id count as one document, so all rows with the largest id keep their lines. Rows
     without an id keep all lines and don't count. An empty table gives no rows.
 
     Only hashes of lines (96 bits), ids and positions are counted and joined; texts move
-    once, to meet the positions of their dropped lines. Counts are combined before the
-    shuffle, so a line in a third of all documents costs one row per task there.
+    once, to meet the positions of their dropped lines. Lines are first dealt by hash and id
+    and counted there, so a line in a third of all documents costs one row per task after that.
     """
     whole = fresh_name(docs, "text_hash")
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
@@ -52,7 +52,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "te
     )
     common = (
         once.groupBy(F.col("key.h").alias("h"), F.col("key.g").alias("g"))
-        .agg(F.count("*").alias("docs"), F.max("id").alias("keeper"))
+        .agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
         .select("h", "g", "keeper")
     )

@@ -49,7 +49,7 @@ def test_repeated_lines(spark, odd_texts):
     expected = []
     for i, text in odd_texts:
         all_lines = (text or "").split("\n")
-        kept = [x for x in all_lines if i is None or len(held[key(x)]) < 3 or max(held[key(x)]) == i]
+        kept = [x for x in all_lines if i is None or len(set(held[key(x)])) < 3 or max(held[key(x)]) == i]
         expected.append((str(i), "\n".join(kept), len(all_lines), len(all_lines) - len(kept)))
     got = lines.drop_repeated_lines(table(spark, odd_texts))
     assert got.columns == ["doc_id", "lang", "source", "n_lines", "n_dropped", "text"]
