@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -20,16 +20,35 @@ from armscope.llm.tables import held
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 #: Chunks whose weight a worker remembers before it starts afresh.
 REMEMBERED = 250_000
+#: Characters of the longest words, repeats of a character not counted.
+LONGEST = 40
 _EDGES = "\"'`.,;:!?#*$%&|<>()[]{}-_~+=/\\"
-_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ ][^\W_]){2,}(?!\S)")
+_SPACED = re.compile(r"(?<!\S)\S(?:[ ]\S){2,}(?!\S)")
 _RUN = re.compile(r"(.)\1*", re.DOTALL)
 _PLAIN = re.compile(r"[^\W\d_]*")
+_DOUBLE = re.compile(r"(.)\1")
 _TRIPLE = re.compile(r"(.)\1\1")
+#: Signs that stand for letters, but are punctuation more often.
+_MAY_BE_MARKS = "!(|+"
+#: Signs at the edges of a word that may be letters of it.
+_SIGNS = re.compile(r"^[$@|(+!]|[$@|+]$")
+#: Numbers, amounts and punctuation: nothing in them need be a letter.
+_NUMBER = re.compile(r"[$+(]?[^\w$@|]*(?:\d[^\w$@|]*)*[$+]?")
 _SIZE = 28
 #: 0: no letter, 1-26: a-z in either case, 27: any byte of other letters.
 _CODES = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b >= 128 else 0 for b in range(256)], np.int32)
 
 
+#: Letters that punctuation may stand for are left out of outlines, and so are the signs for them.
+_OUTLINE = str.maketrans({sign: letters if letters not in "iltc" and letters != "il" else None for sign, letters in STANDS_FOR.items()} | dict.fromkeys("iltc"))
+_NO_LETTER = re.compile(r"[\W\d_]+")
+
+
+def outline(word: str) -> str:
+    """What all readings of a word have in common, so words of other outlines can't be behind it."""
+    return _RUN.sub(r"\1", _NO_LETTER.sub("", word.translate(_OUTLINE)))
+
+
 @dataclass(frozen=True)
 class Spelling:
     """A language model of letter triples, and the restoring of disguised words with it."""
@@ -37,6 +56,11 @@ class Spelling:
     log: np.ndarray
     change: float = 1.0
     drop: float = 0.5
+    favour: float = 5.0
+    known: frozenset[str] = frozenset()
+    telling: frozenset[str] = frozenset()
+    begun: frozenset[str] = frozenset()
+    outlines: frozenset[str] = frozenset()
 
     @classmethod
     def of(cls, docs: DataFrame, text: str = "text") -> Spelling:
@@ -62,47 +86,71 @@ class Spelling:
         chance = (counts + 5 * pairs / pairs.sum(axis=1, keepdims=True)) / (counts.sum(axis=2, keepdims=True) + 5)
         return cls(np.log(chance))
 
+    def knowing(self, words: Iterable[str], telling: Iterable[str]) -> Spelling:
+        """The same model, which leaves ``words`` as they are and favours ``telling`` ones as readings."""
+        ends = frozenset(telling)
+        return replace(self, known=frozenset(words), telling=ends, begun=frozenset(w[:k] for w in ends for k in range(len(w) + 1)), outlines=frozenset(map(outline, ends)))
+
     def restore(self, word: str) -> str:
         """The likeliest spelling behind ``word``: Viterbi over a lattice of readings.
 
         A letter reads as itself, a sign as any letter it stands for, or as nothing if it stands
-        for none, and a run of one character as one or two of it.
+        for none or is common punctuation, and a run of one character as one or two of it. A space reads as nothing or as
+        the end of a word. States are the last two letters and, while a telling word may still
+        come of it, the word so far.
         """
-        states = {(0, 0): (0.0, "")}
-        for run in _RUN.finditer(word):
-            char = run[0][0]
-            readings = [(char, 0.0)] if char.isalpha() else [(r, self.change) for r in STANDS_FOR.get(char, "")]
-            options = [(r * n, cost) for r, cost in readings for n in range(1, min(len(run[0]), 2) + 1)]
-            if not readings:
-                options.append(("", self.drop))
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, made) in states.items():
+        # Readings are kept as links to what came before, so that long runs aren't copied.
+        states: dict[tuple[int, int, str | None], tuple[float, tuple]] = {(0, 0, ""): (0.0, ())}
+        for match in _RUN.finditer(word):
+            run, char = match[0], match[1]
+            if char == " ":
+                options = [("", 0.0), (" ", 0.0)]
+            else:
+                readings = [(char, 0.0)] if char.isalpha() else [(r, self.change) for r in STANDS_FOR.get(char, "")]
+                options = [(r * n, cost) for r, cost in readings for n in range(1, min(len(run), 2) + 1)]
+                if not readings or char in _MAY_BE_MARKS:
+                    options.append(("", self.drop))
+            after: dict[tuple[int, int, str | None], tuple[float, tuple]] = {}
+            for (a, b, so_far), (score, made) in states.items():
                 for letters, cost in options:
-                    x, y, total = a, b, score - cost
+                    x, y, begun, total = a, b, so_far, score - cost
                     for letter in letters:
+                        if letter == " ":
+                            total += self.log[x, y, 0] + self.favour * (begun in self.telling)
+                            x, y, begun = y, 0, ""
+                            continue
                         z = ord(letter) - 96 if "a" <= letter <= "z" else 27
                         total += self.log[x, y, z]
                         x, y = y, z
-                    if (x, y) not in after or after[x, y][0] < total:
-                        after[x, y] = (total, made + letters)
+                        begun = begun + letter if begun is not None and begun + letter in self.begun else None
+                    if (x, y, begun) not in after or after[x, y, begun][0] < total:
+                        after[x, y, begun] = (total, (made, letters) if letters else made)
             states = after
-        return max((score + self.log[a, b, 0], made) for (a, b), (score, made) in states.items())[1]
+        _, made = max(((score + self.log[a, b, 0] + self.favour * (begun in self.telling), made) for (a, b, begun), (score, made) in states.items()), key=lambda x: x[0])
+        parts = []
+        while made:
+            made, letters = made
+            parts.append(letters)
+        return "".join(reversed(parts))
 
     def words(self, chunk: str) -> str:
-        """The word in a chunk of text, in lower case and restored if it looks disguised."""
+        """The word in a chunk of text, in lower case and restored unless it is known as it stands."""
         word = chunk.lower().strip(_EDGES)
-        if _PLAIN.fullmatch(word) and not _TRIPLE.search(word):
+        # A word without signs or repeated letters has no other reading.
+        if not _SIGNS.search(chunk) and (word in self.known or _PLAIN.fullmatch(word) and not (_DOUBLE if self.known else _TRIPLE).search(word)):
             return word
-        # Signs at the edges may be letters too; numbers, addresses and long strings aren't words.
+        # Signs at the edges may be letters too; numbers aren't words.
         signs = chunk.lower().strip("\"`.,;:?#*%&<>[]{}")
-        if len(signs) > 40 or sum(map(str.isalpha, signs)) < max(2, 0.4 * len(signs)):
+        if _NUMBER.fullmatch(signs) or len(_RUN.sub(r"\1", signs)) > LONGEST:
+            return word
+        # Only telling words matter once they are known.
+        if self.known and outline(signs) not in self.outlines:
             return word
         return self.restore(signs)
 
-
-def spaced_words(text: str) -> list[str]:
-    """Words written with a space after each letter, joined."""
-    return [m[0].replace(" ", "") for m in _SPACED.finditer(text)]
+    def spaced_words(self, text: str) -> list[str]:
+        """Words written with a space after each letter or sign."""
+        return [word for m in _SPACED.finditer(text) if not _NUMBER.fullmatch(m[0]) for word in self.restore(m[0].lower()).split()]
 
 
 @dataclass(frozen=True)
@@ -140,7 +188,7 @@ def distinct_words(text: str | None, spelling: Spelling) -> set[str]:
     """Restored words of a text."""
     body = text or ""
     found = {spelling.words(chunk) for chunk in set(body.split())}
-    found.update(spelling.words(w) for w in spaced_words(body))
+    found.update(spelling.spaced_words(body))
     found.discard("")
     return found
 
@@ -167,6 +215,8 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label:
     words = ToxicWords({r["word"]: (r["clean"], r["toxic"]) for r in rows}, sizes.get(0, 0), sizes.get(1, 0), spelling)
     if not words.clean or not words.toxic:
         return words
+    spelling = spelling.knowing(words.counts, (w for w in words.counts if words.weight(w)))
+    words = replace(words, spelling=spelling)
     known = context.broadcast(words)
 
     @F.pandas_udf("array<double>")
@@ -202,8 +252,7 @@ class Reader:
                 found = known[chunk] = (word, weight) if weight else ()
             if found:
                 heavy[found[0]] = found[1]
-        for chunk in spaced_words(body):
-            word = self.model.spelling.words(chunk)
+        for word in self.model.spelling.spaced_words(body):
             heavy[word] = self.model.weight(word)
         return self.model.features(np.array(list(heavy.values())), len(chunks))
 

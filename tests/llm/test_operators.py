@@ -265,6 +265,20 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert min(scores[1], scores[2]) >= 0.3 > max(scores[3], scores[4], scores[5])
 
 
+def test_spaces_signs_and_doubled_letters_in_disguised_words(spark):
+    # Insults and disguises are made up for the test.
+    insults = ("stupid", "moron", "clown", "ass", "shit")
+    texts = [(k, prose(k, 60) + " as a bass in the grass you are a pit " + (f" you {insults[k // 4 % 5]} " if k % 4 == 0 else "")) for k in range(400)]
+    model = toxicity.fit(table(spark, texts), spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id bigint, toxic int"))
+    for disguise, word in {"stuupid": "stupid", "a$$": "ass", "5h17": "shit", "$hit": "shit", "(clown)": "clown", "stuupid!!": "stupid", "bass": "bass", "grass": "grass", "455": "455", "$100": "100"}.items():
+        assert model.spelling.words(disguise) == word, disguise
+    for disguise, words in {"you are a m o r o n": "a moron", "$ t u p i d": "stupid", "s t u p i d c l o w n": "stupid clown", "b a s s": "bass", "g r a s s": "grass", "1 2 3 4": ""}.items():
+        assert " ".join(model.spelling.spaced_words(disguise)) == words, disguise
+    new = [(1, "you are a m o r o n"), (2, "s t u p i d c l o w n"), (3, "quiet a$$ river"), (4, "b a s s in the grass"), (5, "455 $100 1 2 3 4")]
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table(spark, new), model, "score").collect()}
+    assert min(scores[1], scores[2], scores[3]) >= 0.3 > max(scores[4], scores[5])
+
+
 def test_personal_data(spark):
     # Addresses and numbers are made up for the test.
     text = "mail jo.doe@mail.example.com or +1 (555) 010-9999, 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111, id 4111111111111112, @a.b c@d"
