@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armscope.llm import decontaminate, language, lines, packing, pii, quality, rules, simhash, toxicity
+from armscope.llm import byte_pairs, decontaminate, divergence, language, lines, packing, pii, quality, rules, simhash, toxicity
 from armscope.llm.tables import fold, read
 
 #: Score from which a document counts as positive.
@@ -92,3 +92,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near-duplicates it is in."""
     found = simhash.near_duplicates(_texts(spark, folder))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-pair ids, and the digest of what they decode to."""
+    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
+    back = byte_pairs.decode_ids(byte_pairs.encode_texts(_texts(spark, folder), vocabulary), vocabulary)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return back.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of every source differ from other sources and from the language."""
+    return divergence.audit_sources(read(spark, folder, "documents").select("text", "lang", "source"))
