@@ -17,7 +17,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space before anything but white space always begins a new piece, so texts are first cut there.
 _GAP = re.compile(r" (?=\S)")
 #: Cuts of text whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Texts that are encoded together.
 TOGETHER = 500
 #: Leaves of all segment trees that are worked on at once.
@@ -42,7 +42,6 @@ class BytePairEncoder:
 
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.pieces = regex.compile(split)
         self.known: dict[str, bytes] = {}
@@ -155,13 +154,15 @@ class BytePairEncoder:
                     found[k] = one
         return found
 
-    def _learn(self, cuts: list[str]) -> None:
+    def _learn(self, cuts: set[str]) -> None:
         """Remember the ids of texts that are encoded on their own."""
-        split = [self.pieces.findall(cut) for cut in cuts]
-        new = sorted({piece for pieces in split for piece in pieces})
-        ids = dict(zip(new, self.merge([piece.encode() for piece in new])))
-        for cut, pieces in zip(cuts, split):
-            self.known[cut] = ids[pieces[0]] if len(pieces) == 1 else b"".join([ids[p] for p in pieces])
+        known = self.known
+        # Most cuts are a word behind a space, which the pattern leaves whole.
+        mixed = [cut for cut in cuts if not (cut[:1] == " " and cut[1:].isalpha())]
+        split = [self.pieces.findall(cut) for cut in mixed]
+        new = list(cuts.difference(mixed).union(*split).difference(known))
+        known.update(zip(new, self.merge([piece.encode() for piece in new])))
+        known.update((cut, b"".join([known[piece] for piece in pieces])) for cut, pieces in zip(mixed, split))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
@@ -172,49 +173,60 @@ class BytePairEncoder:
         new: set[str] = set()
         for cuts in split:
             new.update(cuts)
-        self._learn(sorted(new.difference(self.known)))
+        self._learn(new.difference(self.known))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, cuts)), "<i4") for cuts in split]
 
-    def decode(self, ids) -> bytes:
-        """The bytes that the ids stand for; an id that the vocabulary lacks is an error."""
-        return b"".join(map(self.tokens.__getitem__, ids))
 
+def _tokens(path: str) -> np.ndarray:
+    """The bytes of every token, by id."""
+    with open(path, "rb") as lines:
+        ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    tokens = np.full(max(ranks) + 1, None, object)
+    tokens[list(ranks)] = list(ranks.values())
+    return tokens
 
-def _encoder(path: str) -> BytePairEncoder:
-    return held(f"byte pairs {path}", lambda: BytePairEncoder(path))
 
-
-def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", name: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", name: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each text in a last column ``name`` (``array<int>``).
 
     Whole texts are encoded, without special tokens: their strings are ordinary text. NULL and
     empty texts have no ids; repeated rows are encoded like any other, and an empty table stays
-    empty. If ``docs`` has a column ``name``, it stays and the new one's name ends in ``_``.
+    empty. ``decoded`` asks for one more column, with the bytes that the ids stand for. If ``docs``
+    has a column of a new one's name, it stays and the new one's name ends in ``_``.
     ``vocabulary`` must be readable on every executor.
     """
+    kinds = {"ids": "array<int>"} | ({"decoded": "binary"} if decoded else {})
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        encoder, found = _encoder(vocabulary), []
+    @F.arrow_udf(", ".join(f"{k} {v}" for k, v in kinds.items()))
+    def encoded(texts: pa.Array) -> pa.Array:
+        encoder, tokens = held(f"byte pairs {vocabulary}", lambda: (BytePairEncoder(vocabulary), _tokens(vocabulary)))
+        found: list[np.ndarray] = []
         for k in range(0, len(texts), TOGETHER):
             found += encoder.encode([t or "" for t in texts.slice(k, TOGETHER).to_pylist()])
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.array([], "<i4"))
+        columns = [pa.ListArray.from_arrays(ends, np.concatenate(found) if found else np.array([], "<i4"))]
+        if decoded:
+            columns.append(pa.array([b"".join(tokens[ids].tolist()) for ids in found], pa.binary()))
+        return pa.StructArray.from_arrays(columns, list(kinds))
 
     # Spark evaluates deterministic functions again for each use of their result.
-    return docs.select("*", ids.asNondeterministic()(text).alias(fresh_name(docs, name)))
+    both = fresh_name(docs, "encoded")
+    rows = docs.select("*", encoded.asNondeterministic()(text).alias(both))
+    added = {"ids": fresh_name(docs, name)} | ({"decoded": fresh_name(docs, decoded)} if decoded else {})
+    return rows.select(*(F.col(f"`{c}`") for c in docs.columns), *(F.col(both)[k].alias(v) for k, v in added.items()))
 
 
 def decode_ids(rows: DataFrame, vocabulary: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
     """``rows`` with the bytes of each list of token ids in a last column ``name`` (``binary``).
 
-    NULL and empty lists give no bytes. Bytes are not always valid UTF-8, as a list may begin or
-    end within a character. If ``rows`` has a column ``name``, the new one's name ends in ``_``.
+    NULL and empty lists give no bytes; an id that the vocabulary lacks is an error. Bytes are not
+    always valid UTF-8, as a list may begin or end within a character. If ``rows`` has a column
+    ``name``, it stays and the new one's name ends in ``_``.
     """
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        return pa.array([encoder.decode(one.values.to_numpy().tolist() if one.is_valid else ()) for one in lists], pa.binary())
+        tokens = held(f"tokens by id {vocabulary}", lambda: _tokens(vocabulary))
+        return pa.array([b"".join(tokens[one.values.to_numpy()].tolist()) if one.is_valid else b"" for one in lists], pa.binary())
 
     return rows.select("*", decoded(ids).alias(fresh_name(rows, name)))

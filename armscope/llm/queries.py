@@ -96,8 +96,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's byte-pair ids, and the digest of what they decode to."""
-    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
-    back = byte_pairs.decode_ids(byte_pairs.encode_texts(_texts(spark, folder), vocabulary), vocabulary)
+    back = byte_pairs.encode_texts(_texts(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), decoded="decoded")
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return back.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
