@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from armscope.llm.tables import stored
 BLOCK = 1_000_000
 #: Pairs of sources that are compared at once.
 PAIRS = 1 << 20
+_RUN = ["lang", "term", "source", "n", "docs"]
 #: Letters A-Z in lower case, other ASCII characters as spaces, and bytes of all others as they are.
 _LETTERS = bytes(b | 32 if chr(b).isalpha() and b < 128 else 32 if b < 128 else b for b in range(256))
 
@@ -31,18 +34,26 @@ def term_runs(docs: DataFrame, text: str = "text", lang: str = "lang", source: s
     so those without words are known too. NULLs are read as empty text.
     """
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
-        def spill() -> Iterator[pd.DataFrame]:
+        def spill() -> Iterator[pa.RecordBatch]:
             for (of_lang, of_source), (n, held_by) in sorted(counts.items()):
                 terms = sorted(n)
-                columns = {"term": [t.decode() for t in terms], "n": [n[t] for t in terms], "docs": [held_by[t] for t in terms]}
-                yield pd.DataFrame(columns).assign(lang=of_lang, source=of_source)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.repeat(of_lang, len(terms)),
+                        pa.array(terms, pa.binary()).cast(pa.string()),
+                        pa.repeat(of_source, len(terms)),
+                        pa.array(map(n.__getitem__, terms), pa.int64()),
+                        pa.array(map(held_by.__getitem__, terms), pa.int64()),
+                    ],
+                    _RUN,
+                )
             counts.clear()
 
-        for frame in frames:
-            for body, *group in zip(frame["body"], frame["lang"], frame["source"]):
+        for batch in batches:
+            for body, *group in zip(*(column.to_pylist() for column in batch.columns)):
                 n, held_by = counts.setdefault(tuple(group), (Counter({b"": 0}), Counter({b"": 0})))
                 terms = body.translate(_LETTERS).split()
                 n.update(terms)
@@ -53,7 +64,16 @@ def term_runs(docs: DataFrame, text: str = "text", lang: str = "lang", source: s
 
     filled = [F.coalesce(F.col(c), F.lit("")).alias(name) for c, name in ((text, "body"), (lang, "lang"), (source, "source"))]
     readable = docs.select(*filled).withColumn("body", F.col("body").cast("binary"))
-    return readable.mapInPandas(count, "lang string, term string, source string, n bigint, docs bigint")
+    return readable.mapInArrow(count, "lang string, term string, source string, n bigint, docs bigint")
+
+
+def _starts(*columns: pa.ChunkedArray) -> np.ndarray:
+    """Rows that differ from the row before in any of the columns; row 0 is one of them."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= pc.not_equal(column.slice(1), column.slice(0, max(len(column) - 1, 0))).to_numpy()
+    return np.flatnonzero(new)
 
 
 def term_frequencies(runs: DataFrame, min_docs: int = 10) -> DataFrame:
@@ -64,26 +84,36 @@ def term_frequencies(runs: DataFrame, min_docs: int = 10) -> DataFrame:
     of a shard on a heap, spilling what memory can't hold, and one pass adds up what then lies together.
     """
 
-    def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        word, total, found = None, 0, {}
-
-        def kept() -> list[tuple]:
-            return [(*word, list(found), list(found.values()))] if word and (total >= min_docs or not word[1]) else []
-
-        columns = ["lang", "term", "sources", "counts"]
-        for frame in frames:
-            rows = []
-            for lang, term, source, n, docs in zip(frame["lang"], frame["term"], frame["source"], frame["n"], frame["docs"]):
-                if word != (lang, term):
-                    rows += kept()
-                    word, total, found = (lang, term), 0, {}
-                found[source] = found.get(source, 0) + n
-                total += docs
-            yield pd.DataFrame(rows, columns=columns)
-        yield pd.DataFrame(kept(), columns=columns)
+    def words(rows: pa.Table) -> pa.RecordBatch:
+        starts = _starts(rows["lang"], rows["term"])
+        lengths = np.diff([*starts, len(rows)])
+        docs = np.add.reduceat(rows["docs"].to_numpy(), starts) if len(rows) else np.array([], np.int64)
+        kept = (docs >= min_docs) | (pc.binary_length(rows["term"]).to_numpy()[starts] == 0)
+        entries = rows.filter(pa.array(np.repeat(kept, lengths))).combine_chunks()
+        ends = pa.array(np.cumsum([0, *lengths[kept]]), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.concat_arrays(entries[c].chunks or [pa.array([], entries[c].type)])) for c in ("source", "n")]
+        first = rows.take(pa.array(starts[kept], pa.int64()))
+        return pa.RecordBatch.from_arrays([*(pa.concat_arrays(first[c].chunks or [pa.array([], pa.string())]) for c in ("lang", "term")), *lists], ["lang", "term", "sources", "counts"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_word = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if open_word is None else pa.concat_tables([open_word, rows])
+            if not len(rows):
+                continue
+            # One row for each source of a word, so a word never holds more rows than there are sources.
+            starts = _starts(rows["lang"], rows["term"], rows["source"])
+            sums = [pa.array(np.add.reduceat(rows[c].to_numpy(), starts)) for c in ("n", "docs")]
+            rows = pa.table([*(rows[c].take(pa.array(starts)) for c in _RUN[:3]), *sums], _RUN)
+            last = int(_starts(rows["lang"], rows["term"])[-1])
+            yield words(rows.slice(0, last))
+            open_word = rows.slice(last)
+        if open_word is not None:
+            yield words(open_word)
 
     shards = runs.repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
-    return shards.mapInPandas(merge, "lang string, term string, sources array<string>, counts array<bigint>")
+    return shards.mapInArrow(merge, "lang string, term string, sources array<string>, counts array<bigint>")
 
 
 def share(n: np.ndarray, size: np.ndarray) -> np.ndarray:
