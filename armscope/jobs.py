@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armscope.analysis import Analysis
-from armscope.operators import audit, calibration, clusters, describe, funnel, history, identity, inference, scorecard
+from armscope.operators import adjusted, anytime, audit, calibration, clusters, describe, funnel, history, identity, inference, scorecard, waiting
 from armscope.operators.metrics import BOOLEAN, CONTINUOUS
 from armscope.operators.scorecard import FIRST_DAY_EVENT_SHARE, OVERALL_METRICS
 from armscope.sources.readers import read_property_snapshots, read_user_properties_raw
@@ -24,6 +24,8 @@ def _analysis(spark: SparkSession, folder: str) -> Analysis:
     return Analysis.from_folder(spark, folder)
 
 
+#: First and last day of the default experiment.
+STARTED, ENDED = dt.datetime(2026, 3, 2), dt.datetime(2026, 4, 13)
 #: End of the default experiment's property snapshots, and the day its trials are scored.
 OBSERVED_UNTIL = dt.datetime(2026, 7, 13)
 SCORING_TIME = dt.datetime(2026, 4, 13)
@@ -545,9 +547,28 @@ def scorecard_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 def ltv_at_equal_age(spark: SparkSession, folder: str, observed_until: dt.datetime = OBSERVED_UNTIL) -> DataFrame:
     a = _analysis(spark, folder)
+    return history.ltv_at_equal_age(a.entities, _known_properties(spark, folder), observed_until, experiment=a.experiment)
+
+
+def _known_properties(spark: SparkSession, folder: str) -> DataFrame:
     snapshots = read_property_snapshots(spark, _table(folder, "property_snapshots"))
-    known = history.periods(history.settle_snapshots(snapshots))
-    return history.ltv_at_equal_age(a.entities, known, observed_until, experiment=a.experiment)
+    return history.periods(history.settle_snapshots(snapshots))
+
+
+def anytime_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return anytime.anytime_scorecard(a.entities, a.milestones, _known_properties(spark, folder), experiment=a.experiment)
+
+
+def adjusted_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return adjusted.adjusted_scorecard(adjusted.with_mean_ltv(a.sourced_entities, a.properties), experiment=a.experiment)
+
+
+def time_to_subscribe_curves(spark: SparkSession, folder: str, started: dt.datetime = STARTED, now: dt.datetime = ENDED) -> DataFrame:
+    a = _analysis(spark, folder)
+    times = waiting.waiting_times(a.entities, a.milestones, started, now, a.experiment)
+    return waiting.waiting_curves(times, (now - started).days, a.experiment)
 
 
 def property_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

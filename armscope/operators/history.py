@@ -38,6 +38,22 @@ def periods(settled: DataFrame) -> DataFrame:
     )
 
 
+def value_at(moments: DataFrame, history: DataFrame) -> DataFrame:
+    """``moments`` with the lifetime value (``ltv``) of each ``user_id`` as it stood at ``moment``; 0 if unknown.
+
+    Joined on ``entity_id``, which is the ``user_id`` where there is one, so anonymous entities don't share one NULL key.
+    """
+    found = moments.alias("m").join(
+        history.select("user_id", "valid_from", "valid_to", "ltv").alias("h"),
+        F.col("m.user_id").isNotNull()
+        & (F.col("m.entity_id") == F.col("h.user_id"))
+        & (F.col("h.valid_from") <= F.col("moment"))
+        & (F.col("h.valid_to").isNull() | (F.col("moment") < F.col("h.valid_to"))),
+        "left",
+    )
+    return found.select("m.*", F.coalesce("h.ltv", F.lit(0.0)).alias("ltv"))
+
+
 def ltv_at_equal_age(
     entities: DataFrame,
     history: DataFrame,
@@ -54,16 +70,8 @@ def ltv_at_equal_age(
     moments = arms.select(
         "entity_id", "user_id", "treatment", "first_exposed_at", F.explode(F.array(*map(F.lit, ages))).alias("age_days")
     ).withColumn("moment", F.col("first_exposed_at") + F.make_dt_interval("age_days"))
-    # Joined on entity_id, which is the user_id where there is one, so anonymous entities don't share one NULL key.
-    valued = moments.where(F.col("moment") <= F.lit(observed_until).cast("timestamp_ntz")).alias("m").join(
-        history.select("user_id", "valid_from", "valid_to", "ltv").alias("h"),
-        F.col("m.user_id").isNotNull()
-        & (F.col("m.entity_id") == F.col("h.user_id"))
-        & (F.col("h.valid_from") <= F.col("moment"))
-        & (F.col("h.valid_to").isNull() | (F.col("moment") < F.col("h.valid_to"))),
-        "left",
-    )
-    value = F.coalesce("ltv", F.lit(0.0))
+    valued = value_at(moments.where(F.col("moment") <= F.lit(observed_until).cast("timestamp_ntz")), history)
+    value = F.col("ltv")
     columns = []
     for arm, side in ((experiment.control, "ctrl"), (experiment.test, "test")):
         of_arm = F.when(F.col("treatment") == arm, value)
