@@ -48,7 +48,7 @@ class Analysis:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return identity.exposure_summary(self.exposures, self.experiment.clean_arms)
+        return identity.shared_summary(identity.exposure_summary(self.exposures, self.experiment.clean_arms))
 
     @cached_property
     def links(self) -> DataFrame:
@@ -82,8 +82,8 @@ class Analysis:
     def sourced_entities(self) -> DataFrame:
         """``entities`` plus the campaign source (``utm_source``) of each entity's earliest exposure."""
         carried = ("utm_source",)
-        summary = identity.exposure_summary(self.exposures, self.experiment.clean_arms, carried)
-        resolved = identity.resolve_from(summary, self.links, self.clean, carried)
+        summary = identity.shared_summary(identity.exposure_summary(self.exposures, self.experiment.clean_arms, carried))
+        resolved = identity.resolve_from(summary, self.links, identity.clean_users_from(summary, self.links), carried)
         return identity.entity_table_from(resolved, self.flags)
 
     @cached_property

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,10 +36,14 @@ def matured_units(entities: DataFrame, milestones: DataFrame, history: DataFrame
     return valued.select("entity_id", "treatment", "moment", "ltv", *flags)
 
 
-def anytime_scorecard(
-    entities: DataFrame, milestones: DataFrame, history: DataFrame, age_days: int = 14, expected_effect: float = 0.05, experiment: Experiment = DEFAULT
-) -> DataFrame:
-    """One row per metric and day on which units reach ``age_days``, over all units that have reached it by then.
+def anytime_scorecard(entities: DataFrame, milestones: DataFrame, history: DataFrame, age_days: int = 14, experiment: Experiment = DEFAULT) -> DataFrame:
+    """The flagship metrics of all units that have reached ``age_days`` since first exposure, as of each day."""
+    units = matured_units(entities, milestones, history, age_days, experiment)
+    return compare_daily(units.withColumn("look_date", F.to_date("moment")), METRICS, experiment=experiment)
+
+
+def compare_daily(units: DataFrame, metrics: Sequence[Metric], expected_effect: float = 0.05, experiment: Experiment = DEFAULT) -> DataFrame:
+    """One row per metric and ``look_date`` of the units, over all units up to that day.
 
     The intervals form a confidence sequence (a normal mixture): with no effect, at most a share of
     ``1 - experiment.confidence`` of experiments ever exclude 0, on whichever day one stops. They are
@@ -47,9 +52,8 @@ def anytime_scorecard(
 
     Units are added up once per day; the running totals are those of a few hundred rows.
     """
-    units = matured_units(entities, milestones, history, age_days, experiment).withColumn("look_date", F.to_date("moment"))
-    moments = cumulative_moments(units, METRICS, "look_date", experiment.arms)
-    compared = compare_arms(moments, METRICS, ("look_date",), experiment).coalesce(1)
+    moments = cumulative_moments(units, metrics, "look_date", experiment.arms)
+    compared = compare_arms(moments, metrics, ("look_date",), experiment).coalesce(1)
     n_ctrl, n_test = F.col("num_customers_ctrl"), F.col("num_customers_test")
     sizes = [F.when(n >= 2, n.cast("double")) for n in (n_ctrl, n_test)]
     error = F.sqrt(F.col("stddev_metric_value_ctrl") ** 2 / sizes[0] + F.col("stddev_metric_value_test") ** 2 / sizes[1])
