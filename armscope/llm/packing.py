@@ -7,6 +7,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -48,6 +49,8 @@ class TokenCounter:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.known: dict[str, bytes | None] = {}
+        # Punctuation and words at a line's start come up again and again.
+        self.merge_again = lru_cache(1 << 16)(self.merge)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -68,15 +71,18 @@ class TokenCounter:
             if not chunk or chunk[-1].isspace():
                 known[chunk] = None
                 continue
+            if chunk.isalpha():
+                known[chunk] = self.merge(f" {chunk}")
+                continue
             lines = [_WORD.fullmatch(line) for line in chunk.split("\n")]
             if not all(lines):
                 others.append(chunk)
                 continue
             word, marks = lines[0].groups()
             first = known.get(word) or known.setdefault(word, self.merge(f" {word}"))
-            ids = [first, self.merge(marks)] if marks else [first]
+            ids = [first, self.merge_again(marks)] if marks else [first]
             for line in lines[1:]:
-                ids += [self.merge("\n"), self.merge(line[1]), self.merge(line[2])]
+                ids += map(self.merge_again, ("\n", *line.groups()))
             known[chunk] = b"".join(ids)
         known.update(zip(others, self.encode([f" {c}" for c in others])))
 
