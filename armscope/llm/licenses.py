@@ -145,23 +145,25 @@ def match_notices(files: DataFrame, id_col: str = "path", text: str = "text", th
     units = (
         files.select(F.col(id_col).alias("path"), F.col(text).alias("body"))
         .where(F.col("body").rlike(needed))
-        .select("path", "body", split(F.regexp_replace("body", _COMMENT_WORD, "")).alias("terms"), F.monotonically_increasing_id().alias("row"))
-        .select("path", "row", F.posexplode(F.concat(lines, passages, whole)).alias("unit", "of"))
+        .select("path", "body", split(F.regexp_replace("body", _COMMENT_WORD, "")).alias("terms"))
+        .select("path", F.explode(F.concat(lines, passages, whole)).alias("of"))
+        .withColumn("unit", F.monotonically_increasing_id())
     )
-    key = ["path", "row", "unit"]
+    # All that follows groups by unit, so the terms move once.
     terms = (
-        units.select(*key, "of.first", "of.last", F.explode("of.terms").alias("term"))
-        .groupBy(*key, "first", "last", "term")
+        units.select("path", "unit", "of.first", "of.last", F.explode("of.terms").alias("term"))
+        .repartition("unit")
+        .groupBy("path", "unit", "first", "last", "term")
         .agg(F.count("*").alias("n"))
         .join(F.broadcast(rarities), F.col("term") == F.col("known"), "left")
         .withColumn("value", (1 + F.log("n")) * F.coalesce("rarity", F.lit(unknown)))
     )
-    norms = terms.groupBy(key).agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
+    norms = terms.groupBy("unit").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
     scores = (
         terms.join(F.broadcast(weights), (F.col("term") == F.col("weighed")) & F.col("template").between(F.col("first"), F.col("last")))
-        .groupBy(*key, "template", "license")
+        .groupBy("path", "unit", "template", "license")
         .agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
-        .join(norms, key)
+        .join(norms, "unit")
         .select("path", "license", F.round(F.col("dot") / F.col("norm"), 9).alias("score"))
         .where(F.col("score") >= threshold)
     )
