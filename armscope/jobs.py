@@ -453,11 +453,12 @@ def dashboard_export(spark: SparkSession, folder: str, output: str | None = None
 
 def experiment_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     from armscope.plans import tables
+    from armscope.plans.storage import newest
 
     a = _analysis(spark, folder)
     run = _job_folder(spark, "experiment_report", folder, output)
     entities = tables.build_analysis_tables(a.inputs, f"{run}/tables", a.experiment, stitched=False)
-    users = spark.read.parquet(f"{run}/tables/users")
+    users = newest(spark, f"{run}/tables/users")
     return tables.experiment_report(entities, users, a.properties, a.specs, f"{run}/report", a.experiment)
 
 

@@ -1,8 +1,7 @@
 """Where and how analysis tables are stored.
 
-Tables are Parquet folders. A rerun replaces a table instead of adding to it.
-Tables maintained batch by batch are *versioned*: version ``n`` lives in
-``<path>/v=<n>`` and counts as committed once Spark's ``_SUCCESS`` marker exists,
+Tables are *versioned*, and the newest version counts. Version ``n`` lives in
+``<path>/v=<n>`` and is committed once Spark's ``_SUCCESS`` marker exists,
 so a reader never sees a half-written version and a replayed batch rewrites its
 own version from the previous committed one. Listing uses the Hadoop file system
 of the path, so the same code works on local disk, HDFS or object stores.
@@ -28,35 +27,24 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` to ``path``, replacing an earlier run's table, and return the stored table.
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table at ``path`` and return the stored rows.
 
-    The new table is complete before it takes the place of the old one, so a failed job
-    leaves the old one as it was. The old one moves to ``_replaced`` beside it, where
-    running readers still find its files; clear that folder when none is left.
+    Earlier versions stay where they are, so results returned before can still be read; clear
+    them when nobody needs them. A failed job leaves the last version as the newest.
     Reading the stored copy back cuts the lineage: later steps restart from the
     files, not from the inputs, if an executor is lost.
     """
-    path = path.rstrip("/")
-    parent, name = path.rsplit("/", 1)
-    run = uuid.uuid4().hex
-    fresh = f"{parent}/_fresh/{name}-{run}"
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(fresh)
-    fs, target, jvm = _fs(df.sparkSession, path)
-    if fs.exists(target):
-        old = jvm.org.apache.hadoop.fs.Path(f"{parent}/_replaced/{name}-{run}")
-        fs.mkdirs(old.getParent())
-        _move(fs, target, old)
-    _move(fs, jvm.org.apache.hadoop.fs.Path(fresh), target)
-    return df.sparkSession.read.parquet(path)
-
-
-def _move(fs, source, target) -> None:
-    if not fs.rename(source, target):
-        raise OSError(f"could not move {source} to {target}")
+    table = VersionedTable(df.sparkSession, path)
+    return table.write(df, (table.latest() or 0) + 1)
+
+
+def newest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that :func:`replace_table` has stored."""
+    found = VersionedTable(spark, path).read()
+    if found is None:
+        raise FileNotFoundError(f"no table is stored at {path}")
+    return found
 
 
 def _fs(spark: SparkSession, path: str):

@@ -19,7 +19,6 @@ from armscope.plans.storage import replace_table
 from armscope.sources import schemas
 from armscope.sources.readers import (
     ExperimentInputs,
-    check_parts,
     parse_user_properties,
     read_exposures,
     read_milestones,
@@ -34,14 +33,12 @@ def load_exposures(spark: SparkSession, source: str, target: str) -> DataFrame:
     Fails on a missing or mistyped column, or (while writing) on a NULL
     ``anonymous_id``. Repeats are kept.
     """
-    check_parts(spark, source, schemas.EXPOSURES, "exposures")
     rows = require_filled(read_exposures(spark, source), "anonymous_id", "exposures")
     return replace_table(rows, target)
 
 
 def load_milestones(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Validate raw milestones against the fixed schema and store them unchanged."""
-    check_parts(spark, source, schemas.MILESTONES, "milestones")
     rows = require_filled(read_milestones(spark, source), "anonymous_id", "milestones")
     return replace_table(rows, target)
 
@@ -55,7 +52,6 @@ def load_user_properties(spark: SparkSession, source: str, target: str) -> DataF
     ``<target>/duplicate_users`` (``user_id, n_rows`` of users with several rows).
     Returns the typed table.
     """
-    check_parts(spark, source, schemas.USER_PROPERTIES_RAW, "user_properties")
     raw = require_filled(read_user_properties_raw(spark, source), "user_id", "user_properties")
     base = target.rstrip("/")
     typed = replace_table(parse_user_properties(raw), f"{base}/user_properties")

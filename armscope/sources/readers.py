@@ -8,6 +8,7 @@ are converted to ``timestamp_ntz``; any other type difference is an error.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,10 @@ from armscope.functions.parsing import parse_decimal_text
 from armscope.sources import schemas
 
 
+#: File footers that are read at once.
+FOOTERS = 32
+
+
 class SchemaMismatch(ValueError):
     """A raw input lacks a required column or carries it with the wrong type."""
 
@@ -65,26 +70,35 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
 
 
 def check_parts(spark: SparkSession, path: str, schema: StructType, table: str) -> None:
-    """Raise :class:`SchemaMismatch` if any part file of ``path`` lacks a column of ``schema``.
+    """Raise :class:`SchemaMismatch` if any part file of ``path`` (or of what the pattern matches) lacks a column.
 
     Spark takes the schema from one part and reads a column that another part lacks as NULL.
-    Only file footers are read.
+    Only file footers are read, :data:`FOOTERS` at a time.
     """
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
-    files = root.getFileSystem(conf).listFiles(root, True)
-    while files.hasNext():
-        part = files.next().getPath()
-        if part.getName()[0] in "._":
-            continue
-        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
-            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(part, conf)
-        )
-        found = {f.getName().lower() for f in reader.getFooter().getFileMetaData().getSchema().getFields()}
-        reader.close()
-        missing = [f.name for f in schema.fields if f.name.lower() not in found]
-        if missing:
-            raise SchemaMismatch(f"{table}: missing column {', '.join(missing)} in {part}")
+    fs = root.getFileSystem(conf)
+    parts = []
+    for found in fs.globStatus(root) or []:
+        files = fs.listFiles(found.getPath(), True)
+        while files.hasNext():
+            part = files.next().getPath()
+            if part.getName()[0] not in "._":
+                parts.append(part)
+    needed = [f.name for f in schema.fields]
+
+    def missing(part) -> list[str]:
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(part, conf))
+        try:
+            columns = {f.getName().lower() for f in reader.getFooter().getFileMetaData().getSchema().getFields()}
+        finally:
+            reader.close()
+        return [name for name in needed if name.lower() not in columns]
+
+    with ThreadPoolExecutor(FOOTERS) as pool:
+        for part, lacking in zip(parts, pool.map(missing, parts)):
+            if lacking:
+                raise SchemaMismatch(f"{table}: missing column {', '.join(lacking)} in {part}")
 
 
 def require_filled(df: DataFrame, column: str, table: str) -> DataFrame:
@@ -101,11 +115,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType, table: str, v
     """Read a Parquet table bound to ``schema``.
 
     With ``validate`` the file schema is inferred (one small footer-reading job)
-    and checked by :func:`conform`, so a renamed column is an error. Without it the
+    and checked by :func:`conform`, and every part file must have all columns, so a
+    renamed column is an error in whichever file it is. Without it the
     fixed schema is handed to the reader, which plans no job but reads a missing column
     as NULL; use it only for tables that a loader has stored.
     """
     if validate:
+        check_parts(spark, path, schema, table)
         return conform(spark.read.parquet(path), schema, table)
     return spark.read.schema(schema).parquet(path)
 

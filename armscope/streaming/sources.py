@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from armscope.sources import schemas
+from armscope.sources.readers import check_parts
 
 
 def file_stream(
@@ -15,7 +16,11 @@ def file_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``)."""
+    """Parquet files arriving in ``folder`` (optionally only names matching ``file_glob``).
+
+    Files that are there at the start must have all columns; those that arrive later are read as they are.
+    """
+    check_parts(spark, folder, schema, folder)
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

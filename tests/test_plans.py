@@ -12,6 +12,7 @@ from armscope.operators.audit import DuplicateEntityRows
 from armscope.plans import tables
 from armscope.plans.upsert import conflicting_users, current_user_properties, merge_user_properties
 from armscope.sources import schemas
+from armscope.plans.storage import newest
 from armscope.sources.readers import SchemaMismatch, parse_user_properties, read_inputs
 
 from .compare import _canon
@@ -62,10 +63,10 @@ def test_user_properties_quarantine(spark, data_root, scratch):
     typed = tables.load_user_properties(spark, source, scratch)
     raw = spark.read.parquet(source)
     assert typed.count() == raw.count()
-    quarantine = spark.read.parquet(f"{scratch}/ltv_quarantine")
+    quarantine = newest(spark, f"{scratch}/ltv_quarantine")
     texts = {r.ltv_text for r in quarantine.collect()}
     assert "N/A" in texts and "NaN" in texts and not any(t.strip().startswith("-") for t in texts if t.strip())
-    duplicates = spark.read.parquet(f"{scratch}/duplicate_users")
+    duplicates = newest(spark, f"{scratch}/duplicate_users")
     assert duplicates.where(F.col("n_rows") < 2).count() == 0
 
 
@@ -77,8 +78,8 @@ def test_build_analysis_tables_is_rerunnable(spark, data_root, scratch):
     a = Analysis(inputs)
     assert first == rows_of(a.entities)
     for name in tables.TABLES:
-        assert spark.read.parquet(f"{scratch}/{name}").count() > 0
-    assert rows_of(spark.read.parquet(f"{scratch}/users")) == rows_of(a.users)
+        assert newest(spark, f"{scratch}/{name}").count() > 0
+    assert rows_of(newest(spark, f"{scratch}/users")) == rows_of(a.users)
 
 
 def test_duplicate_entity_rows_are_reported(spark, scratch):

@@ -51,6 +51,23 @@ def test_loader_run_twice_leaves_one_table(spark, data_root):
     assert rows[0] == rows[1] == pq.read_table(f"{data_root}/odd/exposures.parquet").num_rows
 
 
+def test_a_result_can_be_read_after_a_rerun(spark, data_root, scratch):
+    first = jobs.load_user_properties(spark, f"{data_root}/odd", f"{scratch}/out")
+    second = jobs.load_user_properties(spark, f"{data_root}/sf0.001", f"{scratch}/out")
+    assert first.count() == pq.read_table(f"{data_root}/odd/user_properties.parquet").num_rows
+    assert second.count() == pq.read_table(f"{data_root}/sf0.001/user_properties.parquet").num_rows
+
+
+@pytest.mark.parametrize("part", [0, 1])
+@pytest.mark.parametrize("name", ["id_volume", "stream_ingest_exposures"])
+def test_a_part_without_a_column_stops_queries_and_streams(spark, data_root, scratch, name, part):
+    parts = as_parts(f"{data_root}/odd", f"{scratch}/parts")
+    path = f"{parts}/exposures.parquet/part-{part}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(["treatment"]), path)
+    with pytest.raises(SchemaMismatch):
+        getattr(jobs, name)(spark, parts)
+
+
 @pytest.mark.parametrize("part", [0, 1])
 def test_loader_rejects_a_part_without_a_column(spark, data_root, scratch, part):
     parts = as_parts(f"{data_root}/odd", f"{scratch}/parts", tables=("exposures",))
