@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armscope.llm.tables import held, sampled
@@ -26,6 +26,11 @@ def _chunks(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_SPLIT).split()
 
 
+def _has_letter(text: str) -> bool:
+    """Whether there is a letter; the pattern also takes signs such as ½ for one."""
+    return any(any(map(str.isalpha, found[0])) for found in _LETTERS.finditer(text))
+
+
 def vocabulary(path: str) -> list[str]:
     """Pieces of letters in a SentencePiece model, ``▁`` marking the start of a word."""
     from sentencepiece import SentencePieceProcessor
@@ -105,7 +110,8 @@ class PieceModel:
     def learn(self, counts: list[dict[str, int]], passes: int = 3, smoothing: float = 0.1) -> PieceModel:
         """Estimate piece probabilities from word counts per language by expectation-maximisation."""
         for k, words in enumerate(counts):
-            known = [(n, min(len(word), self.part) + 2, [(e >> 6 & 63, e & 63, (e >> 12) - 1) for e in self.lattice(word[: self.part])]) for word, n in words.items()]
+            parts = ((word[at : at + self.part], n) for word, n in words.items() for at in range(0, len(word), self.part))
+            known = [(n, len(part) + 2, [(e >> 6 & 63, e & 63, (e >> 12) - 1) for e in self.lattice(part)]) for part, n in parts]
             chance = self.chance[:, k].copy()
             for _ in range(passes):
                 seen, price = np.full(len(chance), smoothing).tolist(), chance.tolist()
@@ -163,7 +169,7 @@ class Scorer:
             self._learn(missing[k : k + 5_000])
         out = []
         for text, words in zip(texts, split):
-            if not text or not self.model.languages or not _LETTERS.search(text):
+            if not text or not self.model.languages or not _has_letter(text):
                 out.append((UNDETERMINED, 0.0))
                 continue
             total = self.scores[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].sum(axis=0)
@@ -172,19 +178,18 @@ class Scorer:
         return out
 
 
-def fit(docs: DataFrame, pieces: str, usable: Column | None = None, text: str = "text", lang: str = "lang", id_col: str = "doc_id", per_language: int = 400, words: int = 8000) -> PieceModel:
+def fit(docs: DataFrame, pieces: str, usable: Column | None = None, text: str = "text", lang: str = "lang", id_col: str = "doc_id", per_language: int = 400) -> PieceModel:
     """Learn piece probabilities from documents of known language.
 
-    Learns from about ``per_language`` documents of each language, chosen by a hash of their
-    id, and from their ``words`` commonest words; both bound what reaches Spark's driver.
+    Learns from every word of about ``per_language`` documents of each language, chosen by a hash
+    of their id; only the distinct words of these reach Spark's driver.
     ``usable`` limits the rows that may be learned from. Rows without a language or text
     teach nothing; without any, the model knows no language.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where((F.lit(True) if usable is None else usable) & F.col("lang").isNotNull())
     some = sampled(known, F.col("id"), F.col("lang"), per_language)
     split = some.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    rows = split.groupBy("lang", "word").agg(F.count("*").alias("n")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= words).collect()
+    rows = split.groupBy("lang", "word").agg(F.count("*").alias("n")).orderBy("lang", "word").collect()
     counts: dict[str, dict[str, int]] = {}
     for row in rows:
         counts.setdefault(row["lang"], {})[row["word"]] = row["n"]

@@ -98,7 +98,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label:
 
 
 def apply_rules(docs: DataFrame, model: BoostedTrees, column: str, threshold: float = 0.3, least_words: int = 50, most_repeated: int = 50, text: str = "text") -> DataFrame:
-    """Add ``column``, a struct of each text's counts, ``base_failed``, ``score`` and ``kept``.
+    """Add ``column``, a struct of each text's counts, ``base_failed``, ``kept`` and ``score``.
 
     A text fails the base rules with fewer than ``least_words`` words, or with more than
     ``most_repeated`` percent of its words in repeated 3-word windows. One that passes them
@@ -108,13 +108,14 @@ def apply_rules(docs: DataFrame, model: BoostedTrees, column: str, threshold: fl
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = COUNTS[:5]
 
-    @F.pandas_udf(", ".join(f"{c} bigint" for c in names) + ", base_failed boolean, score double, kept boolean")
+    @F.pandas_udf(", ".join(f"{c} bigint" for c in names) + ", base_failed boolean, kept boolean, score double")
     def judge(texts: pd.Series) -> pd.DataFrame:
         counts = np.array([document_counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS))
         out = pd.DataFrame(counts[:, : len(names)], columns=list(names))
         out["base_failed"] = (out["n_words"] < least_words) | (100 * out["n_repeat_words"] > most_repeated * out["n_words"])
-        out["score"] = shared.value.score(as_features(counts))
-        out["kept"] = ~out["base_failed"] & (out["score"] >= threshold)
+        score = shared.value.score(as_features(counts))
+        out["kept"] = ~out["base_failed"] & (score >= threshold)
+        out["score"] = score
         return out
 
     return docs.withColumn(column, judge(F.col(text)))

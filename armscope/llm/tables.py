@@ -53,7 +53,8 @@ def sampled(df: DataFrame, key: Column, groups: Column | None, limit: int) -> Da
     name, share = fresh_name(df, "sample_group"), fresh_name(df, "sample_share")
     grouped = df.withColumn(name, groups)
     shares = grouped.groupBy(name).agg((F.lit(float(limit)) / F.count("*")).alias(share)).withColumnRenamed(name, f"{name}_of")
-    return grouped.join(shares, grouped[name].eqNullSafe(shares[f"{name}_of"])).where(point < F.col(share)).select(df.columns)
+    # One row a group; dealing all rows by group would send a common one to a single task.
+    return grouped.join(F.broadcast(shares), grouped[name].eqNullSafe(shares[f"{name}_of"])).where(point < F.col(share)).select(df.columns)
 
 
 _held: dict[str, object] = {}

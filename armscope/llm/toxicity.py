@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armscope.llm.quality import calibrate
-from armscope.llm.statistics import labelled_texts
+from armscope.llm.statistics import labelled_texts, sampling_shift
 from armscope.llm.tables import held
 
 #: Letters that a sign may stand for in disguised spelling.
@@ -200,23 +200,28 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label:
     column ``id``). Only words in at least two toxic ones reach Spark's driver. How their
     weights combine is learned from the same documents, each without its own evidence.
     """
-    spelling = Spelling.of(docs)
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast(spelling)
     texts = labelled_texts(docs, labels, label, limit, usable)
+    sizes = {r["label"]: r["n"] for r in texts.groupBy("label").agg(F.count("*").alias("n")).collect()}
 
-    @F.pandas_udf("array<string>")
-    def split(bodies: pd.Series) -> pd.Series:
-        return pd.Series([sorted(distinct_words(t, shared.value)) for t in bodies])
+    def counted(spelling: Spelling) -> ToxicWords:
+        """The words as this spelling reads them."""
+        shared = context.broadcast(spelling)
 
-    sizes = {r["label"]: r["n"] for r in texts.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    toxic = F.sum("label")
-    rows = texts.select("label", F.explode(split("text")).alias("word")).groupBy("word").agg(toxic.alias("toxic"), (F.count("*") - toxic).alias("clean")).where("toxic > 1").collect()
-    words = ToxicWords({r["word"]: (r["clean"], r["toxic"]) for r in rows}, sizes.get(0, 0), sizes.get(1, 0), spelling)
+        @F.pandas_udf("array<string>")
+        def split(bodies: pd.Series) -> pd.Series:
+            return pd.Series([sorted(distinct_words(t, shared.value)) for t in bodies])
+
+        toxic = F.sum("label")
+        found = texts.select("label", F.explode(split("text")).alias("word")).groupBy("word")
+        rows = found.agg(toxic.alias("toxic"), (F.count("*") - toxic).alias("clean")).where("toxic > 1").collect()
+        return ToxicWords({r["word"]: (r["clean"], r["toxic"]) for r in rows}, sizes.get(0, 0), sizes.get(1, 0), spelling)
+
+    words = counted(Spelling.of(docs))
     if not words.clean or not words.toxic:
         return words
-    spelling = spelling.knowing(words.counts, (w for w in words.counts if words.weight(w)))
-    words = replace(words, spelling=spelling)
+    # Known toxic words change how texts are read, so the words are counted again.
+    words = counted(words.spelling.knowing(words.counts, (w for w in words.counts if words.weight(w))))
     known = context.broadcast(words)
 
     @F.pandas_udf("array<double>")
@@ -225,11 +230,9 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label:
         return pd.Series([model.features(np.array([model.weight(w, c) for w in distinct_words(t, model.spelling)]), len((t or "").split())) for t, c in zip(bodies, classes)])
 
     table = np.array(sorted([*r[0], r[1]] for r in texts.select(features("text", "label"), "label").collect()))
-    # Classes are sampled apart, so the constant is put right for how common they are.
-    shares = {r[0]: r[1] for r in labels.where(F.col(label).isNotNull()).groupBy(F.col(label).cast("int")).count().collect()}
     weights = calibrate(table[:, :-1], table[:, -1])
-    weights[-1] += np.log(shares[1] / shares[0]) - np.log(words.toxic / words.clean)
-    return ToxicWords(words.counts, words.clean, words.toxic, spelling, weights)
+    weights[-1] += sampling_shift(labels, table[:, -1], label, usable)
+    return replace(words, weights=weights)
 
 
 class Reader:
