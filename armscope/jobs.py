@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armscope.analysis import Analysis
-from armscope.operators import adjusted, anytime, audit, calibration, clusters, describe, funnel, history, identity, inference, scorecard, waiting
+from armscope.operators import adjusted, anytime, audit, breaks, calibration, clusters, credit, describe, funnel, history, identity, inference, pooled, scorecard, uplift, waiting
 from armscope.operators.metrics import BOOLEAN, CONTINUOUS
 from armscope.operators.scorecard import FIRST_DAY_EVENT_SHARE, OVERALL_METRICS
 from armscope.sources.readers import read_property_snapshots, read_user_properties_raw
@@ -566,6 +566,30 @@ def adjusted_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return adjusted.adjusted_scorecard(adjusted.with_mean_ltv(a.sourced_entities, a.properties), experiment=a.experiment)
 
 
+def assignment_breaks(spark: SparkSession, folder: str, started: dt.datetime = STARTED, ended: dt.datetime = ENDED) -> DataFrame:
+    a = _analysis(spark, folder)
+    return breaks.assignment_breaks(a.exposures, started, ended, experiment=a.experiment)
+
+
+def uplift_tree(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    from armscope.plans.storage import replace_table
+
+    a = _analysis(spark, folder)
+    rows, tree = uplift.grow_tree(uplift.unit_counts(a.sourced_entities, experiment=a.experiment))
+    replace_table(tree, f"{_job_folder(spark, 'uplift_tree', folder, output)}/tree")
+    return uplift.segment_effects(rows, a.experiment)
+
+
+def campaign_effects_pooled(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return pooled.campaign_effects(a.sourced_entities, experiment=a.experiment)
+
+
+def campaign_credit(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return credit.campaign_credit(a.exposures, a.milestones)
+
+
 def time_to_subscribe_curves(spark: SparkSession, folder: str, started: dt.datetime = STARTED, now: dt.datetime = ENDED) -> DataFrame:
     a = _analysis(spark, folder)
     times = waiting.waiting_times(a.entities, a.milestones, started, now, a.experiment)
