@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -32,6 +32,7 @@ _WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 #: Byte-level vocabularies write bytes that can't be seen as characters from 256 on.
 _SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _VISIBLE = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _SEEN)}
+_SPACE = chr(_VISIBLE[32])
 
 
 class TokenCounter:
@@ -57,8 +58,10 @@ class TokenCounter:
 
     def merge(self, piece: str) -> bytes:
         """Ids of a piece that the vocabulary's splitter would leave whole."""
-        found = [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(_VISIBLE))]
-        return struct.pack(f"<{len(found)}I", *found)
+        # Of printable ASCII characters, only the space is written otherwise.
+        plain = piece.isascii() and piece.isprintable()
+        written = piece.replace(" ", _SPACE) if plain else piece.encode().decode("latin-1").translate(_VISIBLE)
+        return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
 
     def learn(self, chunks: list[str]) -> None:
         """Remember the ids of chunks, each as it stands behind a space.
@@ -91,10 +94,7 @@ class TokenCounter:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [text.split(" ") for text in texts]
-        new: set[str] = set()
-        for chunks in split:
-            new.update(set(chunks).difference(self.known))
-        missing = sorted(new)
+        missing = list(set().union(*split).difference(self.known))
         for k in range(0, len(missing), 5000):
             self.learn(missing[k : k + 5000])
         heads = self.encode([chunks[0] for chunks in split])
