@@ -188,7 +188,8 @@ def fit(docs: DataFrame, pieces: str, usable: Column | None = None, text: str =
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where((F.lit(True) if usable is None else usable) & F.col("lang").isNotNull())
     some = sampled(known, F.col("id"), F.col("lang"), per_language)
-    split = some.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
+    # Plain explode would also have Spark split the texts that aren't sampled, to see which are empty.
+    split = some.select("lang", F.explode_outer(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
     rows = split.groupBy("lang", "word").agg(F.count("*").alias("n")).orderBy("lang", "word").collect()
     counts: dict[str, dict[str, int]] = {}
     for row in rows:
