@@ -20,10 +20,11 @@ from armscope.llm.tables import held
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 #: Chunks whose weight a worker remembers before it starts afresh.
 REMEMBERED = 250_000
-#: Characters of the longest words, repeats of a character not counted.
-LONGEST = 40
 _EDGES = "\"'`.,;:!?#*$%&|<>()[]{}-_~+=/\\"
-_SPACED = re.compile(r"(?<!\S)\S(?:[ ]\S){2,}(?!\S)")
+#: Three or more pieces of one or two characters in a row, whatever white space is between them.
+_SPACED = re.compile(r"(?<!\S)\S{1,2}(?:\s+\S{1,2}){2,}(?!\S)")
+#: Stretches of a chunk between punctuation; signs that stand for letters may be part of one.
+_PART = re.compile(r"(?:[^\W_]|[$@])+")
 _RUN = re.compile(r"(.)\1*", re.DOTALL)
 _PLAIN = re.compile(r"[^\W\d_]*")
 _DOUBLE = re.compile(r"(.)\1")
@@ -61,6 +62,7 @@ class Spelling:
     telling: frozenset[str] = frozenset()
     begun: frozenset[str] = frozenset()
     outlines: frozenset[str] = frozenset()
+    outlines_begun: frozenset[str] = frozenset()
 
     @classmethod
     def of(cls, docs: DataFrame, text: str = "text") -> Spelling:
@@ -89,27 +91,50 @@ class Spelling:
     def knowing(self, words: Iterable[str], telling: Iterable[str]) -> Spelling:
         """The same model, which leaves ``words`` as they are and favours ``telling`` ones as readings."""
         ends = frozenset(telling)
-        return replace(self, known=frozenset(words), telling=ends, begun=frozenset(w[:k] for w in ends for k in range(len(w) + 1)), outlines=frozenset(map(outline, ends)))
+        outlines = frozenset(map(outline, ends))
+        begun, outlines_begun = (frozenset(w[:k] for w in whole for k in range(len(w) + 1)) for whole in (ends, outlines))
+        return replace(self, known=frozenset(words), telling=ends, begun=begun, outlines=outlines, outlines_begun=outlines_begun)
+
+    def suspects(self, parts: list[str]) -> list[tuple[int, int]]:
+        """Where ``parts``, read together, may hold a telling word: first part and past the last one.
+
+        Outlines begun at earlier parts are carried along, so the time grows with the number of parts.
+        """
+        found: list[tuple[int, int]] = []
+        begun: dict[str, int] = {}
+        for at, part in enumerate(parts):
+            more, after = outline(part), {}
+            begun.setdefault("", at)
+            for so_far, start in begun.items():
+                joined = _RUN.sub(r"\1", so_far + more)
+                if joined in self.outlines_begun:
+                    after[joined] = min(start, after.get(joined, start))
+                if joined in self.outlines:
+                    while found and found[-1][1] > start:
+                        start = min(start, found.pop()[0])
+                    found.append((start, at + 1))
+            begun = after
+        return found
 
     def restore(self, word: str) -> str:
         """The likeliest spelling behind ``word``: Viterbi over a lattice of readings.
 
         A letter reads as itself, a sign as any letter it stands for, or as nothing if it stands
-        for none or is common punctuation, and a run of one character as one or two of it. A space reads as nothing or as
-        the end of a word. States are the last two letters and, while a telling word may still
+        for none or is common punctuation, and a run of one character as one or two of it. A space or
+        punctuation reads as nothing or as the end of a word, a line feed as the end of one. States are the last two letters and, while a telling word may still
         come of it, the word so far.
         """
         # Readings are kept as links to what came before, so that long runs aren't copied.
         states: dict[tuple[int, int, str | None], tuple[float, tuple]] = {(0, 0, ""): (0.0, ())}
         for match in _RUN.finditer(word):
             run, char = match[0], match[1]
-            if char == " ":
-                options = [("", 0.0), (" ", 0.0)]
+            if char in " \n":
+                options = [("", 0.0), (" ", 0.0)][char == "\n" :]
             else:
                 readings = [(char, 0.0)] if char.isalpha() else [(r, self.change) for r in STANDS_FOR.get(char, "")]
                 options = [(r * n, cost) for r, cost in readings for n in range(1, min(len(run), 2) + 1)]
                 if not readings or char in _MAY_BE_MARKS:
-                    options.append(("", self.drop))
+                    options += [("", self.drop), (" ", 0.0)]
             after: dict[tuple[int, int, str | None], tuple[float, tuple]] = {}
             for (a, b, so_far), (score, made) in states.items():
                 for letters, cost in options:
@@ -134,23 +159,39 @@ class Spelling:
         return "".join(reversed(parts))
 
     def words(self, chunk: str) -> str:
-        """The word in a chunk of text, in lower case and restored unless it is known as it stands."""
+        """The words in a chunk of text, in lower case and restored unless known as they stand."""
         word = chunk.lower().strip(_EDGES)
         # A word without signs or repeated letters has no other reading.
         if not _SIGNS.search(chunk) and (word in self.known or _PLAIN.fullmatch(word) and not (_DOUBLE if self.known else _TRIPLE).search(word)):
             return word
         # Signs at the edges may be letters too; numbers aren't words.
         signs = chunk.lower().strip("\"`.,;:?#*%&<>[]{}")
-        if _NUMBER.fullmatch(signs) or len(_RUN.sub(r"\1", signs)) > LONGEST:
+        if _NUMBER.fullmatch(signs):
             return word
-        # Only telling words matter once they are known.
-        if self.known and outline(signs) not in self.outlines:
-            return word
-        return self.restore(signs)
+        if not self.known:
+            return " ".join(self.restore(signs).split())
+        # Only telling words matter once they are known, so the rest of a long chunk isn't decoded.
+        parts = [m.span() for m in _PART.finditer(signs)]
+        ends = [0, *(stop for _, stop in parts)]
+        starts = [*(start for start, _ in parts), len(signs)]
+        found = [self.restore(signs[ends[a] : starts[b]]) for a, b in self.suspects([signs[x:y] for x, y in parts])]
+        return " ".join(" ".join(found).split()) or word
 
     def spaced_words(self, text: str) -> list[str]:
-        """Words written with a space after each letter or sign."""
-        return [word for m in _SPACED.finditer(text) if not _NUMBER.fullmatch(m[0]) for word in self.restore(m[0].lower()).split()]
+        """Words written with white space after every letter or two.
+
+        Two pieces that are words themselves are never joined, unless both are single characters.
+        """
+        found: list[str] = []
+        for match in _SPACED.finditer(text):
+            pieces = match[0].lower().split()
+            if _NUMBER.fullmatch("".join(pieces)) or not self.known and max(map(len, pieces)) > 1:
+                continue
+            if self.known and all(b - a < 2 for a, b in self.suspects(pieces)):
+                continue
+            apart = (len(x) + len(y) > 2 and x in self.known and y in self.known for x, y in zip(pieces, pieces[1:]))
+            found += self.restore(pieces[0] + "".join(("\n" if far else " ") + y for far, y in zip(apart, pieces[1:]))).split()
+        return found
 
 
 @dataclass(frozen=True)
@@ -187,9 +228,8 @@ class ToxicWords:
 def distinct_words(text: str | None, spelling: Spelling) -> set[str]:
     """Restored words of a text."""
     body = text or ""
-    found = {spelling.words(chunk) for chunk in set(body.split())}
+    found = {word for chunk in set(body.split()) for word in spelling.words(chunk).split()}
     found.update(spelling.spaced_words(body))
-    found.discard("")
     return found
 
 
@@ -250,11 +290,9 @@ class Reader:
         for chunk in set(chunks):
             found = known.get(chunk)
             if found is None:
-                word = self.model.spelling.words(chunk)
-                weight = self.model.weight(word)
-                found = known[chunk] = (word, weight) if weight else ()
-            if found:
-                heavy[found[0]] = found[1]
+                weights = {word: self.model.weight(word) for word in self.model.spelling.words(chunk).split()}
+                found = known[chunk] = {word: weight for word, weight in weights.items() if weight}
+            heavy.update(found)
         for word in self.model.spelling.spaced_words(body):
             heavy[word] = self.model.weight(word)
         return self.model.features(np.array(list(heavy.values())), len(chunks))
