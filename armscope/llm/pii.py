@@ -16,8 +16,6 @@ from armscope.llm.tables import sampled
 KINDS = ("email", "ip", "card", "phone")
 #: Tokens that one entity may span.
 LONGEST = 24
-#: Characters read on either side of a sign of personal data.
-AROUND = 48
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Each match can only begin where a run of digits does, so a long run is read once.
@@ -25,8 +23,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_SIGN = re.compile(r"[0-9@]|[(\[{] ?at ?[)\]}]| dot ", re.IGNORECASE)
+_SIGN = re.compile(r"[0-9]+|@|[(\[{] ?at ?[)\]}]| dot ", re.IGNORECASE)
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\S\n]+|.", re.DOTALL)
+#: As many tokens of one line as an entity may span; reads the same from either end.
+_REACH = re.compile(rf"(?:[^\W\d_]++|[0-9]++|[^\S\n]++|[^\n]){{0,{LONGEST}}}+")
 _AT = re.compile(r" ?@ ?| ?[(\[{] ?at ?[)\]}] ?| at (?=\S+ dot )", re.IGNORECASE)
 _DOT = re.compile(r"\.| dot | ?[(\[{] ?dot ?[)\]}] ?", re.IGNORECASE)
 
@@ -83,7 +83,7 @@ def span_features(text: str, start: int, end: int) -> list[float]:
         float(bare and 8 <= len(digits) <= 15),
         float(cut),
         float(not span[-1].isalnum() or not (span[0].isalnum() or span[0] == "+")),
-        (end - start) / 20,
+        min(end - start, 100) / 20,
     ]
 
 
@@ -209,26 +209,38 @@ def fit(docs: DataFrame, text: str = "text", id_col: str = "doc_id", limit: int
 
     @F.pandas_udf("array<string>")
     def around(texts: pd.Series) -> pd.Series:
-        return pd.Series([[t[max(0, a - 24) : b + 24] for _, a, b in fixed_spans(t)[:8]] for t in texts])
+        return pd.Series([[t[max(0, a - 24) : b + 24] for _, a, b in fixed_spans(t)] for t in texts])
 
     some = sampled(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")), F.col("id"), None, 20 * limit).where(F.col("text").rlike("[0-9@]"))
     found = some.select(F.explode(around("text")).alias("near")).distinct().orderBy(F.xxhash64("near")).limit(stretches // 3).collect()
     return learn(examples([r[0] for r in found])[:stretches])
 
 
+def _reach_back(text: str, end: int) -> int:
+    """Where the tokens that :data:`_REACH` finds before ``end`` begin."""
+    size = 128
+    while True:
+        before = text[max(0, end - size) : end][::-1]
+        length = _REACH.match(before).end()
+        if length < len(before) or size >= end:
+            return end - length
+        size *= 8
+
+
 def find_more(text: str, known: list[Span], weights: np.ndarray) -> list[Span]:
     """Entities that the model finds outside ``known`` ones.
 
-    It reads the stretches around digits, at signs and their spelled-out forms; every entity
-    holds one of these.
+    It reads as many tokens around digits, at signs and their spelled-out forms as an entity may
+    span; every entity holds one of these.
     """
     taken = sorted((a, b) for _, a, b in known)
     stretches: list[list[int]] = []
     for sign in _SIGN.finditer(text):
-        if stretches and sign.start() - AROUND <= stretches[-1][1]:
-            stretches[-1][1] = min(len(text), sign.end() + AROUND)
+        high = _REACH.match(text, sign.end()).end()
+        if stretches and (sign.start() <= stretches[-1][1] or _reach_back(text, sign.start()) <= stretches[-1][1]):
+            stretches[-1][1] = high
         else:
-            stretches.append([max(0, sign.start() - AROUND), min(len(text), sign.end() + AROUND)])
+            stretches.append([_reach_back(text, sign.start()), high])
     found = []
     for low, high in stretches:
         for a, b in [*((a, b) for a, b in taken if b > low and a < high), (high, high)]:
