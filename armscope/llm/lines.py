@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armscope.llm.tables import fresh_name
+from armscope.llm.tables import fresh_name, stored
 
 _SPACE = " \t\n\x0b\x0c\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -50,11 +50,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "te
     once = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.explode(F.array_distinct(F.transform(F.filter(marks, lambda m: m.isNotNull()), lambda m: F.struct(m.h.alias("h"), m.g.alias("g"))))).alias("key")
     )
-    common = (
+    # Stored, so that the join below reads it as it is and Spark can split a common line's rows.
+    common = stored(
         once.groupBy(F.col("key.h").alias("h"), F.col("key.g").alias("g"))
         .agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
-        .select("h", "g", "keeper")
+        .select("h", "g", "keeper"),
+        "common-lines",
     )
     dropped = (
         placed.join(common, ["h", "g"])
