@@ -328,3 +328,32 @@ def test_wrapped_headers_and_whole_licence_files(spark):
     got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     expected = {"a/gpl.py": "GPL-3.0", "a/narrow.bat": "GPL-3.0", "a/old.py": "GPL-2.0", "a/apache.c": "Apache-2.0", "a/inside.txt": "MIT", "a/plain.txt": None, "b/COPYING": "GPL-3.0", "b/c/x.py": "GPL-3.0"}
     assert got == expected | {f"{name}/LICENSE": name for name in texts}
+
+
+def test_disguised_words_beside_punctuation_and_in_any_spacing(spark):
+    # Insults and disguises are made up for the test.
+    insults = ("stupid", "moron", "clown")
+    texts = [(k, prose(k, 60) + " as so up in it is to be " + (f" you {insults[k // 4 % 3]} " if k % 4 == 0 else "")) for k in range(400)]
+    model = toxicity.fit(table(spark, texts), spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(400)], "doc_id bigint, toxic int"))
+    far = "x" * 50 + "," + "river-" * 2000
+    for chunk in ("stupid,stop", "you/stupid", "river...$tup1d!", f"{far}stupid", "st*up*id,river"):
+        assert "stupid" in model.spelling.words(chunk).split(), chunk
+    for text in ("st up id", "s  t  u  p  i  d", "s\nt\nu\np\ni\nd", "is it st up id to be"):
+        assert "stupid" in model.spelling.spaced_words(text), text
+    assert not set(model.spelling.spaced_words("as so up in it is to be " * 50)) & set(insults)
+    new = [(1, "quiet river,stupid/lamp"), (2, "mo ro n in the garden"), (3, "as so up in it, is to be/river")]
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table(spark, new), model, "score").collect()}
+    assert min(scores[1], scores[2]) >= 0.3 > scores[3]
+
+
+def test_long_names_are_covered_whole(spark):
+    # Addresses are made up for the test.
+    docs = table(spark, [(k, f"{prose(k, 20)} jo{k}.doe@mail.example.com {prose(k + 1, 20)}") for k in range(80)])
+    name = "abcdefghij" * 6
+    weights = pii.fit(docs)
+    text = f"{prose(1, 200)} write to {name} (at) post dot example dot org today {prose(2, 200)}"
+    found = pii.find_more(text, [], weights)
+    assert [text[a:b] for _, a, b in found] == [f"{name} (at) post dot example dot org"]
+    for long in ("7" * 100_000, "1,a " * 2_000):
+        spans = [(a, b) for _, a, b in pii.find_more(long, [], weights)]
+        assert all(before[1] <= after[0] for before, after in zip(spans, spans[1:]))
