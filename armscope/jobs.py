@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armscope.analysis import Analysis
-from armscope.operators import adjusted, anytime, audit, breaks, calibration, clusters, credit, describe, funnel, history, identity, inference, pooled, scorecard, uplift, waiting
+from armscope.operators import adjusted, anytime, audit, breaks, calibration, clusters, credit, describe, funnel, history, identity, inference, names, pooled, quantiles, scorecard, uplift, waiting
 from armscope.operators.metrics import BOOLEAN, CONTINUOUS
 from armscope.operators.scorecard import FIRST_DAY_EVENT_SHARE, OVERALL_METRICS
 from armscope.sources.readers import read_property_snapshots, read_user_properties_raw
@@ -590,6 +590,29 @@ def campaign_credit(spark: SparkSession, folder: str) -> DataFrame:
     return credit.campaign_credit(a.exposures, a.milestones)
 
 
+def ltv_quantile_difference(spark: SparkSession, folder: str) -> DataFrame:
+    a = _analysis(spark, folder)
+    return quantiles.ltv_quantile_difference(a.users, experiment=a.experiment)
+
+
+def similar_campaign_names(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    from armscope.plans.storage import replace_table
+
+    a = _analysis(spark, folder)
+    groups, pairs = names.name_groups(names.value_counts({"utm_source": a.exposures, "user_reported_attribution": a.properties}))
+    replace_table(pairs, f"{_job_folder(spark, 'similar_campaign_names', folder, output)}/pairs")
+    return groups
+
+
+def exposure_visits_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    from armscope.streaming import jobs as streams
+    from armscope.streaming.sources import exposure_stream, table_path
+
+    run = _job_folder(spark, "exposure_visits_stream", folder, output)
+    streams.exposure_visits_stream(exposure_stream(spark, table_path(folder, "exposures")), f"{run}/state", f"{run}/checkpoint")
+    return streams.ExposureVisits(spark, f"{run}/state").read()
+
+
 def time_to_subscribe_curves(spark: SparkSession, folder: str, started: dt.datetime = STARTED, now: dt.datetime = ENDED) -> DataFrame:
     a = _analysis(spark, folder)
     times = waiting.waiting_times(a.entities, a.milestones, started, now, a.experiment)

@@ -10,11 +10,13 @@ of the path, so the same code works on local disk, HDFS or object stores.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -58,6 +60,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    fs, hpath, _ = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 class VersionedTable:
     """A table stored as committed versions ``<path>/v=<n>``."""
 
@@ -105,57 +113,69 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class BucketedTable:
-    """A table kept current batch by batch, of which a batch rewrites only the buckets it touches.
+class KeyedTable:
+    """A table kept current batch by batch, of which a batch stores only the keys it changes.
 
-    Rows fall into ``buckets`` by the hash of ``key``. Version ``n`` holds, below
-    ``<path>/v=<n>/bucket=<b>``, the full rows of the buckets that batch ``n`` touched; the table is
-    the newest committed copy of every bucket. The number of buckets belongs to the layout: keep it
-    for the life of a table. Superseded copies stay for running readers.
+    ``<path>/changes/v=<n>`` holds all rows, as of batch ``n``, of every key that batch touched; a key's
+    newest rows count, and a key never loses all of its rows. What a batch writes thus depends on the batch
+    and not on the table. Once the changes outweigh the table, or there are more than ``most`` of them, all
+    rows are stored anew in ``<path>/whole/v=<n>``, so each row is rewritten seldom and reads stay short.
+    Superseded rows stay for running readers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 40) -> None:
+    _STORED_IN = "stored_in_version"
+
+    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], most: int = 100) -> None:
         self.spark = spark
-        self.key = key
-        self.buckets = buckets
-        self.versioned = VersionedTable(spark, path)
-
-    def bucket(self) -> Column:
-        # The hash Spark shuffles by, so a task that holds rows grouped by key writes few buckets.
-        return F.pmod(F.hash(self.key), F.lit(self.buckets))
-
-    def _newest(self, before: int | None) -> dict[int, str]:
-        paths: dict[int, str] = {}
-        for version in self.versioned.versions():
-            if before is None or version < before:
-                fs, folder, _ = _fs(self.spark, f"{self.versioned.path}/v={version}")
-                for status in fs.listStatus(folder):
-                    name = status.getPath().getName()
-                    if name.startswith("bucket="):
-                        paths[int(name[7:])] = f"{self.versioned.path}/v={version}/{name}"
-        return paths
-
-    def read(self, schema: StructType, before: int | None = None, only: Collection[int] | None = None) -> DataFrame:
-        """The rows of all buckets (or ``only`` some) as of the newest version (or the last one ``before``)."""
-        paths = [path for bucket, path in self._newest(before).items() if only is None or bucket in only]
+        self.key = [key] if isinstance(key, str) else list(key)
+        self.most = most
+        self.changes = VersionedTable(spark, f"{path.rstrip('/')}/changes")
+        self.whole = VersionedTable(spark, f"{path.rstrip('/')}/whole")
+
+    def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
+        """The newest whole table and the changes since then."""
+        whole = self.whole.latest(before)
+        return whole, [v for v in self.changes.versions() if (whole is None or v > whole) and (before is None or v < before)]
+
+    def _same_key(self, prefix: str) -> Column:
+        return reduce(and_, [F.col(k).eqNullSafe(F.col(f"{prefix}_{k}")) for k in self.key])
+
+    def read(self, schema: StructType, before: int | None = None) -> DataFrame:
+        """All rows as of the newest version, or the last one ``before``."""
+        whole, since = self._parts(before)
+        changed = [f"{self.changes.path}/v={v}" for v in since]
+        paths = changed if whole is None else [f"{self.whole.path}/v={whole}", *changed]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def touched(self, batch: DataFrame) -> list[int]:
-        """The buckets that ``batch`` has rows in; at most as many numbers as there are buckets."""
-        return [row[0] for row in batch.select(self.bucket()).distinct().collect()]
+        reader = self.spark.read.schema(StructType([*schema.fields, StructField(self._STORED_IN, LongType())]))
+        rows = reader.parquet(*paths)
+        if len(paths) > 1:
+            keys = [F.col(k).alias(f"changed_{k}") for k in self.key]
+            newest = reader.parquet(*changed).groupBy(*keys).agg(F.max(self._STORED_IN).alias("newest_version"))
+            rows = rows.join(newest, self._same_key("changed"), "left").where(F.coalesce("newest_version", self._STORED_IN) == F.col(self._STORED_IN))
+        return rows.select(schema.names)
+
+    def of(self, batch: DataFrame, schema: StructType, before: int | None = None) -> DataFrame:
+        """The stored rows of the keys in ``batch``."""
+        touched = batch.select(*[F.col(k).alias(f"touched_{k}") for k in self.key]).distinct()
+        return self.read(schema, before).join(touched, self._same_key("touched"), "left_semi")
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int) -> DataFrame:
-        """Store ``combine(old rows + batch)`` for the touched buckets as ``version`` and return those rows.
+        """Store ``combine(old rows + batch)`` for the keys of ``batch`` as ``version`` and return those rows.
 
         Old rows come from versions below ``version``, so a replayed batch gives the same result.
         """
-        old = self.read(batch.schema, before=version, only=self.touched(batch))
-        return self.write(combine(old.unionByName(batch)), version)
+        return self.write(combine(self.of(batch, batch.schema, version).unionByName(batch)), version)
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store ``rows``, the full content of their buckets, as ``version`` and return the stored rows."""
-        path = f"{self.versioned.path}/v={version}"
-        rows.withColumn("bucket", self.bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+        """Store ``rows``, all rows of their keys, as ``version`` and return the stored rows."""
+        stamp = F.lit(version).cast("long")
+        stored = self.changes.write(rows.withColumn(self._STORED_IN, stamp), version).select(rows.columns)
+        if self.whole.latest(version + 1) == version:
+            return stored  # A replay; the whole table of the first attempt has the same rows.
+        whole, since = self._parts(version)
+        sizes = [stored_bytes(self.spark, f"{self.changes.path}/v={v}") for v in (*since, version)]
+        ground = sizes.pop(0) if whole is None else stored_bytes(self.spark, f"{self.whole.path}/v={whole}")
+        if len(sizes) > self.most or sum(sizes) > ground:
+            self.whole.write(self.read(rows.schema, version + 1).withColumn(self._STORED_IN, stamp), version)
+        return stored

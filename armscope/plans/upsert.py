@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from armscope.plans.storage import BucketedTable
+from armscope.plans.storage import KeyedTable
 from armscope.sources import schemas
 
 _CURRENT = "current"
@@ -25,18 +25,18 @@ def _current_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(F.max(F.struct(*values)).alias("row")).select("user_id", "row.*")
 
 
-def _tables(spark: SparkSession, target: str) -> tuple[BucketedTable, BucketedTable]:
-    return BucketedTable(spark, f"{target}/{_CURRENT}", "user_id"), BucketedTable(spark, f"{target}/{_CONFLICTS}", "user_id")
+def _tables(spark: SparkSession, target: str) -> tuple[KeyedTable, KeyedTable]:
+    return KeyedTable(spark, f"{target}/{_CURRENT}", "user_id"), KeyedTable(spark, f"{target}/{_CONFLICTS}", "user_id")
 
 
 def merge_user_properties(spark: SparkSession, batch: DataFrame, target: str, version: int) -> None:
     """Merge ``batch`` (parsed properties rows) into the table at ``target`` as ``version``.
 
-    Only the buckets of the batch's users are read and rewritten. They are read as of the versions
+    Only the batch's users are stored anew. They are read as of the versions
     below ``version``, so a replayed batch is merged exactly once.
     """
     current, conflicts = _tables(spark, target)
-    known = current.read(batch.schema, before=version, only=current.touched(batch))
+    known = current.of(batch, batch.schema, version)
     values = F.struct(*[c for c in batch.columns if c != "user_id"])
     differing = known.unionByName(batch).groupBy("user_id").agg(F.count_distinct(values).alias("n")).where("n > 1")
     conflicts.merge(differing.select("user_id"), DataFrame.distinct, version)

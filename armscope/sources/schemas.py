@@ -87,3 +87,15 @@ ENGAGEMENT_COLUMNS = (
     "count_events_in_first_7_days_of_trial",
     "count_events_in_first_1_day_of_trial",
 )
+
+# Runs of exposures of one browser without a long pause.
+VISITS = StructType(
+    [
+        EXPOSURES["anonymous_id"],
+        StructField("visit_start", TimestampNTZType()),
+        StructField("visit_end", TimestampNTZType()),
+        StructField("n_exposures", LongType()),
+        StructField("n_arms", LongType()),
+        StructField("utm_source", StringType()),
+    ]
+)

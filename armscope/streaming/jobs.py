@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from armscope.experiment import DEFAULT, Experiment
-from armscope.operators import audit, history, identity
+from armscope.operators import audit, history, identity, visits
 from armscope.operators.scorecard import scorecard_overall
-from armscope.plans.storage import BucketedTable, VersionedTable
+from armscope.plans.storage import KeyedTable, VersionedTable
 from armscope.sources import schemas
 from armscope.sources.readers import parse_user_properties
 from armscope.sources.schemas import PERIODS
@@ -119,7 +119,7 @@ class EntityState:
     * ``links``: distinct signed-in (browser, user) pairs;
     * ``flags``: funnel flags per milestone entity.
 
-    A batch rewrites only the buckets it touches. Each merges by ``min``/``max``/distinct union, so the state after any split
+    A batch stores only the keys it touches. Each merges by ``min``/``max``/distinct union, so the state after any split
     of the inputs into batches equals the state of all rows at once, and the
     entity table is recomputed from state alone, never from raw history.
     """
@@ -128,13 +128,13 @@ class EntityState:
         self.spark = spark
         self.experiment = experiment
         root = root.rstrip("/")
-        self.summary = BucketedTable(spark, f"{root}/summary", "anonymous_id")
-        self.links = BucketedTable(spark, f"{root}/links", "anonymous_id")
-        self.flags = BucketedTable(spark, f"{root}/flags", "entity_id")
+        self.summary = KeyedTable(spark, f"{root}/summary", "anonymous_id")
+        self.links = KeyedTable(spark, f"{root}/links", "anonymous_id")
+        self.flags = KeyedTable(spark, f"{root}/flags", "entity_id")
         self.entities = VersionedTable(spark, f"{root}/entities")
 
     @staticmethod
-    def _merged(table: BucketedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], epoch: int) -> DataFrame:
+    def _merged(table: KeyedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], epoch: int) -> DataFrame:
         table.merge(batch, combine, epoch)
         return table.read(batch.schema, before=epoch + 1)
 
@@ -245,14 +245,14 @@ def upsert_user_properties_stream(
 class PropertyHistory:
     """Stored snapshots, periods and current rows per user, and a quarantine of snapshots without a time.
 
-    All four are bucketed by user, so a batch reads and rewrites only the buckets of its users.
+    All four are kept by user, so a batch stores only the rows of its users.
     A user has one snapshot per time at most, however often it arrives.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 40) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         root = root.rstrip("/")
         self.snapshots, self.periods, self.current, self.undated = (
-            BucketedTable(spark, f"{root}/{name}", "user_id", buckets) for name in ("snapshots", "periods", "current", "undated")
+            KeyedTable(spark, f"{root}/{name}", "user_id") for name in ("snapshots", "periods", "current", "undated")
         )
 
     def merge(self, batch: DataFrame, version: int) -> None:
@@ -281,3 +281,45 @@ def property_history_stream(
 
     writer = snapshots.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, wait)
+
+
+class ExposureVisits:
+    """Stored visits of every browser, and a quarantine of exposures without a time.
+
+    Distinct exposures and the parts of visits within a day are kept by browser and day, so a batch
+    stores anew only the days it touches, however long a browser's history is. Visits are kept by browser.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        root = root.rstrip("/")
+        self.exposures, self.parts = (KeyedTable(spark, f"{root}/{name}", ["anonymous_id", "day"]) for name in ("exposures", "parts"))
+        self.visits, self.undated = (KeyedTable(spark, f"{root}/{name}", "anonymous_id") for name in ("visits", "undated"))
+
+    def merge(self, batch: DataFrame, version: int) -> None:
+        """Merge exposures, in any order and however often, as ``version``."""
+        dated = F.col("exposed_at").isNotNull()
+        self.undated.merge(batch.where(~dated), DataFrame.distinct, version)
+        settled = self.exposures.merge(batch.where(dated).withColumn("day", F.to_date("exposed_at")), DataFrame.distinct, version)
+        parts = self.parts.write(visits.day_parts(settled), version)
+        browsers = parts.select(F.col("anonymous_id").alias("browser")).distinct()
+        whole = self.parts.read(parts.schema, version + 1).join(browsers, F.col("anonymous_id") == F.col("browser"), "left_semi")
+        self.visits.write(visits.joined_parts(whole), version)
+
+    def read(self) -> DataFrame:
+        """One row per visit."""
+        return self.visits.read(schemas.VISITS)
+
+
+def exposure_visits_stream(
+    exposures: DataFrame, target: str, checkpoint: str, trigger: dict[str, Any] | None = None, wait: bool = True
+) -> StreamingQuery:
+    """Merge arriving exposures into the :class:`ExposureVisits` at ``target``."""
+    state = ExposureVisits(exposures.sparkSession, target)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        state.merge(batch, epoch)
+        batch.unpersist()
+
+    writer = exposures.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger, wait)

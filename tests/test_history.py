@@ -47,7 +47,7 @@ def test_history_matches_plain_python_and_resumes(spark, data_root, scratch, sam
 def test_batches_in_any_order_and_replayed_give_one_history(spark, data_root, scratch):
     snapshots = read_property_snapshots(spark, f"{data_root}/sf0.001/property_snapshots.parquet")
     parts = snapshots.randomSplit([0.5, 0.3, 0.2], seed=3)
-    state = PropertyHistory(spark, scratch, buckets=4)
+    state = PropertyHistory(spark, scratch)
     for version, part in enumerate([parts[2], parts[0], parts[2], parts[1]]):
         state.merge(part, version)
     state.merge(parts[1], 3)
@@ -59,15 +59,16 @@ def test_batches_in_any_order_and_replayed_give_one_history(spark, data_root, sc
     assert current == len({r[0] for r in rows})
 
 
-def test_a_batch_rewrites_only_its_buckets(spark, data_root, scratch):
+def test_a_batch_stores_only_its_users(spark, data_root, scratch):
     snapshots = read_property_snapshots(spark, f"{data_root}/sf0.001/property_snapshots.parquet")
-    state = PropertyHistory(spark, scratch, buckets=8)
+    state = PropertyHistory(spark, scratch)
     state.merge(snapshots, 0)
     user = snapshots.where("snapshot_at IS NOT NULL").first().user_id
     state.merge(snapshots.where(f"user_id = '{user}'"), 1)
-    newest = state.periods._newest(None)
-    assert sum("/v=1/" in path for path in newest.values()) == 1
-    assert len(newest) == 8
+    for table in (state.snapshots, state.periods, state.current):
+        assert {r.user_id for r in table.changes.read(1).collect()} == {user}
+        assert table.whole.versions() == []
+    assert {tuple(r) for r in state.read_periods().collect()} == _plain_history(snapshots.collect())
 
 
 def test_value_at_equal_age(spark, data_root):
