@@ -2,108 +2,79 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from armscope.llm.byte_pairs import SPLIT
 from armscope.llm.tables import held, stored
 
-#: Chunks of text whose ids a worker remembers before it starts afresh.
-REMEMBERED = 500_000
-#: Documents that are encoded together.
+#: Documents whose pieces are handed over together.
 TOGETHER = 250
 #: Partial fillings that one search may visit before it settles for the best one found.
 VISITS = 20_000
 #: Pieces of one length that are numbered together, about.
 NUMBERED = 10_000
+#: Words and gaps of twice this length are left to the vocabulary's own library: ranked merging takes the square of their length.
+LONG = 1000
 
 
-#: A word, and ASCII punctuation behind it other than apostrophes, which may belong to the next token.
-_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
-#: Byte-level vocabularies write bytes that can't be seen as characters from 256 on.
-_SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_VISIBLE = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _SEEN)}
-_SPACE = chr(_VISIBLE[32])
+def _bytes_of_characters() -> dict[str, int]:
+    """The byte behind each character of byte-level vocabularies, which write bytes that can't be seen as characters from 256 on."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in seen]
+    return {chr(b): b for b in seen} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-class TokenCounter:
-    """Token ids of texts as little-endian 32-bit numbers, remembering those of chunks seen before.
+def ranked_encoding(tokenizer):
+    """The same encoding by ranks, which takes half the time, or ``None`` if the vocabulary has no such form.
 
-    The vocabulary's own splitter starts a new token at a single space between words, so the
-    ids of a text are those of its space-led chunks, one after the other. Where white space
-    comes before a space this doesn't hold; such texts are encoded whole.
+    It has one if it merges bytes, splits texts in the usual way and numbers its tokens in the order of merging.
     """
+    import tiktoken
+
+    parts = json.loads(tokenizer.to_str())
+    model, split, added = parts["model"], parts["pre_tokenizer"] or {}, parts["added_tokens"]
+    usual = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not parts["normalizer"]
+    changed = any(model.get(k) for k in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    if model["type"] != "BPE" or not usual or changed or any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip")):
+        return None
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if any(a >= b for a, b in zip(merged, merged[1:])):
+        return None
+    special, byte = {t["content"]: t["id"] for t in added}, _bytes_of_characters()
+    ranks = {bytes(map(byte.__getitem__, token)): rank for token, rank in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def has_long_run(text: str) -> bool:
+    """Whether a text may hold a word or gap of ``LONG`` characters; always true from twice that length on."""
+    return any(len(text[k : k + LONG].split(None, 1)) < 2 for k in range(0, len(text) - LONG + 1, LONG))
+
+
+class TokenCounter:
+    """Token ids of texts as little-endian 32-bit numbers, by a vocabulary file of the ``tokenizers`` library."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.known: dict[str, bytes | None] = {}
-        # Punctuation and words at a line's start come up again and again.
-        self.merge_again = lru_cache(1 << 16)(self.merge)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def merge(self, piece: str) -> bytes:
-        """Ids of a piece that the vocabulary's splitter would leave whole."""
-        # Of printable ASCII characters, only the space is written otherwise.
-        plain = piece.isascii() and piece.isprintable()
-        written = piece.replace(" ", _SPACE) if plain else piece.encode().decode("latin-1").translate(_VISIBLE)
-        return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
-
-    def learn(self, chunks: list[str]) -> None:
-        """Remember the ids of chunks, each as it stands behind a space.
-
-        Splitting costs more than merging, so words, with or without punctuation and line
-        feeds between them, are split here; all else is left to the tokenizer.
-        """
-        known, others = self.known, []
-        for chunk in chunks:
-            if not chunk or chunk[-1].isspace():
-                known[chunk] = None
-                continue
-            if chunk.isalpha():
-                known[chunk] = self.merge(f" {chunk}")
-                continue
-            lines = [_WORD.fullmatch(line) for line in chunk.split("\n")]
-            if not all(lines):
-                others.append(chunk)
-                continue
-            word, marks = lines[0].groups()
-            first = known.get(word) or known.setdefault(word, self.merge(f" {word}"))
-            ids = [first, self.merge_again(marks)] if marks else [first]
-            for line in lines[1:]:
-                ids += map(self.merge_again, ("\n", *line.groups()))
-            known[chunk] = b"".join(ids)
-        known.update(zip(others, self.encode([f" {c}" for c in others])))
-
-    def texts(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        split = [text.split(" ") for text in texts]
-        missing = list(set().union(*split).difference(self.known))
-        for k in range(0, len(missing), 5000):
-            self.learn(missing[k : k + 5000])
-        heads = self.encode([chunks[0] for chunks in split])
-        out = []
-        for text, head, chunks in zip(texts, heads, split):
-            parts = list(map(self.known.__getitem__, islice(chunks, 1, None)))
-            whole = None in parts or chunks[0][-1:].isspace()
-            out.append(self.encode([text])[0] if whole else head + b"".join(parts))
-        return out
+        self.ranked = ranked_encoding(self.tokenizer)
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text; special tokens in it count as such, and none are added."""
+        if self.ranked is None or has_long_run(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.ranked.encode_to_numpy(text, allowed_special="all")
+        return np.asarray(ids, "<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text: str = "text", with_ids: bool = True) -> DataFrame:
@@ -124,8 +95,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
         end = np.array([end_id], "<u4").tobytes()
         for frame in (whole.iloc[k : k + TOGETHER] for whole in frames for k in range(0, len(whole), TOGETHER)):
             rows = []
-            for doc_id, ids in zip(frame["doc_id"], counter.texts([t or "" for t in frame["text"]])):
-                data = ids + end
+            for doc_id, body in zip(frame["doc_id"], frame["text"]):
+                data = counter.encode(body or "") + end
                 n = len(data) // 4
                 bounds = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:])):

@@ -172,6 +172,20 @@ def test_packing_is_an_exact_round_trip(spark, odd_texts):
     assert packing.pack_documents(table(spark, []), path).count() == 0
 
 
+def test_token_ids_are_those_of_the_vocabularys_own_library():
+    from tokenizers import Tokenizer
+
+    pick = random.Random(5)
+    texts = ["".join(pick.choice("abt  \n\t'sre1½é中\x1c\x85😀.,\0") for _ in range(pick.randrange(60))) for _ in range(2000)]
+    texts += ["x" * 200_000, " " * 200_000 + "x", "ab " + "中" * 3000, "", "one <|endoftext|>two"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = f"{os.environ['TOKENIZER_DIR']}/{name}"
+        counter = packing.TokenCounter(path)
+        assert (counter.ranked is not None) == name.startswith("byte")
+        library = Tokenizer.from_file(path)
+        assert all(counter.encode(t) == np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts)
+
+
 def test_fillings_reach_the_optimum():
     # 6 + 4 and 5 + 3 + 2 fill 10 exactly; best fit alone would join 5 with 4.
     assert sum(f.times for f in packing.plan_fillings({6: 3, 4: 3, 5: 2, 3: 2, 2: 2}, 10)) == 5
