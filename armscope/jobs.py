@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armscope.analysis import Analysis
-from armscope.operators import adjusted, anytime, audit, breaks, calibration, clusters, credit, describe, funnel, history, identity, inference, names, pooled, quantiles, scorecard, uplift, waiting
+from armscope.operators import adjusted, anytime, audit, breaks, calibration, clusters, credit, describe, funnel, history, identity, inference, names, pooled, quantiles, reconcile, scorecard, uplift, waiting
 from armscope.operators.metrics import BOOLEAN, CONTINUOUS
 from armscope.operators.scorecard import FIRST_DAY_EVENT_SHARE, OVERALL_METRICS
-from armscope.sources.readers import read_property_snapshots, read_user_properties_raw
+from armscope.sources.readers import parse_user_properties, read_property_snapshots, read_user_properties_raw
 
 
 def _analysis(spark: SparkSession, folder: str) -> Analysis:
@@ -629,6 +629,18 @@ def property_history(spark: SparkSession, folder: str, output: str | None = None
     return streams.PropertyHistory(spark, f"{run}/state").read_periods()
 
 
+def reconcile_properties(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Counts of equal and differing values per property; stores the differing values and the missing users."""
+    from armscope.plans.storage import replace_table
+
+    run = _job_folder(spark, "reconcile_properties", folder, output)
+    properties = parse_user_properties(read_user_properties_raw(spark, _table(folder, "user_properties")))
+    found = reconcile.reconcile_properties(properties, read_property_snapshots(spark, _table(folder, "property_snapshots")))
+    replace_table(found.differences, f"{run}/differences")
+    replace_table(found.missing_users, f"{run}/missing_users")
+    return found.summary
+
+
 def trial_subscription_scores(
     spark: SparkSession, folder: str, now: dt.datetime = SCORING_TIME, output: str | None = None
 ) -> DataFrame:

@@ -14,13 +14,14 @@ from armscope.plans.storage import stage
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every greater neighbour of a node to the least id around that node."""
     both = edges.select(F.col("node").alias("u"), F.col("parent").alias("v")).union(edges.select("parent", "node"))
-    least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("parent"))
+    # Stored, so that the join can split a node with many neighbours; so are the other joins' small sides.
+    least = stage(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("parent")))
     return both.where("v > u").join(least, "u").select(F.col("v").alias("node"), "parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+    least = stage(edges.groupBy("node").agg(F.min("parent").alias("least")))
     moved = edges.join(least, "node").where("parent > least").select(F.col("parent").alias("node"), F.col("least").alias("parent"))
     return least.select("node", F.col("least").alias("parent")).union(moved).distinct()
 
@@ -73,10 +74,12 @@ def identity_clusters(exposures: DataFrame, milestones: DataFrame, arms: Sequenc
         .join(found, F.col("anonymous_id") == F.col("node"), "left")
         .select("anonymous_id", F.coalesce("parent", "anonymous_id").alias("cluster_id"), "users", *flags)
     )
-    totals = labelled.groupBy("cluster_id").agg(
-        F.count("*").alias("n_browsers"),
-        F.coalesce(F.sum("users"), F.lit(0)).alias("n_users"),
-        sum((F.max(flag) for flag in flags), F.lit(0)).cast("bigint").alias("n_arms"),
+    totals = stage(
+        labelled.groupBy("cluster_id").agg(
+            F.count("*").alias("n_browsers"),
+            F.coalesce(F.sum("users"), F.lit(0)).alias("n_users"),
+            sum((F.max(flag) for flag in flags), F.lit(0)).cast("bigint").alias("n_arms"),
+        )
     )
     return labelled.select("anonymous_id", "cluster_id").join(totals, "cluster_id").select(
         "anonymous_id", "cluster_id", "n_browsers", "n_users", "n_arms"
