@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,22 +91,25 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = held(f"tokens {tokenizer}", lambda: TokenCounter(tokenizer))
         end = np.array([end_id], "<u4").tobytes()
-        for frame in (whole.iloc[k : k + TOGETHER] for whole in frames for k in range(0, len(whole), TOGETHER)):
-            rows = []
-            for doc_id, body in zip(frame["doc_id"], frame["text"]):
+        for some in (batch.slice(k, TOGETHER) for batch in batches for k in range(0, len(batch), TOGETHER)):
+            rows, parts = [], []
+            for doc_id, body in zip(*(column.to_pylist() for column in some.columns)):
                 data = counter.encode(body or "") + end
                 n = len(data) // 4
                 bounds = [0, *range(n % capacity or capacity, n + 1, capacity)] if n > capacity else [0, n]
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                    part = data[4 * a : 4 * b]
-                    rows.append((doc_id, k, a, b - a, zlib.crc32(part), *([np.frombuffer(part, "<i4")] if with_ids else [])))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
-            yield out.astype({"doc_id": "Int64"})
-
-    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInPandas(cut, schema)
+                    parts.append(data[4 * a : 4 * b])
+                    rows.append((doc_id, k, a, b - a, zlib.crc32(parts[-1])))
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))]
+            if with_ids:
+                begins = np.cumsum([0, *(row[3] for row in rows)], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(begins), pa.array(np.frombuffer(b"".join(parts), "<i4"))))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
+
+    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(cut, schema)
 
 
 @dataclass(frozen=True)
