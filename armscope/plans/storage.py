@@ -100,9 +100,12 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
-        """Store ``df`` as ``version`` (replacing an uncommitted or replayed attempt)."""
+        """Store ``df`` as ``version`` (replacing an uncommitted or replayed attempt).
+
+        Ids fill most of these tables, and Zstandard stores their random digits in about half the space of Snappy.
+        """
         path = f"{self.path}/v={version}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return self.spark.read.parquet(path)
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
+import random
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from armscope.operators.audit import DuplicateEntityRows
 from armscope.plans import tables
 from armscope.plans.upsert import conflicting_users, current_user_properties, merge_user_properties
 from armscope.sources import schemas
-from armscope.plans.storage import newest
+from armscope.plans.storage import newest, replace_table, stored_bytes
 from armscope.sources.readers import SchemaMismatch, parse_user_properties, read_inputs
 
 from .compare import _canon
@@ -82,6 +85,20 @@ def test_build_analysis_tables_is_rerunnable(spark, data_root, scratch):
     assert rows_of(newest(spark, f"{scratch}/users")) == rows_of(a.users)
 
 
+def test_entities_come_from_the_stored_stitching(spark, data_root, scratch):
+    inputs = read_inputs(spark, f"{data_root}/odd")
+    stored = rows_of(tables.build_analysis_tables(inputs, f"{scratch}/stitched"))
+    assert stored == rows_of(tables.build_analysis_tables(inputs, f"{scratch}/plain", stitched=False))
+    written = [path.name for path in pathlib.Path(scratch, "stitched").iterdir()]
+    assert sorted(written) == sorted([*tables.TABLES, "duplicate_entities"])  # no copy of the exposures besides
+
+
+def test_stored_ids_take_little_more_than_their_random_digits(spark, scratch):
+    ids = [(str(uuid.UUID(int=rng.getrandbits(128))),) for rng in [random.Random(5)] for _ in range(50_000)]
+    replace_table(spark.createDataFrame(ids, "anonymous_id string").coalesce(1), scratch)
+    assert stored_bytes(spark, scratch) < 25 * len(ids)  # 36 characters, of which 16 bytes are random
+
+
 def test_duplicate_entity_rows_are_reported(spark, scratch):
     entities = spark.createDataFrame([("u1", "u1"), ("x", "u1")], "entity_id string, user_id string")
     with pytest.raises(DuplicateEntityRows):
