@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from armscope import jobs
 from armscope.analysis import Analysis
 from armscope.operators import inference
+from armscope.operators.metrics import CONTINUOUS, Metric, arm_moments
 from armscope.operators.scorecard import (
     OVERALL_METRICS,
     comparison,
@@ -153,3 +154,22 @@ def test_scorecard_over_time_matches_comparison_up_to_each_day(spark, analysis):
             for c in ("avg_metric_value_ctrl", "avg_metric_value_test", "raw_delta", "p_value", "ci_lower"):
                 a, b = getattr(got, c), getattr(r, c)
                 assert (a is None and b is None) or abs(a - b) <= 1e-6 * max(1.0, abs(b)), (day, r.metric_name, c)
+
+
+def test_units_are_counted_once_for_all_metrics(spark):
+    rows = [("ca", "a", "u", 1.0), ("ca", "a", "u", 3.0), ("ca", "b", None, None), (None, "c", "w", 5.0)]
+    units = spark.createDataFrame(rows, "treatment string, entity_id string, user_id string, x double")
+    metrics = [
+        Metric("all", CONTINUOUS, "x"), Metric("again", CONTINUOUS, "2 * x"), Metric("users", CONTINUOUS, "coalesce(x, 0D)", "user_id"),
+        Metric("large", CONTINUOUS, "x", where="x > 2"), Metric("none", CONTINUOUS, "x", where="x > 9"),
+    ]
+    moments = arm_moments(units, metrics)
+    found = {(r.metric_name, r.treatment): (r.avg_metric_value, r.stddev_metric_value, r.num_customers) for r in moments.collect()}
+    assert found == {
+        ("all", "ca"): (2.0, 1.0, 2), ("again", "ca"): (4.0, 2.0, 2), ("large", "ca"): (3.0, 0.0, 1),
+        ("users", "ca"): (pytest.approx(4 / 3), pytest.approx((14 / 9) ** 0.5), 1),
+        ("all", None): (5.0, 0.0, 1), ("again", None): (10.0, 0.0, 1), ("large", None): (5.0, 0.0, 1), ("users", None): (5.0, 0.0, 1),
+    }
+    # Units are grouped before rows are made for each metric, not after.
+    plan = moments._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
