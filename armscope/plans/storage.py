@@ -140,6 +140,10 @@ class KeyedTable:
         whole = self.whole.latest(before)
         return whole, [v for v in self.changes.versions() if (whole is None or v > whole) and (before is None or v < before)]
 
+    def has_rows(self, before: int) -> bool:
+        """Whether any version below ``before`` is stored."""
+        return self._parts(before) != (None, [])
+
     def _same_key(self, prefix: str) -> Column:
         return reduce(and_, [F.col(k).eqNullSafe(F.col(f"{prefix}_{k}")) for k in self.key])
 

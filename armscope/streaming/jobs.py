@@ -132,18 +132,28 @@ class EntityState:
         self.links = KeyedTable(spark, f"{root}/links", "anonymous_id")
         self.flags = KeyedTable(spark, f"{root}/flags", "entity_id")
         self.entities = VersionedTable(spark, f"{root}/entities")
+        self.seen, self.pairs = (VersionedTable(spark, f"{root}/batches/{name}") for name in ("browsers", "links"))
 
     @staticmethod
     def _merged(table: KeyedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], epoch: int) -> DataFrame:
-        table.merge(batch, combine, epoch)
+        """All rows of ``table`` after adding ``batch``, whose own rows are combined already."""
+        if table.has_rows(before=epoch):
+            table.merge(batch, combine, epoch)
+        else:
+            table.write(batch, epoch)
         return table.read(batch.schema, before=epoch + 1)
 
     def merge(self, exposures: DataFrame, milestones: DataFrame, epoch: int) -> DataFrame:
-        """Merge one batch of raw rows and store state and entity table as version ``epoch``."""
-        summary = identity.exposure_summary(exposures, self.experiment.clean_arms)
-        summary = self._merged(self.summary, summary, identity.merge_exposure_summaries, epoch)
-        links = self._merged(self.links, identity.user_links(milestones), DataFrame.distinct, epoch)
-        flags = self._merged(self.flags, identity.entity_flags(milestones), identity.merge_entity_flags, epoch)
+        """Merge one batch of raw rows and store state and entity table as version ``epoch``.
+
+        The raw rows are read once each. What is stored for the several uses is one row per browser and per
+        link, so no task holds the unpacked rows of a whole input file.
+        """
+        seen = self.seen.write(identity.exposure_summary(exposures, self.experiment.clean_arms), epoch)
+        pairs = self.pairs.write(identity.link_flags(milestones), epoch)
+        summary = self._merged(self.summary, seen, identity.merge_exposure_summaries, epoch)
+        links = self._merged(self.links, identity.user_links(pairs), DataFrame.distinct, epoch)
+        flags = self._merged(self.flags, identity.entity_flags_of(pairs), identity.merge_entity_flags, epoch)
         clean = identity.clean_users_from(summary, links)
         resolved = identity.resolve_from(summary, links, clean)
         return self.entities.write(identity.entity_table_from(resolved, flags), epoch)
@@ -176,10 +186,8 @@ def entity_table_incremental(
     unified = _tagged(exposures, _EXPOSURE, _PAYLOADS).unionByName(_tagged(milestones, _MILESTONE, _PAYLOADS))
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
         exp, ms, _ = _split(batch)
         state.merge(exp, ms, epoch)
-        batch.unpersist()
 
     writer = unified.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _run(writer, trigger, wait)

@@ -10,6 +10,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from armscope.analysis import Analysis
 from armscope.operators import audit, identity
@@ -127,3 +128,24 @@ def test_scorecard_stream_equals_batch(spark, data_root, scratch):
     got = VersionedTable(spark, f"{scratch}/state/scorecard").read()
     expected = scorecard_overall(a.entities, a.properties, a.specs)
     assert rows_of(got) == rows_of(expected)
+
+
+def test_a_batch_keeps_one_row_per_browser(spark, scratch, monkeypatch):
+    browser, user = F.concat(F.lit("b"), F.col("id") % 10), F.concat(F.lit("u"), F.col("id") % 10)
+    at = F.timestamp_seconds(F.col("id")).cast("timestamp_ntz")
+    raw = spark.range(0, 50_000, 1, 1)
+    raw.select(browser.alias("anonymous_id"), F.lit("ca").alias("treatment"), F.lit("web").alias("client_platform"), at.alias("exposed_at"),
+               F.lit(None).cast("string").alias("utm_source")).write.parquet(f"{scratch}/e")
+    steps = ("user_verified_at", "free_trial_started_at", "subscription_started_at", "subscription_refunded_at")
+    raw.select(browser.alias("anonymous_id"), user.alias("user_id"), *[at.alias(c) for c in steps]).write.parquet(f"{scratch}/m")
+    kept, merged = [], streams.EntityState._merged
+
+    def noting(*args):
+        out = merged(*args)
+        kept.append(sum(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        return out
+
+    monkeypatch.setattr(streams.EntityState, "_merged", staticmethod(noting))
+    streams.entity_table_incremental(exposure_stream(spark, f"{scratch}/e"), milestone_stream(spark, f"{scratch}/m"), f"{scratch}/state", f"{scratch}/checkpoint")
+    assert VersionedTable(spark, f"{scratch}/state/entities").read().count() == 10
+    assert len(kept) >= 3 and max(kept) < 100_000  # the raw rows take several million bytes
