@@ -222,11 +222,9 @@ def scorecard_overall_stream(
     )
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
         exp, ms, props = _split(batch)
         props.write.mode("overwrite").parquet(f"{props_path}/epoch={epoch}")
         entities = state.merge(exp, ms, epoch)
-        batch.unpersist()
         stored = spark.read.schema(schemas.USER_PROPERTIES_RAW).parquet(f"{props_path}/epoch=*")
         all_props = parse_user_properties(stored.select(*schemas.USER_PROPERTIES_RAW.fieldNames()))
         scorecards.write(scorecard_overall(entities, all_props, specs, experiment), epoch)
