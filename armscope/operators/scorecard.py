Experiment report: compare all users and each platform in one pass

Symptom: experiment_report read the entity, user and property tables once for each scorecard and again for the same scorecard by platform.
Evidence: on 0.11 GB it read 22,587,268 rows and shuffled 681 MB; its last job had 51 exchanges, and the join of entities and properties ran twice.
Fix: means, deviations and sizes are taken per platform, and the few resulting rows are added up to those of all units, so each scorecard and its platforms share one scan, join and distinct count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1350 -> 1190 s, shuffle 7.01 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.02 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 942 -> 789 MB; at 6 GB of input CPU 5500 -> 4169 s, shuffle 42.13 -> 36.95 GB, spill 5.84 -> 1.42 GB, read 19.95 -> 18.30 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 1321 -> 1242 MB; with hot keys, at 1 GB of input CPU 1382 -> 1119 s, shuffle 7.01 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.02 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 942 -> 789 MB.

@@ -10,6 +10,7 @@ small. The eight configurations below are the experiment's standard report.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from armscope.experiment import DEFAULT, Experiment
 from armscope.operators.identity import with_properties
 from armscope.operators.inference import fdr_control, gate, verdict, with_tests
-from armscope.operators.metrics import BOOLEAN, CONTINUOUS, RATIO, Metric, arm_moments, attach_metric_specs, compare_arms
+from armscope.operators.metrics import BOOLEAN, CONTINUOUS, RATIO, TOTAL, Metric, arm_moments, attach_metric_specs, compare_arms, with_totals
 
 SCORECARD_COLUMNS = (
     "metric_name",
@@ -45,14 +46,21 @@ def comparison(
     specs: DataFrame | None = None,
     by: Sequence[str] = (),
     experiment: Experiment = DEFAULT,
+    total: bool = False,
 ) -> DataFrame:
-    """Comparison rows (with ``good_direction`` when ``specs`` is given); NULL segments dropped."""
-    if by:
-        units = units.dropna(subset=list(by))
+    """Comparison rows (with ``good_direction`` when ``specs`` is given); NULL segments dropped.
+
+    ``total`` adds rows that compare all units, marked by :data:`~armscope.operators.metrics.TOTAL`.
+    """
+    if total:
+        moments = with_totals(arm_moments(units, metrics, by, weighted=True), *by)
+        by = (TOTAL, *by)
+    else:
+        moments = arm_moments(units.dropna(subset=list(by)) if by else units, metrics, by)
     # The comparison has one row per segment and metric whatever the data volume, so it
     # is gathered into one partition: the family windows and the catalogue lookup that
     # follow then need no further exchange.
-    cmp = compare_arms(arm_moments(units, metrics, by), metrics, by, experiment).coalesce(1)
+    cmp = compare_arms(moments, metrics, by, experiment).coalesce(1)
     return attach_metric_specs(cmp, specs) if specs is not None else cmp
 
 
@@ -62,6 +70,7 @@ def scorecard(
     specs: DataFrame,
     by: Sequence[str] = (),
     experiment: Experiment = DEFAULT,
+    total: bool = False,
 ) -> DataFrame:
     """Test control against test for every metric (and segment) of ``units``.
 
@@ -70,15 +79,18 @@ def scorecard(
     false-discovery control runs on the rounded p-values, one family per segment.
     A segment is testable when both arms' largest size over its metrics reaches
     ``experiment.min_cohort``; otherwise its statistics are NULL and nothing in
-    it is rejected.
+    it is rejected. ``total`` adds the scorecard of all units to that of their segments, marked by
+    :data:`~armscope.operators.metrics.TOTAL`; it is a family of its own and always testable.
     """
-    tested = with_tests(comparison(units, metrics, specs, by, experiment), experiment)
+    tested = with_tests(comparison(units, metrics, specs, by, experiment, total), experiment)
+    if total:
+        by = (TOTAL, *by)
     if by:
         seg = Window.partitionBy(*by)
         testable = gate(
             F.max("num_customers_ctrl").over(seg), F.max("num_customers_test").over(seg), experiment.min_cohort
         )
-        tested = tested.withColumn("testable", testable)
+        tested = tested.withColumn("testable", F.col(TOTAL) | testable if total else testable)
         tested = tested.withColumns(
             {c: F.when(F.col("testable"), F.col(c)) for c in ("p_value", "ci_lower", "ci_upper", "mde")}
         )
@@ -145,25 +157,25 @@ def _segments(segmented: bool) -> tuple[str, ...]:
     return (SEGMENT,) if segmented else ()
 
 
-def scorecard_overall(entities, properties, specs, experiment=DEFAULT, segmented=False) -> DataFrame:
+def scorecard_overall(entities, properties, specs, experiment=DEFAULT, segmented=False, total=False) -> DataFrame:
     """Conversion steps and exposure-level value, one family of four metrics (per segment)."""
     units = overall_units(entities, properties)
-    return scorecard(units, OVERALL_METRICS, specs, _segments(segmented), experiment)
+    return scorecard(units, OVERALL_METRICS, specs, _segments(segmented), experiment, total)
 
 
-def verified_to_trial(entities, specs, experiment=DEFAULT, segmented=False) -> DataFrame:
+def verified_to_trial(entities, specs, experiment=DEFAULT, segmented=False, total=False) -> DataFrame:
     """Trial rate among identified entities."""
-    return scorecard(identified_units(entities), VERIFIED_TO_TRIAL, specs, _segments(segmented), experiment)
+    return scorecard(identified_units(entities), VERIFIED_TO_TRIAL, specs, _segments(segmented), experiment, total)
 
 
-def trial_to_subscription(users, specs, experiment=DEFAULT, segmented=False) -> DataFrame:
+def trial_to_subscription(users, specs, experiment=DEFAULT, segmented=False, total=False) -> DataFrame:
     """Subscription rate among users who started a trial."""
-    return scorecard(trial_units(users), TRIAL_TO_SUBSCRIPTION, specs, _segments(segmented), experiment)
+    return scorecard(trial_units(users), TRIAL_TO_SUBSCRIPTION, specs, _segments(segmented), experiment, total)
 
 
-def ltv_per_valued_user(users, specs, experiment=DEFAULT, segmented=False) -> DataFrame:
+def ltv_per_valued_user(users, specs, experiment=DEFAULT, segmented=False, total=False) -> DataFrame:
     """Value among users who have one."""
-    return scorecard(valued_units(users), VALUED_LTV, specs, _segments(segmented), experiment)
+    return scorecard(valued_units(users), VALUED_LTV, specs, _segments(segmented), experiment, total)
 
 
 SOURCE = "utm_source"
@@ -263,41 +275,21 @@ def scorecard_over_time(entities, properties, experiment=DEFAULT) -> DataFrame:
     )
 
 
-REPORT_SCORECARDS = (
-    "scorecard_overall",
-    "scorecard_by_platform",
-    "verified_to_trial",
-    "verified_to_trial_by_platform",
-    "trial_to_subscription",
-    "trial_to_subscription_by_platform",
-    "ltv_per_valued_user",
-    "ltv_per_valued_user_by_platform",
-)
-
-
 def experiment_report(entities, users, properties, specs, experiment=DEFAULT) -> DataFrame:
     """All eight scorecards as one table tagged by ``scorecard``.
 
     Unsegmented scorecards carry a NULL platform and ``testable`` true; each
-    scorecard keeps its own false-discovery families.
+    scorecard keeps its own false-discovery families. A scorecard and the same by platform
+    come from one pass over their units.
     """
     parts = {
-        "scorecard_overall": scorecard_overall(entities, properties, specs, experiment),
-        "scorecard_by_platform": scorecard_overall(entities, properties, specs, experiment, True),
-        "verified_to_trial": verified_to_trial(entities, specs, experiment),
-        "verified_to_trial_by_platform": verified_to_trial(entities, specs, experiment, True),
-        "trial_to_subscription": trial_to_subscription(users, specs, experiment),
-        "trial_to_subscription_by_platform": trial_to_subscription(users, specs, experiment, True),
-        "ltv_per_valued_user": ltv_per_valued_user(users, specs, experiment),
-        "ltv_per_valued_user_by_platform": ltv_per_valued_user(users, specs, experiment, True),
+        ("scorecard_overall", "scorecard_by_platform"): scorecard_overall(entities, properties, specs, experiment, True, True),
+        ("verified_to_trial", "verified_to_trial_by_platform"): verified_to_trial(entities, specs, experiment, True, True),
+        ("trial_to_subscription", "trial_to_subscription_by_platform"): trial_to_subscription(users, specs, experiment, True, True),
+        ("ltv_per_valued_user", "ltv_per_valued_user_by_platform"): ltv_per_valued_user(users, specs, experiment, True, True),
     }
-    frames = []
-    for name in REPORT_SCORECARDS:
-        part = parts[name]
-        if SEGMENT not in part.columns:
-            part = part.withColumns({SEGMENT: F.lit(None).cast("string"), "testable": F.lit(True)})
-        frames.append(part.select(F.lit(name).alias("scorecard"), SEGMENT, *SCORECARD_COLUMNS, "testable"))
-    report = frames[0]
-    for frame in frames[1:]:
-        report = report.unionByName(frame)
-    return report
+    frames = [
+        part.select(F.when(F.col(TOTAL), overall).otherwise(by_platform).alias("scorecard"), SEGMENT, *SCORECARD_COLUMNS, "testable")
+        for (overall, by_platform), part in parts.items()
+    ]
+    return reduce(DataFrame.unionByName, frames)

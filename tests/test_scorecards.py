@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from armscope import jobs
 from armscope.analysis import Analysis
 from armscope.operators import inference
-from armscope.operators.metrics import CONTINUOUS, Metric, arm_moments
+from armscope.operators.metrics import BOOLEAN, CONTINUOUS, TOTAL, Metric, arm_moments, with_totals
 from armscope.operators.scorecard import (
     OVERALL_METRICS,
     comparison,
+    experiment_report,
     overall_units,
     scorecard,
     scorecard_by_source,
@@ -173,3 +174,31 @@ def test_units_are_counted_once_for_all_metrics(spark):
     # Units are grouped before rows are made for each metric, not after.
     plan = moments._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Aggregate")
+
+
+def test_totals_equal_moments_of_all_units(spark):
+    rows = [("ca", "ios", "a", 79.99, 1), ("ca", "web", "b", 79.99, 0), ("ca", "web", "b", 79.99, 0), ("ca", None, "c", 79.99, 1), ("ca", "tv", "d", None, 1),
+            ("va", "ios", "e", 1.5, 1), ("va", "web", "f", -40.0, 1), ("va", None, None, 7.0, 1), (None, "web", "g", 3.0, 0), ("xx", "tv", "h", None, None)]
+    units = spark.createDataFrame(rows, "treatment string, client_platform string, user_id string, ltv double, flag int")
+    metrics = [Metric("ltv", CONTINUOUS, "ltv", "user_id"), Metric("flag", BOOLEAN, "flag", "user_id")]
+    both = with_totals(arm_moments(units, metrics, ("client_platform",), weighted=True), "client_platform").drop("num_values").collect()
+    values = lambda r: (r.avg_metric_value, r.stddev_metric_value, r.num_customers)
+    for total, plain in ((True, arm_moments(units, metrics)), (False, arm_moments(units.dropna(subset=["client_platform"]), metrics, ("client_platform",)))):
+        expected = {(r.asDict().get("client_platform"), r.metric_name, r.treatment): values(r) for r in plain.collect()}
+        found = {(r.client_platform, r.metric_name, r.treatment): values(r) for r in both if r[TOTAL] == total}
+        assert found.keys() == expected.keys()
+        for key, row in expected.items():
+            assert found[key] == pytest.approx(row), key
+        if total:
+            assert found[(None, "ltv", "ca")] == (79.99, 0.0, 4)  # equal values stay without any deviation
+
+
+def test_report_reads_each_table_once_for_a_scorecard_and_its_platforms(spark, analysis, scratch):
+    stored = {}
+    for name, table in (("entities", analysis.entities), ("users", analysis.users), ("properties", analysis.properties)):
+        table.write.parquet(f"{scratch}/{name}")
+        stored[name] = spark.read.parquet(f"{scratch}/{name}")
+    report = experiment_report(**stored, specs=analysis.specs)
+    plan = report._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = {name: sum("FileScan parquet" in line and f"{scratch}/{name}" in line for line in plan) for name in stored}
+    assert scans == {"entities": 2, "users": 2, "properties": 1}
