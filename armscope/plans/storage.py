@@ -124,14 +124,21 @@ class KeyedTable:
     and not on the table. Once the changes outweigh the table, or there are more than ``most`` of them, all
     rows are stored anew in ``<path>/whole/v=<n>``, so each row is rewritten seldom and reads stay short.
     Superseded rows stay for running readers.
+
+    Given ``combine``, which makes one state of the rows of several batches (a union without repeats, a minimum),
+    all stored rows of a key count. A batch then stores its own rows only, and no stored row is read to add them.
     """
 
     _STORED_IN = "stored_in_version"
 
-    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str], most: int = 100) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: str | Sequence[str], most: int = 100,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self.spark = spark
         self.key = [key] if isinstance(key, str) else list(key)
         self.most = most
+        self.combine = combine
         self.changes = VersionedTable(spark, f"{path.rstrip('/')}/changes")
         self.whole = VersionedTable(spark, f"{path.rstrip('/')}/whole")
 
@@ -156,6 +163,8 @@ class KeyedTable:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(StructType([*schema.fields, StructField(self._STORED_IN, LongType())]))
         rows = reader.parquet(*paths)
+        if len(paths) > 1 and self.combine:
+            return self.combine(rows.select(schema.names)).select(schema.names)
         if len(paths) > 1:
             keys = [F.col(k).alias(f"changed_{k}") for k in self.key]
             newest = reader.parquet(*changed).groupBy(*keys).agg(F.max(self._STORED_IN).alias("newest_version"))

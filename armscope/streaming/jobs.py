@@ -14,7 +14,6 @@ stop); pass ``trigger={"processingTime": "1 minute"}`` to run continuously.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,7 +118,7 @@ class EntityState:
     * ``links``: distinct signed-in (browser, user) pairs;
     * ``flags``: funnel flags per milestone entity.
 
-    A batch stores only the keys it touches. Each merges by ``min``/``max``/distinct union, so the state after any split
+    A batch stores only its own rows. Each merges by ``min``/``max``/distinct union, so the state after any split
     of the inputs into batches equals the state of all rows at once, and the
     entity table is recomputed from state alone, never from raw history.
     """
@@ -128,32 +127,28 @@ class EntityState:
         self.spark = spark
         self.experiment = experiment
         root = root.rstrip("/")
-        self.summary = KeyedTable(spark, f"{root}/summary", "anonymous_id")
-        self.links = KeyedTable(spark, f"{root}/links", "anonymous_id")
-        self.flags = KeyedTable(spark, f"{root}/flags", "entity_id")
+        self.summary = KeyedTable(spark, f"{root}/summary", "anonymous_id", combine=identity.merge_exposure_summaries)
+        self.links = KeyedTable(spark, f"{root}/links", "anonymous_id", combine=DataFrame.distinct)
+        self.flags = KeyedTable(spark, f"{root}/flags", "entity_id", combine=identity.merge_entity_flags)
         self.entities = VersionedTable(spark, f"{root}/entities")
-        self.seen, self.pairs = (VersionedTable(spark, f"{root}/batches/{name}") for name in ("browsers", "links"))
+        self.pairs = VersionedTable(spark, f"{root}/batches/links")
 
     @staticmethod
-    def _merged(table: KeyedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], epoch: int) -> DataFrame:
+    def _merged(table: KeyedTable, batch: DataFrame, epoch: int) -> DataFrame:
         """All rows of ``table`` after adding ``batch``, whose own rows are combined already."""
-        if table.has_rows(before=epoch):
-            table.merge(batch, combine, epoch)
-        else:
-            table.write(batch, epoch)
+        table.write(batch, epoch)
         return table.read(batch.schema, before=epoch + 1)
 
     def merge(self, exposures: DataFrame, milestones: DataFrame, epoch: int) -> DataFrame:
         """Merge one batch of raw rows and store state and entity table as version ``epoch``.
 
-        The raw rows are read once each. What is stored for the several uses is one row per browser and per
-        link, so no task holds the unpacked rows of a whole input file.
+        The raw rows are read once each. Browsers go straight to the state; links, which have two uses, are
+        stored first, so no task holds the unpacked rows of a whole input file.
         """
-        seen = self.seen.write(identity.exposure_summary(exposures, self.experiment.clean_arms), epoch)
+        summary = self._merged(self.summary, identity.exposure_summary(exposures, self.experiment.clean_arms), epoch)
         pairs = self.pairs.write(identity.link_flags(milestones), epoch)
-        summary = self._merged(self.summary, seen, identity.merge_exposure_summaries, epoch)
-        links = self._merged(self.links, identity.user_links(pairs), DataFrame.distinct, epoch)
-        flags = self._merged(self.flags, identity.entity_flags_of(pairs), identity.merge_entity_flags, epoch)
+        links = self._merged(self.links, identity.user_links(pairs), epoch)
+        flags = self._merged(self.flags, identity.entity_flags_of(pairs), epoch)
         clean = identity.clean_users_from(summary, links)
         resolved = identity.resolve_from(summary, links, clean)
         return self.entities.write(identity.entity_table_from(resolved, flags), epoch)

@@ -7,6 +7,7 @@ see many micro-batches, a restart from their checkpoints and a replayed batch.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pyarrow.parquet as pq
 import pytest
@@ -149,3 +150,21 @@ def test_a_batch_keeps_one_row_per_browser(spark, scratch, monkeypatch):
     streams.entity_table_incremental(exposure_stream(spark, f"{scratch}/e"), milestone_stream(spark, f"{scratch}/m"), f"{scratch}/state", f"{scratch}/checkpoint")
     assert VersionedTable(spark, f"{scratch}/state/entities").read().count() == 10
     assert len(kept) >= 3 and max(kept) < 100_000  # the raw rows take several million bytes
+
+
+def test_a_later_batch_stores_its_own_rows_and_reads_no_stored_browser_to_add_them(spark, scratch, monkeypatch):
+    seen = lambda rows: spark.createDataFrame(rows, "anonymous_id string, treatment string, client_platform string, at string").selectExpr(
+        "anonymous_id", "treatment", "client_platform", "CAST(at AS TIMESTAMP_NTZ) AS exposed_at", "CAST(NULL AS STRING) AS utm_source")
+    signed = lambda rows: spark.createDataFrame(rows, "anonymous_id string, user_id string, at string").selectExpr(
+        "anonymous_id", "user_id", "CAST(at AS TIMESTAMP_NTZ) AS user_verified_at",
+        *[f"CAST(NULL AS TIMESTAMP_NTZ) AS {c}" for c in ("free_trial_started_at", "subscription_started_at", "subscription_refunded_at")])
+    exposures = [seen([("b", "ca", "web", "2026-03-03"), ("b", "ca", "web", "2026-03-03"), ("c", None, None, None), (None, "va", "tv", "2026-03-02")]),
+                 seen([("b", "ca", "ios", "2026-03-02"), ("d", "va", "web", "2026-03-04"), (None, "va", "ios", "2026-03-01")]), seen([])]
+    milestones = [signed([("b", "u", None), ("b", "u", None), (None, "w", None)]), signed([("d", None, "2026-03-05")]), signed([("b", "u", "2026-03-06"), ("d", "u", None)])]
+    monkeypatch.setattr(streams.KeyedTable, "merge", None)
+    state = streams.EntityState(spark, f"{scratch}/state")
+    for version in (0, 1, 1, 2):  # version 1 is replayed
+        got = rows_of(state.merge(exposures[version], milestones[version], version))
+        upto = [reduce(lambda a, b: a.unionByName(b), tables[: version + 1]) for tables in (exposures, milestones)]
+        assert got == rows_of(identity.entity_table(*upto))
+    assert [state.summary.changes.read(v).count() for v in (0, 1, 2)] == [3, 3, 0]
