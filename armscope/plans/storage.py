Exposure visits: store a batch's rows without searching the state for them first

Symptom: exposure_sessions_stream read and shuffled a batch's keys, to look for stored rows to replace, before it stored anything, even while nothing was stored yet.
Evidence: on 0.06 GB it read 13,629,529 rows and shuffled 536 MB; the parts of visits were read twice to be joined with their own browsers.
Fix: exposures are a union without repeats, so a batch adds its own rows, and only days or browsers with earlier rows are looked up in the state. State stored before stays readable.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1116 -> 998 s, shuffle 5.50 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 10.04 -> 5.62 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5451 -> 5122 s, shuffle 31.38 -> 22.87 GB, spill 5.67 -> 5.18 GB, read 61.53 -> 33.95 GB, longest task 25 -> 31 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 1068 -> 962 s, shuffle 5.50 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 10.01 -> 5.62 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -156,6 +156,10 @@ class KeyedTable:
 
     def read(self, schema: StructType, before: int | None = None) -> DataFrame:
         """All rows as of the newest version, or the last one ``before``."""
+        return self._current(schema, before)
+
+    def _current(self, schema: StructType, before: int | None, among: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows that count, of those that ``among`` keeps; it keeps or drops all rows of a key."""
         whole, since = self._parts(before)
         changed = [f"{self.changes.path}/v={v}" for v in since]
         paths = changed if whole is None else [f"{self.whole.path}/v={whole}", *changed]
@@ -163,18 +167,19 @@ class KeyedTable:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(StructType([*schema.fields, StructField(self._STORED_IN, LongType())]))
         rows = reader.parquet(*paths)
-        if len(paths) > 1 and self.combine:
-            return self.combine(rows.select(schema.names)).select(schema.names)
+        if self.combine:
+            rows = among(rows.select(schema.names))
+            return self.combine(rows).select(schema.names) if len(paths) > 1 else rows
         if len(paths) > 1:
             keys = [F.col(k).alias(f"changed_{k}") for k in self.key]
             newest = reader.parquet(*changed).groupBy(*keys).agg(F.max(self._STORED_IN).alias("newest_version"))
             rows = rows.join(newest, self._same_key("changed"), "left").where(F.coalesce("newest_version", self._STORED_IN) == F.col(self._STORED_IN))
-        return rows.select(schema.names)
+        return among(rows.select(schema.names))
 
     def of(self, batch: DataFrame, schema: StructType, before: int | None = None) -> DataFrame:
         """The stored rows of the keys in ``batch``."""
         touched = batch.select(*[F.col(k).alias(f"touched_{k}") for k in self.key]).distinct()
-        return self.read(schema, before).join(touched, self._same_key("touched"), "left_semi")
+        return self._current(schema, before, lambda rows: rows.join(touched, self._same_key("touched"), "left_semi"))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int) -> DataFrame:
         """Store ``combine(old rows + batch)`` for the keys of ``batch`` as ``version`` and return those rows.

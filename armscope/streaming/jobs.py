@@ -288,22 +288,29 @@ class ExposureVisits:
     """Stored visits of every browser, and a quarantine of exposures without a time.
 
     Distinct exposures and the parts of visits within a day are kept by browser and day, so a batch
-    stores anew only the days it touches, however long a browser's history is. Visits are kept by browser.
+    finds only the days it touches anew, however long a browser's history is. Visits are kept by browser.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         root = root.rstrip("/")
-        self.exposures, self.parts = (KeyedTable(spark, f"{root}/{name}", ["anonymous_id", "day"]) for name in ("exposures", "parts"))
-        self.visits, self.undated = (KeyedTable(spark, f"{root}/{name}", "anonymous_id") for name in ("visits", "undated"))
+        day = ["anonymous_id", "day"]
+        self.exposures = KeyedTable(spark, f"{root}/exposures", day, combine=DataFrame.distinct)
+        self.undated = KeyedTable(spark, f"{root}/undated", "anonymous_id", combine=DataFrame.distinct)
+        self.parts = KeyedTable(spark, f"{root}/parts", day)
+        self.visits = KeyedTable(spark, f"{root}/visits", "anonymous_id")
 
     def merge(self, batch: DataFrame, version: int) -> None:
         """Merge exposures, in any order and however often, as ``version``."""
         dated = F.col("exposed_at").isNotNull()
-        self.undated.merge(batch.where(~dated), DataFrame.distinct, version)
-        settled = self.exposures.merge(batch.where(dated).withColumn("day", F.to_date("exposed_at")), DataFrame.distinct, version)
+        self.undated.write(batch.where(~dated).distinct(), version)
+        settled = self.exposures.write(batch.where(dated).withColumn("day", F.to_date("exposed_at")).distinct(), version)
+        if self.exposures.has_rows(before=version):
+            settled = self.exposures.of(settled, settled.schema, version + 1)
         parts = self.parts.write(visits.day_parts(settled), version)
-        browsers = parts.select(F.col("anonymous_id").alias("browser")).distinct()
-        whole = self.parts.read(parts.schema, version + 1).join(browsers, F.col("anonymous_id") == F.col("browser"), "left_semi")
+        whole = parts.where(F.col("anonymous_id").isNotNull())
+        if self.parts.has_rows(before=version):
+            browsers = whole.select(F.col("anonymous_id").alias("browser")).distinct()
+            whole = self.parts.read(parts.schema, version + 1).join(browsers, F.col("anonymous_id") == F.col("browser"), "left_semi")
         self.visits.write(visits.joined_parts(whole), version)
 
     def read(self) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from armscope import jobs
 from armscope.experiment import Experiment
 from armscope.operators import names, quantiles, visits
-from armscope.plans.storage import newest
+from armscope.plans.storage import KeyedTable, newest
 from armscope.sources.readers import read_inputs
 from armscope.streaming.jobs import ExposureVisits
 
@@ -45,6 +45,23 @@ def test_a_late_exposure_joins_visits_across_midnight(spark, scratch):
     assert sorted((r.n_exposures, r.n_arms, r.utm_source) for r in state.read().collect()) == [(1, 0, "ad"), (4, 2, "news")]
 
 
+def test_a_first_batch_is_read_without_searching_the_empty_state(spark, scratch, monkeypatch):
+    rows = [("b", "ca", None, "2026-03-02 10:00:00", "mail"), ("b", "ca", None, "2026-03-02 10:00:00", "mail"), ("b", "va", None, "2026-03-02 10:29:00", None),
+            (None, "ca", None, "2026-03-02 10:00:00", None), ("c", "ca", None, None, None), ("c", "ca", None, None, None)]
+    exposures = spark.createDataFrame(rows, "anonymous_id string, treatment string, client_platform string, at string, utm_source string").selectExpr(
+        "anonymous_id", "treatment", "client_platform", "CAST(at AS TIMESTAMP_NTZ) AS exposed_at", "utm_source")
+    state = ExposureVisits(spark, scratch)
+    with monkeypatch.context() as first:
+        for search in ("of", "read", "merge"):
+            first.setattr(KeyedTable, search, None)
+        state.merge(exposures, 0)
+    for version in (1, 1):  # the same rows again, and a replay
+        found = [(r.anonymous_id, str(r.visit_start), str(r.visit_end), r.n_exposures, r.n_arms, r.utm_source) for r in state.read().collect()]
+        assert found == [("b", "2026-03-02 10:00:00", "2026-03-02 10:29:00", 2, 2, "mail")]  # exposures without a browser make no visit
+        assert state.undated.read(exposures.schema).count() == 1
+        state.merge(exposures, version)
+
+
 def _plain_groups(counts: dict[str, int]) -> tuple[dict[str, str], set[frozenset]]:
     form = {v: re.sub(r"\s+", " ", v.lower()).strip() for v in counts}
     pieces = {v: {f" {f} "[k : k + 3] for k in range(len(f))} for v, f in form.items()}
